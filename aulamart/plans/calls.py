@@ -189,3 +189,77 @@ def time_dimension(spark: SparkSession, root: str) -> DataFrame:
                            F.when(h == 0, 12).when(h > 12, h - 12).otherwise(h).cast("int").alias("hour12"),
                            F.when(h >= 12, "PM").otherwise("AM").alias("am_pm"))
     return minutes.unionByName(added)
+
+
+# --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
+
+CURRENT_CALLS_CTE = """
+call_rows AS (
+  SELECT id, extract_date, coalesce(direction, 'n/a') AS direction, duration,
+         TIMESTAMP '1970-01-01' + to_seconds(started_at) AS started_at,
+         TIMESTAMP '1970-01-01' + to_seconds(ended_at) AS ended_at,
+         coalesce(raw_digits, 'n/a') AS raw_digits, coalesce(country_code_a2, 'n/a') AS country_code_a2,
+         coalesce(missed_call_reason, 'n/a') AS missed_call_reason, coalesce("user".name, 'n/a') AS user_name
+  FROM call_log),
+calls AS (
+  SELECT id, direction, duration, started_at, ended_at, raw_digits, country_code_a2, missed_call_reason, user_name
+  FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC, ended_at DESC NULLS LAST,
+               duration DESC NULLS LAST, direction DESC, started_at DESC, raw_digits DESC, country_code_a2 DESC,
+               missed_call_reason DESC, user_name DESC) AS rn FROM call_rows)
+  WHERE rn = 1)"""
+
+CURRENT_CALLS_SQL = f"WITH {CURRENT_CALLS_CTE} SELECT * FROM calls"
+
+AGENT_DAILY_CALLS_SQL = f"""WITH {CURRENT_CALLS_CTE}
+SELECT upper(trim(user_name)) AS agent, CAST(started_at AS DATE) AS day, count(*) AS calls,
+       count(*) FILTER (WHERE missed_call_reason = 'n/a') AS answered,
+       CAST(coalesce(sum(duration) FILTER (WHERE missed_call_reason = 'n/a'), 0) AS BIGINT) AS talk_seconds,
+       count(DISTINCT raw_digits) FILTER (WHERE raw_digits NOT IN ('anonymous', 'n/a')) AS callers
+FROM calls GROUP BY 1, 2"""
+
+CALL_FACT_CTE = f"""{CURRENT_CALLS_CTE},
+agents AS (
+  SELECT id, full_name FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC) AS rn FROM crm_users) WHERE rn = 1),
+agent_by_name AS (SELECT upper(trim(full_name)) AS k, min(id) AS agent_id FROM agents GROUP BY 1),
+country_by_code AS (SELECT iso2, min(id) AS country_id FROM countries GROUP BY 1),
+fact AS (
+  SELECT c.id AS call_id, CAST(c.started_at AS DATE) AS call_date,
+         CAST(hour(c.started_at) * 100 + minute(c.started_at) AS INTEGER) AS time_key, c.direction, c.duration,
+         CAST(coalesce(k.country_id, -1) AS BIGINT) AS country_id,
+         CASE WHEN c.user_name = 'n/a' THEN '-1' ELSE coalesce(a.agent_id, '-1') END AS agent_id,
+         CASE WHEN c.missed_call_reason IN ('abandoned_in_ivr', 'abandoned_in_classic', 'short_abandoned') THEN 'Abandono'
+              WHEN c.missed_call_reason IN ('no_available_agent', 'agents_did_not_answer') THEN 'Comercial'
+              ELSE 'n/a' END AS missed_type,
+         CASE WHEN c.missed_call_reason = 'n/a' THEN 1 ELSE 0 END AS answered
+  FROM calls c
+  LEFT JOIN country_by_code k ON k.iso2 = c.country_code_a2
+  LEFT JOIN agent_by_name a ON a.k = upper(trim(c.user_name)))"""
+
+CALL_FACT_SQL = f"WITH {CALL_FACT_CTE} SELECT * FROM fact"
+
+CALLS_BY_COUNTRY_AGENT_MONTH_SQL = f"""WITH {CALL_FACT_CTE},
+teams AS (SELECT id, upper(trim(team)) AS team FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC) AS rn FROM crm_users) WHERE rn = 1)
+SELECT date_trunc('month', f.call_date)::DATE AS month, f.country_id,
+       CASE WHEN f.agent_id = '-1' OR t.team IS NULL THEN 'n/a' ELSE t.team END AS team,
+       count(*) AS calls, CAST(sum(f.answered) AS BIGINT) AS answered,
+       count(*) FILTER (WHERE f.missed_type = 'Abandono') AS missed_abandon,
+       count(*) FILTER (WHERE f.missed_type = 'Comercial') AS missed_agent,
+       CAST(sum(f.duration) FILTER (WHERE f.answered = 1) AS BIGINT) AS talk_seconds
+FROM fact f LEFT JOIN teams t ON t.id = f.agent_id
+GROUP BY 1, 2, 3"""
+
+INCREMENTAL_CALL_SLICE_SQL = """
+WITH mark AS (SELECT coalesce(max(extract_date), DATE '1900-01-01') AS m FROM call_log
+              WHERE extract_date <= DATE '2025-03-01')
+SELECT DISTINCT id, extract_date, TIMESTAMP '1970-01-01' + to_seconds(started_at) AS started_at,
+       TIMESTAMP '1970-01-01' + to_seconds(ended_at) AS ended_at
+FROM call_log WHERE extract_date > (SELECT m FROM mark)"""
+
+MINUTES_OF_DAY_SQL = """
+SELECT CAST(h * 100 + m AS INTEGER) AS time_key, printf('%02d:%02d:00', h, m) AS label,
+       CAST(h AS INTEGER) AS hour, CAST(m AS INTEGER) AS minute,
+       CAST(CASE WHEN h = 0 THEN 12 WHEN h > 12 THEN h - 12 ELSE h END AS INTEGER) AS hour12,
+       CASE WHEN h >= 12 THEN 'PM' ELSE 'AM' END AS am_pm
+FROM range(24) t1(h), range(60) t2(m)"""
