@@ -171,7 +171,11 @@ def enrollment_change_stamps(spark: SparkSession, root: str) -> DataFrame:
     so a replacement happens exactly where consecutive versions differ (even if the incoming
     row is older). That turns one merge per day into one window pass per key.
     """
-    raw = read_raw(spark, root, "sis_enrollments")
+    return change_stamps_table(read_raw(spark, root, "sis_enrollments"))
+
+
+def change_stamps_table(raw: DataFrame) -> DataFrame:
+    """Final state of the change-only replay of the enrollment extracts in ``raw``."""
     per_extract = pick_per_key(raw, ["tenant", "enroll_id", "extract_date"], ["updated_at"])
     typed = enrollments_values(per_extract, carry=("extract_date",))
     w = Window.partitionBy("tenant", "enroll_id").orderBy("extract_date")
@@ -299,3 +303,150 @@ def upsert_admissions(target: DataFrame, batch: DataFrame, as_of: Column) -> Dat
     """Upsert one admissions extract, replacing only rows whose business columns changed."""
     tracked = [c for c in batch.columns if c not in ("id", "updated_at")]
     return merge(target, batch, ["id"], update_when=null_safe_changed(tracked))
+
+
+# --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
+
+def _sql_european(x: str, blank: str = "NULL") -> str:
+    """SQL: European or plain amount text to DECIMAL(18,2); blank gives ``blank``."""
+    t = f"trim({x})"
+    n = f"(CASE WHEN {t} LIKE '%,%' THEN replace(replace({t}, '.', ''), ',', '.') ELSE {t} END)"
+    return (f"(CASE WHEN {t} = '' THEN CAST({blank} AS DECIMAL(18,2)) "
+            f"WHEN regexp_full_match({n}, '[+-]?[0-9]+(\\.[0-9]+)?') "
+            f"THEN CAST(round(CAST({n} AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END)")
+
+
+def _sql_date(x: str, shapes: tuple[str, ...]) -> str:
+    """SQL: date text in the given shapes (iso, dmy, iso_datetime) to DATE; else NULL."""
+    t = f"trim({x})"
+    arms = []
+    for s in shapes:
+        if s == "iso":
+            arms.append(f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                        f"THEN CAST(try_strptime({t}, '%Y-%m-%d') AS DATE)")
+        elif s == "dmy":
+            arms.append(f"WHEN regexp_full_match({t}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') "
+                        f"THEN CAST(try_strptime({t}, '%d/%m/%Y') AS DATE)")
+        elif s == "iso_datetime":
+            arms.append(f"WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
+                        f"THEN CAST(try_strptime({t}, '%Y-%m-%d %H:%M:%S') AS DATE)")
+    return "(CASE " + " ".join(arms) + " END)"
+
+
+PROGRAMS_CTE = f"""
+programs AS (
+  SELECT enroll_group_id, tenant, enroll_group_name AS product_code, degree_title,
+         trim(CASE WHEN tenant = 'S1' THEN section_title ELSE term_title END) AS modality,
+         metas.codigo_programa AS programme_code, metas.especialidad AS specialty, metas.sede AS site,
+         metas.vertical AS vertical, metas.tiponegocio AS business_type, metas.entidad_legal AS legal_entity,
+         metas.tipo_formacion AS training_type,
+         {_sql_date("metas.fecha_inicio", ("iso", "dmy"))} AS start_date,
+         {_sql_date("metas.fecha_fin", ("iso", "dmy"))} AS end_date,
+         {_sql_date("metas.fecha_inicio_reconocimiento_ingresos", ("iso", "dmy"))} AS recognition_start,
+         {_sql_date("metas.fecha_fin_reconocimiento_ingresos", ("iso", "dmy"))} AS recognition_end,
+         CASE WHEN trim(metas.meses_duracion) = '' THEN 0
+              WHEN regexp_full_match(trim(metas.meses_duracion), '[+-]?[0-9]+(\\.[0-9]+)?')
+              THEN CAST(trunc(CAST(trim(metas.meses_duracion) AS DECIMAL(38,10))) AS INTEGER) END AS duration_months,
+         {_sql_european("metas.tarifa_matricula", "0")} AS enrollment_fee,
+         {_sql_european("metas.tarifa_docencia", "0")} AS tuition_fee,
+         CAST({_sql_european("metas.tarifa_docencia", "0")} + {_sql_european("metas.tarifa_matricula", "0")}
+              AS DECIMAL(18,2)) AS total_fee,
+         updated_at AT TIME ZONE 'UTC' AS updated_at
+  FROM sis_programs WHERE enroll_group_name IS NOT NULL AND trim(enroll_group_name) <> '')"""
+
+PROGRAMS_SQL = f"WITH {PROGRAMS_CTE} SELECT * FROM programs"
+
+_AMT = ("CASE WHEN regexp_full_match(replace(trim(x.fee_amount), ',', '.'), '[+-]?[0-9]+(\\.[0-9]+)?') "
+        "THEN CAST(round(CAST(replace(trim(x.fee_amount), ',', '.') AS DECIMAL(38,10)), 2) AS DECIMAL(18,2)) END")
+
+
+def _sql_sum(pred: str) -> str:
+    return (f"CASE WHEN len(list_filter(lines, lambda y: {pred})) > 0 THEN CAST(list_sum(list_transform("
+            f"list_filter(lines, lambda y: {pred}), lambda y: y.a)) AS DECIMAL(18,2)) END")
+
+
+ENROLLMENTS_CTE = f"""
+enr_latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant, enroll_id ORDER BY updated_at DESC) AS rn
+                 FROM sis_enrollments) WHERE rn = 1),
+enr_lines AS (
+  SELECT *, list_filter(list_transform(coalesce(fees, []), lambda x: {{'t': x.fee_title, 'a': {_AMT}}}),
+                        lambda x: x.a IS NOT NULL) AS lines
+  FROM enr_latest),
+enr_buckets AS (
+  SELECT *,
+    {_sql_sum("y.t = 'Matrícula' AND y.a > 0")} AS fee_sum,
+    {_sql_sum("contains(lower(y.t), 'docencia') AND y.a > 0")} AS tuition_sum,
+    coalesce(list_filter(lines, lambda y: y.t = 'Matrícula')[1].a, CAST(0 AS DECIMAL(18,2))) AS fee_first,
+    coalesce(list_filter(lines, lambda y: y.t = 'Docencia')[1].a, CAST(0 AS DECIMAL(18,2))) AS tuition_first,
+    {_sql_sum("y.a < 0")} AS discounts,
+    {_sql_sum("true")} AS total
+  FROM enr_lines),
+enrollments AS (
+  SELECT tenant, enroll_id, student_id, enroll_group_id, enroll_status_id, enroll_status,
+         {_sql_date("created_on", ("iso_datetime",))} AS created_on,
+         {_sql_date("first_activate_enroll", ("iso_datetime",))} AS first_activate,
+         {_sql_date("enroll_in", ("iso_datetime", "dmy"))} AS enroll_in,
+         zoho_deal_id AS crm_deal_id,
+         CASE WHEN tenant = 'S1' THEN fee_first ELSE fee_sum END AS fee,
+         CASE WHEN tenant = 'S1' THEN tuition_first ELSE tuition_sum END AS tuition,
+         discounts, total,
+         CAST(total - (CASE WHEN tenant = 'S1' THEN fee_first ELSE fee_sum END)
+              - (CASE WHEN tenant = 'S1' THEN tuition_first ELSE tuition_sum END) - discounts AS DECIMAL(18,2)) AS remainder,
+         updated_at AT TIME ZONE 'UTC' AS updated_at
+  FROM enr_buckets)"""
+
+ENROLLMENTS_SQL = f"WITH {ENROLLMENTS_CTE} SELECT * FROM enrollments"
+
+FEE_BUCKET_SUMS_SQL = f"""WITH {ENROLLMENTS_CTE}
+SELECT tenant, enroll_id, fee_sum AS fee, tuition_sum AS tuition, discounts, total,
+       CAST(total - fee_sum - tuition_sum - discounts AS DECIMAL(18,2)) AS remainder
+FROM enr_buckets"""
+
+STUDENTS_SQL = """
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant, student_id ORDER BY updated_at DESC) AS rn
+                          FROM sis_students) WHERE rn = 1),
+p AS (SELECT *, trim(birth_date) AS b FROM s)
+SELECT tenant, student_id, student_full_name AS full_name, student_email AS email, student_phone AS phone,
+       CASE WHEN regexp_full_match(b, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') THEN CAST(try_strptime(b, '%d/%m/%Y') AS DATE)
+            WHEN regexp_full_match(b, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\\.[0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?')
+            THEN CAST(try_strptime(substr(b, 1, 10), '%Y-%m-%d') AS DATE) END AS birth_date,
+       pais AS country, ciudad AS city,
+       CASE WHEN regexp_full_match(student_registration_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+            THEN try_strptime(student_registration_date, '%Y-%m-%d %H:%M:%S') END AS registration_date,
+       CASE student_active WHEN '1' THEN true WHEN '0' THEN false END AS active,
+       zoho_id AS crm_lead_id, updated_at AT TIME ZONE 'UTC' AS updated_at
+FROM p"""
+
+
+def _sql_receipt_date(x: str) -> str:
+    return (f"(CASE WHEN tenant = 'S1' THEN {_sql_date(x, ('iso_datetime',))} "
+            f"WHEN tenant = 'S2' THEN {_sql_date(x, ('dmy',))} END)")
+
+
+RECEIPTS_CTE = f"""
+rec_latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant, receipt_id ORDER BY updated_at DESC) AS rn
+                 FROM sis_receipts) WHERE rn = 1),
+receipts AS (
+  SELECT tenant, receipt_id, enroll_id, student_id, receipt_concept AS concept, receipt_status AS status,
+         payment_method, invoice_id,
+         CAST(receipt_price AS DECIMAL(18,2)) AS price, CAST(receipt_tax_per AS DECIMAL(18,2)) AS tax_rate,
+         CAST(receipt_tax AS DECIMAL(18,2)) AS tax, CAST(receipt_total AS DECIMAL(18,2)) AS total,
+         {_sql_receipt_date("emission_date")} AS emission_date, {_sql_receipt_date("expiry_date")} AS expiry_date,
+         {_sql_receipt_date("collection_date")} AS collection_date, updated_at AT TIME ZONE 'UTC' AS updated_at
+  FROM rec_latest)"""
+
+RECEIPTS_SQL = f"WITH {RECEIPTS_CTE} SELECT * FROM receipts"
+
+INSERT_MISSING_STUDENTS_SQL = """
+SELECT tenant, student_id, student_full_name AS full_name, student_email AS email,
+       updated_at AT TIME ZONE 'UTC' AS updated_at, extract_date AS first_extract
+FROM (SELECT *, row_number() OVER (PARTITION BY tenant, student_id ORDER BY extract_date, updated_at,
+             student_full_name, student_email) AS rn FROM sis_students) WHERE rn = 1"""
+
+DUPLICATE_RECEIPT_KEYS_SQL = """
+WITH c AS (SELECT tenant, receipt_id, count(*) AS n, count(DISTINCT updated_at) AS versions FROM sis_receipts GROUP BY 1, 2),
+d AS (SELECT tenant, receipt_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM sis_receipts) GROUP BY 1, 2)
+SELECT c.tenant, c.receipt_id, c.n AS rows, c.versions, c.n - d.distinct_rows AS exact_copies
+FROM c JOIN d USING (tenant, receipt_id) WHERE c.n > 1"""
