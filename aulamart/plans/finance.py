@@ -18,7 +18,9 @@ from aulamart.functions.parse import MONEY
 from aulamart.operators.dimensions import fiscal_month_of, fiscal_quarter_of, fiscal_year_of
 from aulamart.operators.joins import lookup
 from aulamart.operators.nested import expand_days
-from aulamart.plans.sis import enrollments_table, programs_table, receipts_table
+from aulamart.plans.sis import (
+    ENROLLMENTS_CTE, PROGRAMS_CTE, RECEIPTS_CTE, enrollments_table, programs_table, receipts_table,
+)
 from aulamart.sources.tables import read_raw
 
 SUSPENDED = "SUSPENDIDO"
@@ -290,3 +292,142 @@ def enrollments_without_receipts(spark: SparkSession, root: str) -> DataFrame:
     r = read_raw(spark, root, "sis_receipts").select("tenant", "enroll_id").filter(F.col("enroll_id").isNotNull())
     return e.join(r, ["tenant", "enroll_id"], "left_anti").select(
         "tenant", "enroll_id", "student_id", "enroll_status", "total")
+
+
+# --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
+# Money is divided in integer cents: DuckDB divides decimals as doubles, and half-up cents
+# of a ÷ d are sign(a) · ((2·|a| + d) div (2·d)).
+
+FACT_CTE = f"""{PROGRAMS_CTE},{ENROLLMENTS_CTE},
+prog_by_group AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY enroll_group_id ORDER BY product_code)
+                                 AS rk FROM programs) WHERE rk = 1),
+fact AS (
+  SELECT e.tenant || CAST(e.enroll_id AS VARCHAR) AS enrollment_code, e.tenant, e.enroll_id,
+         e.tenant || CAST(e.student_id AS VARCHAR) AS student_code, e.enroll_group_id, p.product_code, p.modality,
+         p.programme_code, e.enroll_status AS status,
+         coalesce(e.first_activate, e.created_on, e.enroll_in) AS enrollment_date,
+         CAST(CASE WHEN e.fee IS NULL AND e.tuition IS NULL THEN 0
+                   ELSE coalesce(e.fee, 0) + coalesce(e.tuition, 0) - abs(coalesce(e.discounts, 0)) END AS DECIMAL(18,2))
+           AS net_amount,
+         CAST(abs(e.discounts) AS DECIMAL(18,2)) AS discount_amount,
+         CAST(CASE WHEN e.total IS NULL AND e.tenant = 'S2' THEN 0 ELSE e.total END AS DECIMAL(18,2)) AS billed_amount,
+         p.vertical, p.recognition_start, p.recognition_end, p.start_date AS course_start, p.end_date AS course_end
+  FROM enrollments e LEFT JOIN prog_by_group p ON p.enroll_group_id = e.enroll_group_id)"""
+
+ENROLLMENT_FACT_SQL = f"""WITH {FACT_CTE}
+SELECT enrollment_code, tenant, enroll_id, student_code, enroll_group_id, product_code, modality, programme_code,
+       status, enrollment_date, net_amount, discount_amount, billed_amount FROM fact"""
+
+CHARGES_CTE = f"""{FACT_CTE},
+charges AS (
+  SELECT f.*, c.charge_type, c.amount FROM fact f,
+    LATERAL (SELECT 'Docencia' AS charge_type, f.net_amount AS amount
+             UNION ALL SELECT 'Otros Fees', CAST(f.billed_amount - f.net_amount AS DECIMAL(18,2))) c
+  WHERE coalesce(upper(trim(f.status)) <> 'SUSPENDIDO', true)
+    AND (c.charge_type = 'Docencia' OR c.amount > 0)),
+windows AS (
+  SELECT enrollment_code, product_code, vertical, charge_type, amount, modality,
+         CASE WHEN charge_type = 'Otros Fees' OR upper(modality) = 'ONLINE' THEN enrollment_date
+              ELSE coalesce(recognition_start, course_start, enrollment_date) END AS start_date,
+         CASE WHEN charge_type = 'Otros Fees' OR upper(modality) = 'ONLINE' THEN enrollment_date
+              ELSE coalesce(recognition_end, course_end, enrollment_date) END AS end_date
+  FROM charges),
+spread AS (
+  SELECT *, CAST(date_diff('day', start_date, end_date) + 1 AS INTEGER) AS days,
+         CAST(amount * 100 AS BIGINT) AS cents FROM windows
+  WHERE start_date IS NOT NULL AND end_date IS NOT NULL AND start_date <= end_date),
+spread_daily AS (
+  SELECT *, CAST(sign(cents) * ((2 * abs(cents) + days) // (2 * days)) AS BIGINT) AS daily_cents FROM spread)"""
+
+DAILY_ACCRUAL_SQL = f"""WITH {CHARGES_CTE}
+SELECT enrollment_code, charge_type, CAST(d.day AS DATE) AS accrual_date, start_date, end_date, days, amount,
+       CAST(CAST(daily_cents AS DECIMAL(18,2)) / 100 AS DECIMAL(18,2)) AS daily_amount, modality
+FROM spread_daily, LATERAL (SELECT unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS day) d"""
+
+ACCRUAL_CONTROL_TOTALS_SQL = f"""WITH {CHARGES_CTE}
+SELECT enrollment_code, charge_type, amount AS booked,
+       CAST(CAST(daily_cents * days AS DECIMAL(18,2)) / 100 AS DECIMAL(18,2)) AS accrued,
+       CAST(CAST(daily_cents * days - cents AS DECIMAL(18,2)) / 100 AS DECIMAL(18,2)) AS difference,
+       CAST(days AS BIGINT) AS day_rows
+FROM spread_daily"""
+
+_ACCRUAL_DAYS = f"""WITH {CHARGES_CTE},
+day_rows AS (
+  SELECT s.*, CAST(d.day AS DATE) AS accrual_date FROM spread_daily s,
+  LATERAL (SELECT unnest(generate_series(start_date, end_date, INTERVAL 1 DAY)) AS day) d),
+fiscal AS (
+  SELECT *, CAST(CASE WHEN month(accrual_date) >= 9 THEN year(accrual_date) ELSE year(accrual_date) - 1 END AS INTEGER)
+              AS fiscal_year,
+         CAST((month(accrual_date) + 3) % 12 + 1 AS INTEGER) AS fiscal_month
+  FROM day_rows)"""
+
+FISCAL_QUARTER_REVENUE_SQL = f"""{_ACCRUAL_DAYS}
+SELECT fiscal_year, CAST((fiscal_month - 1) // 3 + 1 AS INTEGER) AS fiscal_quarter, vertical, charge_type,
+       CAST(CAST(sum(daily_cents) AS DECIMAL(18,2)) / 100 AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT enrollment_code) AS enrollments
+FROM fiscal GROUP BY 1, 2, 3, 4"""
+
+ACCRUAL_BY_FISCAL_MONTH_PRODUCT_SQL = f"""{_ACCRUAL_DAYS}
+SELECT fiscal_year, fiscal_month, product_code, charge_type,
+       CAST(CAST(sum(daily_cents) AS DECIMAL(18,2)) / 100 AS DECIMAL(18,2)) AS revenue,
+       count(*) AS days, count(DISTINCT enrollment_code) AS enrollments
+FROM fiscal GROUP BY 1, 2, 3, 4"""
+
+ENROLLMENT_KPIS_BY_MONTH_SQL = f"""WITH {FACT_CTE}
+SELECT CAST(CASE WHEN month(enrollment_date) >= 9 THEN year(enrollment_date) ELSE year(enrollment_date) - 1 END
+            AS INTEGER) AS fiscal_year,
+       CAST((month(enrollment_date) + 3) % 12 + 1 AS INTEGER) AS fiscal_month, tenant, vertical,
+       upper(modality) AS modality, count(*) AS enrollments, CAST(sum(net_amount) AS DECIMAL(18,2)) AS net,
+       CAST(sum(billed_amount) AS DECIMAL(18,2)) AS billed, CAST(sum(discount_amount) AS DECIMAL(18,2)) AS discounts
+FROM fact WHERE enrollment_date IS NOT NULL GROUP BY 1, 2, 3, 4, 5"""
+
+DENSE_DAILY_ENROLLMENTS_SQL = f"""WITH {FACT_CTE},
+f AS (SELECT * FROM fact WHERE product_code IS NOT NULL AND enrollment_date IS NOT NULL),
+daily AS (SELECT product_code, enrollment_date AS day, count(*) AS n, sum(net_amount) AS amount FROM f GROUP BY 1, 2),
+first AS (SELECT product_code, min(day) AS first_day FROM daily GROUP BY 1),
+days AS (SELECT product_code, CAST(unnest(generate_series(first_day, DATE '2025-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+         FROM first WHERE first_day <= DATE '2025-12-31')
+SELECT d.product_code, d.day, CAST(coalesce(x.n, 0) AS BIGINT) AS enrollments,
+       CAST(coalesce(x.amount, 0) AS DECIMAL(18,2)) AS amount
+FROM days d LEFT JOIN daily x USING (product_code, day)"""
+
+RECEIPT_FACT_CTE = f"""{FACT_CTE},{RECEIPTS_CTE},
+rfact AS (
+  SELECT 'S1' || CAST(r.receipt_id AS VARCHAR) AS receipt_code,
+         CASE WHEN r.enroll_id IS NOT NULL THEN 'S1' || CAST(r.enroll_id AS VARCHAR) END AS enrollment_code,
+         'S1' || CAST(r.student_id AS VARCHAR) AS student_code, f.product_code, r.concept, r.status, r.emission_date,
+         r.collection_date, r.total AS amount, CASE WHEN r.collection_date IS NOT NULL THEN 1 ELSE 0 END AS paid,
+         CASE WHEN r.invoice_id IS NULL OR r.invoice_id = '0' THEN 0 ELSE 1 END AS invoiced,
+         f.enrollment_date, f.enroll_group_id
+  FROM receipts r LEFT JOIN fact f ON f.enrollment_code = 'S1' || CAST(r.enroll_id AS VARCHAR)
+  WHERE r.tenant = 'S1')"""
+
+RECEIPT_FACT_SQL = f"""WITH {RECEIPT_FACT_CTE}
+SELECT receipt_code, enrollment_code, student_code, product_code, concept, status, emission_date, collection_date,
+       amount, paid, invoiced FROM rfact"""
+
+MONTHLY_RECOGNITION_SQL = f"""WITH {RECEIPT_FACT_CTE},
+w AS (
+  SELECT r.receipt_code, r.amount,
+         CASE WHEN upper(p.modality) = 'ONLINE' OR starts_with(r.concept, 'Certificado') THEN r.enrollment_date
+              WHEN p.recognition_start IS NULL THEN r.enrollment_date ELSE p.recognition_start END AS s,
+         CASE WHEN upper(p.modality) = 'ONLINE' OR starts_with(r.concept, 'Certificado') THEN r.enrollment_date
+              WHEN p.recognition_start IS NULL THEN CAST(r.enrollment_date + to_days(p.duration_months) AS DATE)
+              ELSE p.recognition_end END AS e
+  FROM rfact r LEFT JOIN prog_by_group p ON p.enroll_group_id = r.enroll_group_id),
+m AS (SELECT *, CAST(floor(date_diff('day', s, e) / 30) + 1 AS INTEGER) AS months FROM w)
+SELECT receipt_code, s AS recognition_start, e AS recognition_end, months,
+       CASE WHEN months <> 0 THEN CAST(amount AS DOUBLE) / months END AS monthly_amount FROM m"""
+
+RECEIPT_COLLECTION_STATUS_SQL = f"""WITH {RECEIPTS_CTE}
+SELECT tenant, CAST(date_trunc('month', emission_date) AS DATE) AS month, count(*) AS receipts,
+       CAST(coalesce(sum(total) FILTER (WHERE collection_date IS NOT NULL), 0) AS DECIMAL(18,2)) AS collected,
+       CAST(coalesce(sum(total) FILTER (WHERE collection_date IS NULL), 0) AS DECIMAL(18,2)) AS pending,
+       CAST(coalesce(sum(total) FILTER (WHERE collection_date IS NULL AND expiry_date < DATE '2025-08-31'), 0)
+            AS DECIMAL(18,2)) AS overdue,
+       count(*) FILTER (WHERE invoice_id IS NOT NULL AND invoice_id <> '0') AS invoiced
+FROM receipts WHERE emission_date IS NOT NULL GROUP BY 1, 2"""
+
+ENROLLMENTS_WITHOUT_RECEIPTS_SQL = f"""WITH {ENROLLMENTS_CTE}
+SELECT tenant, enroll_id, student_id, enroll_status, total FROM enrollments e
+WHERE NOT EXISTS (SELECT 1 FROM sis_receipts r WHERE r.tenant = e.tenant AND r.enroll_id = e.enroll_id)"""
