@@ -501,3 +501,161 @@ def profile_lead_values(spark: SparkSession, root: str) -> DataFrame:
                        ["tenant"], "id", "extract_date")
     return p.select("tenant", "column", "value", "rows", F.col("ids").alias("leads"),
                     F.col("last_date").alias("last_extract"))
+
+
+# --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
+
+def _sql_ts(x: str) -> str:
+    """SQL: CRM time text to a UTC TIMESTAMP (offset honoured, no zone read as UTC)."""
+    iso = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})"
+    space = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
+    return (f"(CASE WHEN regexp_full_match({x}, '{iso}') THEN "
+            f"(CASE WHEN {x} LIKE '%Z' THEN try_strptime(substr({x}, 1, 19), '%Y-%m-%dT%H:%M:%S') "
+            f"ELSE try_strptime({x}, '%Y-%m-%dT%H:%M:%S%z') AT TIME ZONE 'UTC' END) "
+            f"WHEN regexp_full_match({x}, '{space}') THEN try_strptime({x}, '%Y-%m-%d %H:%M:%S') END)")
+
+
+_LINES_SQL = ", ".join(f"'{b}'" for b in BUSINESS_LINES)
+_UTM_SQL = ", ".join(f"coalesce(utm_{u}, '') AS utm_{u}" for u in UTM_FIELDS)
+
+CRM_CTE = f"""
+leads AS (
+  SELECT id, tenant, coalesce(first_name, '') AS first_name, coalesce(last_name, '') AS last_name,
+         coalesce(email, '') AS email, coalesce(mobile, '') AS mobile, coalesce(lead_source, '') AS lead_source,
+         coalesce(lead_status, '') AS lead_status, coalesce(motivos_de_perdida, '') AS loss_reason,
+         trim(linea_de_negocio) AS business_line, coalesce(lead_scoring, '') AS lead_scoring,
+         coalesce(residencia, '') AS residence, coalesce(id_producto, '') AS product_code,
+         {_sql_ts("created_time")} AS created_time, mt AS modified_time, {_UTM_SQL},
+         coalesce(owner.id, '') AS owner_id, coalesce(owner.name, '') AS owner_name,
+         coalesce(owner.email, '') AS owner_email, coalesce(deal_link.id, '') AS deal_id
+  FROM (SELECT *, {_sql_ts("modified_time")} AS mt,
+               row_number() OVER (PARTITION BY id ORDER BY {_sql_ts("modified_time")} DESC NULLS LAST,
+                                  modified_time DESC, created_time DESC) AS rn FROM crm_leads)
+  WHERE rn = 1 AND trim(linea_de_negocio) IN ({_LINES_SQL})),
+deals_all AS (
+  SELECT id, tenant, coalesce(id_lead, '') AS lead_id, coalesce(deal_name, '') AS deal_name,
+         coalesce(id_producto, '') AS product_code, coalesce(stage, '') AS stage,
+         coalesce(amount, 0.0) AS amount, coalesce(discount, 0.0) AS discount,
+         coalesce(probability, 0) AS probability, coalesce(currency, '') AS currency,
+         coalesce(exchange_rate, 0.0) AS exchange_rate,
+         CASE WHEN regexp_full_match(trim(closing_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(trim(closing_date), '%Y-%m-%d') AS DATE) END AS closing_date,
+         {_sql_ts("created_time")} AS created_time, mt AS modified_time,
+         trim(linea_de_negocio) AS business_line, coalesce(motivo_perdida, '') AS loss_reason,
+         coalesce(contact.id, '') AS contact_id, coalesce(owner.id, '') AS owner_id,
+         coalesce(owner.name, '') AS owner_name, {_UTM_SQL}
+  FROM (SELECT *, {_sql_ts("modified_time")} AS mt,
+               row_number() OVER (PARTITION BY id ORDER BY {_sql_ts("modified_time")} DESC NULLS LAST,
+                                  modified_time DESC) AS rn FROM crm_deals)
+  WHERE rn = 1 AND trim(linea_de_negocio) IN ({_LINES_SQL})),
+pairs_a AS (
+  SELECT l.id AS lead_id, d.id AS deal_id,
+         CASE WHEN l.id IS NOT NULL AND d.id IS NOT NULL THEN 2 WHEN l.id IS NOT NULL THEN 1 ELSE 3 END AS record_type
+  FROM (SELECT * FROM leads WHERE tenant = 'A') l
+  FULL JOIN (SELECT * FROM deals_all WHERE tenant = 'A') d ON d.lead_id = l.id AND trim(d.lead_id) <> ''),
+pairs_b AS (
+  SELECT DISTINCT l.id AS lead_id, d.id AS deal_id,
+         CASE WHEN l.id IS NOT NULL AND d.id IS NOT NULL THEN 2 WHEN l.id IS NOT NULL THEN 1 ELSE 3 END AS record_type
+  FROM (SELECT * FROM leads WHERE tenant = 'B') l
+  FULL JOIN (SELECT * FROM deals_all WHERE tenant = 'B') d
+    ON (d.lead_id = l.id AND trim(d.lead_id) <> '') OR (l.deal_id = d.id AND trim(l.deal_id) <> '')),
+pairs AS (SELECT 'A' AS tenant, * FROM pairs_a UNION ALL SELECT 'B', * FROM pairs_b),
+wide AS (
+  SELECT p.tenant, p.lead_id, p.deal_id, p.record_type,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.business_line ELSE l.business_line END AS business_line,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.stage ELSE l.lead_status END AS stage,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.loss_reason ELSE l.loss_reason END AS loss_reason,
+         CASE WHEN p.deal_id IS NOT NULL AND d.stage = 'Perdido' THEN 'PERDIDA'
+              WHEN p.deal_id IS NOT NULL AND d.stage IN ('Matriculado', 'NEC') THEN 'GANADA' ELSE 'ABIERTA' END AS status,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.owner_id ELSE l.owner_id END AS owner_id,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.product_code ELSE l.product_code END AS product_code,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.utm_source ELSE l.utm_source END AS utm_source,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.utm_campaign_id ELSE l.utm_campaign_id END AS utm_campaign_id,
+         CASE WHEN p.deal_id IS NOT NULL THEN d.utm_campaign_name ELSE l.utm_campaign_name END AS utm_campaign_name,
+         d.amount, d.discount,
+         CASE WHEN p.deal_id IS NOT NULL THEN (CASE WHEN p.tenant = 'B' THEN 1.0 ELSE d.exchange_rate END) END
+           AS exchange_rate,
+         l.created_time AS lead_created, d.created_time AS deal_created,
+         greatest(l.modified_time, d.modified_time) AS modified, l.last_name AS lead_last_name
+  FROM pairs p LEFT JOIN leads l ON l.id = p.lead_id LEFT JOIN deals_all d ON d.id = p.deal_id),
+kpis AS (
+  SELECT *,
+    CASE WHEN upper(trim(stage)) IN ({", ".join(f"'{s}'" for s in NEW_ENROLLMENT_STAGES)}) THEN 1 ELSE 0 END
+      AS is_new_enrollment,
+    CASE WHEN (tenant = 'B' AND starts_with(lower(lead_last_name), 'aircall'))
+              OR coalesce(upper(loss_reason) IN ({", ".join(f"'{s}'" for s in GROSS_INVALID_REASONS)}), false)
+         THEN 0 ELSE 1 END AS is_gross,
+    CASE WHEN (tenant = 'B' AND starts_with(lower(lead_last_name), 'aircall'))
+              OR coalesce(upper(loss_reason) = 'NA IMPORTACION'
+                 {" ".join(f"OR upper(loss_reason) LIKE '{p}%'" for p in NET_INVALID_PREFIXES)}, false)
+         THEN 0 ELSE 1 END AS is_net
+  FROM wide)"""
+
+CRM_LEADS_SQL = f"WITH {CRM_CTE} SELECT * FROM leads"
+CRM_DEALS_SQL = f"""WITH {CRM_CTE}
+SELECT id, tenant, lead_id, deal_name, product_code, stage, amount, discount, probability, currency, exchange_rate,
+       closing_date, created_time, modified_time, business_line, loss_reason, contact_id, owner_id, owner_name,
+       utm_source, utm_campaign_id, utm_campaign_name FROM deals_all"""
+RECONCILE_LEADS_DEALS_SQL = f"WITH {CRM_CTE} SELECT * FROM pairs_a"
+RECONCILE_ANY_LINKS_SQL = f"WITH {CRM_CTE} SELECT * FROM pairs_b"
+LEAD_DEAL_TABLE_SQL = f"WITH {CRM_CTE} SELECT {', '.join(LEAD_DEAL_COLUMNS)} FROM wide"
+LEAD_KPIS_SQL = f"WITH {CRM_CTE} SELECT tenant, lead_id, deal_id, is_new_enrollment, is_gross, is_net FROM kpis"
+FUNNEL_MONTHLY_SUMMARY_SQL = f"""WITH {CRM_CTE}
+SELECT tenant, business_line, CAST(date_trunc('month', coalesce(lead_created, deal_created)) AS DATE) AS month, status,
+       count(*) AS pairs, count(DISTINCT lead_id) AS leads, count(DISTINCT deal_id) AS deals,
+       sum(amount * exchange_rate) FILTER (WHERE deal_id IS NOT NULL) AS amount,
+       CAST(sum(is_new_enrollment) AS BIGINT) AS new_enrollments, CAST(sum(is_net) AS BIGINT) AS net_leads
+FROM kpis GROUP BY 1, 2, 3, 4"""
+SALE_STATUS_DIM_SQL = f"""WITH {CRM_CTE}
+SELECT status, count(*) AS pairs FROM wide GROUP BY 1 UNION ALL SELECT 'n/a', 0"""
+LOSS_REASON_DIM_SQL = f"""WITH {CRM_CTE},
+r AS (SELECT DISTINCT loss_reason AS reason FROM wide WHERE loss_reason IS NOT NULL AND trim(loss_reason) <> ''
+      AND loss_reason <> 'n/a')
+SELECT reason,
+  CASE WHEN upper(reason) IN ({", ".join(f"'{s}'" for s in GROSS_INVALID_REASONS)}) THEN 0 ELSE 1 END AS is_gross,
+  CASE WHEN upper(reason) = 'NA IMPORTACION' {" ".join(f"OR upper(reason) LIKE '{p}%'" for p in NET_INVALID_PREFIXES)}
+       THEN 0 ELSE 1 END AS is_net
+FROM r UNION ALL SELECT 'n/a', 1, 1"""
+STAGE_DIM_SQL = f"""WITH {CRM_CTE},
+m AS (SELECT DISTINCT stage FROM (SELECT lead_status AS stage FROM leads UNION ALL SELECT stage FROM deals_all)
+      WHERE stage IS NOT NULL AND trim(stage) <> ''),
+g(k, grp, ord) AS (VALUES {", ".join(f"('{k}', '{g}', {o})" for k, g, o in STAGE_GROUPS)})
+SELECT m.stage, coalesce(g.grp, 'Desconocido') AS stage_group, CAST(coalesce(g.ord, 99) AS INTEGER) AS sort_order,
+       CASE WHEN g.grp IN ({", ".join(f"'{x}'" for x in NEW_ENROLLMENT_GROUPS)}) THEN 1 ELSE 0 END AS is_new_enrollment
+FROM m LEFT JOIN g ON g.k = upper(trim(m.stage))"""
+UTM_DIMS_SQL = f"""WITH {CRM_CTE},
+long AS ({" UNION ALL ".join(f"SELECT '{u}' AS dimension, utm_{u} AS value FROM deals_all" for u in UTM_FIELDS)})
+SELECT dimension, value, count(*) AS deals FROM long WHERE value IS NOT NULL AND trim(value) <> '' GROUP BY 1, 2
+UNION ALL SELECT d, 'n/a', 0 FROM (VALUES {", ".join(f"('{u}')" for u in UTM_FIELDS)}) t(d)"""
+CAMPAIGN_HIERARCHY_SQL = f"""
+WITH rows AS (
+  SELECT 'lead' AS side, id, utm_campaign_id, utm_campaign_name, {_sql_ts("modified_time")} AS t FROM crm_leads
+  UNION ALL
+  SELECT 'deal', id, utm_campaign_id, utm_campaign_name, {_sql_ts("modified_time")} FROM crm_deals),
+r AS (SELECT * FROM rows WHERE utm_campaign_id IS NOT NULL AND trim(utm_campaign_id) <> ''),
+latest AS (SELECT utm_campaign_id, utm_campaign_name FROM (
+  SELECT *, row_number() OVER (PARTITION BY utm_campaign_id ORDER BY t DESC NULLS LAST,
+                               utm_campaign_name DESC NULLS LAST) AS rn FROM r) WHERE rn = 1)
+SELECT r.utm_campaign_id AS campaign_id, any_value(l.utm_campaign_name) AS campaign_name, min(t) AS first_seen,
+       max(t) AS last_seen, count(DISTINCT id) FILTER (WHERE side = 'lead') AS leads,
+       count(DISTINCT id) FILTER (WHERE side = 'deal') AS deals
+FROM r JOIN latest l USING (utm_campaign_id) GROUP BY 1"""
+CRM_CONTACTS_SQL = f"""
+SELECT contact_id, name, coalesce(email, '') AS email, coalesce(phone, '') AS phone, t AS modified_time FROM (
+  SELECT contact.id AS contact_id, contact.name AS name, contact_email AS email, contact_phone AS phone,
+         {_sql_ts("modified_time")} AS t,
+         row_number() OVER (PARTITION BY contact.id ORDER BY {_sql_ts("modified_time")} DESC NULLS LAST, id DESC,
+                            contact_email DESC NULLS LAST, contact.name DESC NULLS LAST, contact_phone DESC NULLS LAST) AS rn
+  FROM crm_deals WHERE contact.id IS NOT NULL) WHERE rn = 1"""
+CRM_USERS_SQL = """
+SELECT id, tenant, full_name, email, status, role.name AS role_name, profile.name AS profile_name, team,
+       CASE WHEN tenant = 'B' THEN site END AS site, modified_time AT TIME ZONE 'UTC' AS modified_time
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY extract_date DESC) AS rn FROM crm_users) WHERE rn = 1"""
+PROFILE_LEAD_VALUES_SQL = """
+WITH long AS (
+  SELECT tenant, 'lead_status' AS "column", lead_status AS value, id, extract_date FROM crm_leads
+  UNION ALL SELECT tenant, 'linea_de_negocio', linea_de_negocio, id, extract_date FROM crm_leads
+  UNION ALL SELECT tenant, 'lead_source', lead_source, id, extract_date FROM crm_leads
+  UNION ALL SELECT tenant, 'motivos_de_perdida', motivos_de_perdida, id, extract_date FROM crm_leads)
+SELECT tenant, "column", value, count(*) AS rows, count(DISTINCT id) AS leads, max(extract_date) AS last_extract
+FROM long GROUP BY 1, 2, 3"""
