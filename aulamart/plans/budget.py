@@ -9,7 +9,7 @@ from aulamart.functions.parse import MONEY, date_from_text, european_decimal
 from aulamart.operators.joins import segment, unique_lookup
 from aulamart.operators.merge import merge
 from aulamart.plans.finance import enrollment_fact
-from aulamart.plans.sis import programs_table
+from aulamart.plans.sis import PROGRAMS_CTE, _sql_european, programs_table
 from aulamart.sources.sheets import promote_header
 from aulamart.sources.tables import read_raw
 
@@ -130,3 +130,44 @@ def load_budget_targets(spark: SparkSession, root: str) -> DataFrame:
         F.trim("centro").alias("centre"), F.trim("sede").alias("site"), F.trim("modalidad").alias("modality"),
         _count("num_leads_netos").alias("net_leads"), _count("num_matriculas").alias("enrollments"),
         european_decimal("importe_venta_neta", percent=False).alias("net_sales"))
+
+
+# --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
+
+def _sql_count(x: str) -> str:
+    return f"CAST({_sql_european(x)} AS BIGINT)"
+
+
+BUDGET_ROWS_CTE = f"""
+brows AS (
+  SELECT CASE WHEN regexp_full_match(trim(fecha), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+              THEN CAST(try_strptime(trim(fecha), '%d/%m/%Y') AS DATE) END AS budget_date,
+         trim(escenario) AS scenario, producto AS product_code, titulacion, centro, sede, modalidad,
+         {", ".join(f"{_sql_count(k)} AS {v}" for k, v in COUNT_COLUMNS.items())},
+         {", ".join(f"{_sql_european(k)} AS {v}" for k, v in AMOUNT_COLUMNS.items())}
+  FROM (SELECT DISTINCT * FROM budget_lines))"""
+
+BUDGET_SQL = f"""WITH {BUDGET_ROWS_CTE}
+SELECT budget_date, scenario, product_code, max(titulacion) AS programme, max(centro) AS entity, max(sede) AS site,
+       max(modalidad) AS modality, {", ".join(f"CAST(sum({v}) AS BIGINT) AS {v}" for v in COUNT_COLUMNS.values())},
+       {", ".join(f"CAST(sum({v}) AS DECIMAL(18,2)) AS {v}" for v in AMOUNT_COLUMNS.values())}
+FROM brows GROUP BY 1, 2, 3"""
+
+LEGACY_BUDGET_FACT_SQL = f"""WITH {BUDGET_ROWS_CTE}
+SELECT budget_date, scenario, trim(titulacion) AS degree, trim(centro) AS centre, trim(sede) AS site,
+       trim(modalidad) AS modality, {", ".join(f"CAST(sum({v}) AS BIGINT) AS {v}" for v in COUNT_COLUMNS.values())},
+       {", ".join(f"CAST(sum({v}) AS DECIMAL(18,2)) AS {v}" for v in AMOUNT_COLUMNS.values())}, count(*) AS products
+FROM brows GROUP BY 1, 2, 3, 4, 5, 6"""
+
+BUDGET_FACT_SQL = f"""WITH {BUDGET_ROWS_CTE}, {PROGRAMS_CTE},
+b AS (SELECT budget_date, scenario, product_code,
+             {", ".join(f"CAST(sum({v}) AS BIGINT) AS {v}" for v in COUNT_COLUMNS.values())},
+             {", ".join(f"CAST(sum({v}) AS DECIMAL(18,2)) AS {v}" for v in AMOUNT_COLUMNS.values())}
+      FROM brows GROUP BY 1, 2, 3),
+g AS (SELECT product_code, min(enroll_group_id) AS gid FROM programs GROUP BY 1)
+SELECT b.budget_date, b.scenario, b.product_code, CAST(coalesce(g.gid, -1) AS BIGINT) AS enroll_group_id,
+       CASE WHEN length(b.product_code) >= 14 THEN substr(b.product_code, 10, 5) END AS programme_code,
+       CASE WHEN length(b.product_code) >= 18 THEN substr(b.product_code, 18, 1) END AS modality_initial,
+       CASE WHEN length(b.product_code) >= 22 THEN substr(b.product_code, 20, 3) END AS site_code,
+       {", ".join(f"b.{v}" for v in (*COUNT_COLUMNS.values(), *AMOUNT_COLUMNS.values()))}
+FROM b LEFT JOIN g ON g.product_code = b.product_code"""
