@@ -10,7 +10,9 @@ from aulamart.operators.dimensions import UNKNOWN, date_dimension as calendar, d
 from aulamart.operators.joins import segment, unique_lookup
 from aulamart.operators.windows import pick_per_key
 from aulamart.plans.finance import enrollment_fact
-from aulamart.plans.sis import enrollments_table, programs_table, students_table
+from aulamart.plans.sis import (
+    ENROLLMENTS_CTE, PROGRAMS_CTE, STUDENTS_SQL, enrollments_table, programs_table, students_table,
+)
 from aulamart.sources.tables import read_raw
 
 # Site names (exact spelling) and their three-letter codes.
@@ -248,3 +250,87 @@ def date_dimension(spark: SparkSession, root: str, start: str = CALENDAR_START)
     latest = raw.select(F.try_to_timestamp("created_on", F.lit("yyyy-MM-dd HH:mm:ss")).alias("c")).agg(
         F.make_date(F.year(F.max("c")), F.lit(12), F.lit(31)))
     return calendar(spark, start, latest.scalar())
+
+
+# --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
+
+SITE_DIM_SQL = f"""
+SELECT metas.sede AS site,
+       CASE metas.sede {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SITE_CODES.items())} END AS site_code,
+       min(CASE WHEN regexp_full_match(trim(metas.codigo_sede), '[+-]?[0-9]+') THEN CAST(trim(metas.codigo_sede) AS INTEGER) END)
+         AS numeric_code
+FROM sis_programs WHERE metas.sede IS NOT NULL AND trim(metas.sede) <> '' GROUP BY 1"""
+
+VERTICAL_DIM_SQL = """
+SELECT vertical, upper(substr(split_part(vertical, ' ', 1), 1, 1) || coalesce(substr(split_part(vertical, ' ', 2), 1, 1), ''))
+       AS abbreviation
+FROM (SELECT DISTINCT metas.vertical AS vertical FROM sis_programs
+      WHERE metas.vertical IS NOT NULL AND trim(metas.vertical) <> '' AND metas.vertical <> 'n/a')
+UNION ALL SELECT 'n/a', 'n/a'"""
+
+BUSINESS_TYPE_DIM_SQL = """
+SELECT business_type, CASE upper(trim(business_type)) WHEN 'B2C' THEN 'C' WHEN 'B2B' THEN 'B' ELSE 'N/A' END AS code
+FROM (SELECT DISTINCT metas.tiponegocio AS business_type FROM sis_programs
+      WHERE metas.tiponegocio IS NOT NULL AND trim(metas.tiponegocio) <> '' AND metas.tiponegocio <> 'n/a'
+      UNION ALL SELECT 'n/a')"""
+
+CHARGE_CONCEPT_DIM_SQL = """
+SELECT concept, CASE WHEN starts_with(concept, 'Certificado') THEN 0 ELSE 1 END AS is_spread
+FROM (SELECT DISTINCT receipt_concept AS concept FROM sis_receipts WHERE receipt_concept IS NOT NULL
+      AND receipt_concept <> 'n/a' UNION ALL SELECT 'n/a')"""
+
+MODALITY_DIM_SQL = f"""WITH {PROGRAMS_CTE}
+SELECT upper(trim(modality)) AS modality, substr(upper(trim(modality)), 1, 1) AS initial, count(*) AS products
+FROM programs WHERE modality IS NOT NULL AND upper(trim(modality)) <> '' GROUP BY 1, 2
+UNION ALL SELECT 'n/a', 'n', 0"""
+
+ENROLLMENT_STATUS_DIM_SQL = f"""WITH {ENROLLMENTS_CTE},
+m AS (SELECT DISTINCT enroll_status_id AS status_id, upper(trim(enroll_status)) AS status_name FROM sis_enrollments),
+c AS (SELECT enroll_status_id AS status_id, upper(trim(enroll_status)) AS status_name, count(*) AS n
+      FROM enrollments GROUP BY 1, 2)
+SELECT m.status_id, m.status_name, CASE WHEN m.status_name = 'SUSPENDIDO' THEN 1 ELSE 0 END AS is_suspended,
+       CAST(coalesce(c.n, 0) AS BIGINT) AS enrollments
+FROM m LEFT JOIN c USING (status_id, status_name)
+UNION ALL SELECT 'n/a', 'N/A', 0, 0"""
+
+PROGRAMME_DIM_SQL = """
+WITH p AS (SELECT upper(trim(metas.codigo_programa)) AS programme_code, degree_title, metas.especialidad AS specialty,
+                  metas.vertical AS vertical, metas.tipo_formacion AS training_type, updated_at, enroll_group_id
+           FROM sis_programs WHERE metas.codigo_programa IS NOT NULL AND trim(metas.codigo_programa) <> ''),
+l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY programme_code ORDER BY updated_at DESC,
+                                                  enroll_group_id DESC) AS rn FROM p) WHERE rn = 1),
+g AS (SELECT programme_code, count(DISTINCT enroll_group_id) AS groups FROM p GROUP BY 1)
+SELECT l.programme_code, degree_title, specialty, vertical, training_type, g.groups FROM l JOIN g USING (programme_code)
+WHERE l.programme_code <> 'n/a'
+UNION ALL SELECT 'n/a', NULL, NULL, NULL, NULL, 0"""
+
+PRODUCT_DIM_SQL = f"""WITH {PROGRAMS_CTE}
+SELECT product_code, enroll_group_id, tenant, modality, programme_code, specialty, site, vertical, business_type,
+       legal_entity, start_date, end_date, recognition_start, recognition_end, duration_months, enrollment_fee,
+       tuition_fee, total_fee
+FROM (SELECT *, row_number() OVER (PARTITION BY product_code ORDER BY updated_at DESC, enroll_group_id DESC) AS rn
+      FROM programs) WHERE rn = 1 AND product_code <> 'n/a'
+UNION ALL SELECT 'n/a', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL"""
+
+STUDENT_DIM_SQL = f"""WITH s AS ({STUDENTS_SQL})
+SELECT tenant || CAST(student_id AS VARCHAR) AS student_code, tenant, full_name, email, phone, birth_date, country, city,
+       crm_lead_id FROM s
+UNION ALL SELECT 'n/a', NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL"""
+
+DATE_DIMENSION_SQL = """
+WITH bounds AS (SELECT make_date(year(max(try_strptime(created_on, '%Y-%m-%d %H:%M:%S'))), 12, 31) AS e FROM sis_enrollments),
+d AS (SELECT CAST(unnest(generate_series(DATE '2023-08-01', (SELECT e FROM bounds), INTERVAL 1 DAY)) AS DATE) AS date_key),
+f AS (SELECT date_key, (month(date_key) + 3) % 12 AS s,
+             CASE WHEN month(date_key) >= 9 THEN year(date_key) ELSE year(date_key) - 1 END AS fy FROM d)
+SELECT date_key, CAST(date_key AS TIMESTAMP) AS date_time, strftime(date_key, '%A') AS weekday_name,
+       strftime(date_key, '%a') AS weekday_short, CAST(dayofweek(date_key) + 1 AS INTEGER) AS weekday_number,
+       CAST(month(date_key) AS INTEGER) AS month_number, strftime(date_key, '%b') AS month_short,
+       strftime(date_key, '%B') AS month_name, CAST(dayofyear(date_key) AS INTEGER) AS day_of_year,
+       CAST(weekofyear(date_key) AS INTEGER) AS week_of_year, CAST(day(last_day(date_key)) AS INTEGER) AS days_in_month,
+       CAST(day(date_key) AS INTEGER) AS day_of_month, CAST(date_trunc('month', date_key) AS DATE) AS first_of_month,
+       last_day(date_key) AS last_of_month, CAST(year(date_key) AS INTEGER) AS year,
+       CAST(s // 3 + 1 AS INTEGER) AS fiscal_quarter, 'Q' || CAST(s // 3 + 1 AS VARCHAR) AS quarter_name,
+       CAST(s + 1 AS INTEGER) AS fiscal_month, CAST(fy AS INTEGER) AS fiscal_year,
+       CAST(fy AS VARCHAR) || '/' || CAST(fy + 1 AS VARCHAR) AS academic_year,
+       dayofweek(date_key) BETWEEN 1 AND 5 AS is_working_day, dayofweek(date_key) IN (0, 6) AS is_weekend
+FROM f"""

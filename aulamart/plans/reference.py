@@ -79,3 +79,19 @@ def load_reference_mappings(spark: SparkSession, root: str) -> DataFrame:
         F.lit("campaign_origin_mapping").alias("table"), F.col("origin").alias("key"),
         F.col("channel").alias("value"), F.concat_ws("|", "type", "medium").alias("attribute"))
     return countries.unionByName(studies).unionByName(raw_codes).unionByName(modality).unionByName(site).unionByName(origin)
+
+
+# --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
+
+COUNTRIES_SQL = """
+SELECT id, coalesce(nombre, '') AS nombre, coalesce(name, '') AS name,
+       coalesce(nombre_nacionalidad, '') AS nombre_nacionalidad, coalesce(iso2, '') AS iso2, coalesce(iso3, '') AS iso3
+FROM countries"""
+
+COUNTRY_DIM_SQL = """
+SELECT id, nombre, name, iso2, iso3 FROM countries WHERE id <> -1 AND nombre <> 'n/a'
+UNION ALL SELECT -1, 'n/a', 'n/a', 'n/a', 'n/a'"""
+
+NATIONALITY_DIM_SQL = """
+SELECT id, nombre_nacionalidad AS nationality, iso2 FROM countries WHERE id <> -1 AND nombre_nacionalidad <> 'n/a'
+UNION ALL SELECT -1, 'n/a', 'n/a'"""
