@@ -263,3 +263,27 @@ SELECT CAST(h * 100 + m AS INTEGER) AS time_key, printf('%02d:%02d:00', h, m) AS
        CAST(CASE WHEN h = 0 THEN 12 WHEN h > 12 THEN h - 12 ELSE h END AS INTEGER) AS hour12,
        CASE WHEN h >= 12 THEN 'PM' ELSE 'AM' END AS am_pm
 FROM range(24) t1(h), range(60) t2(m)"""
+
+
+def load_calls_incremental(spark: SparkSession, raw: DataFrame, table: str, base_path: str) -> str:
+    """One run of the incremental call load into catalog table ``table``.
+
+    The stored table keeps each call's ``extract_date``, so its maximum is the recorded
+    high-water mark: a run reads only the deliveries after it (the filter reaches the Parquet
+    scan), merges them under the load's ordering, and switches the table to the new state. A
+    stopped or failed run changes nothing, so the next run resumes from the same mark.
+    """
+    from aulamart.operators.merge import high_water_mark
+    from aulamart.sources.tables import merge_into_table, table_exists
+    state_cols = ["id", "extract_date", *[c for c in CALL_COLUMNS if c != "id"]]
+    empty = pick_per_key(call_rows(raw.limit(0)), ["id"], CALL_ORDER).select(*state_cols)
+    if table_exists(spark, table):
+        mark = high_water_mark(spark.table(table), "extract_date").scalar()
+        fresh = call_rows(raw.filter(F.col("extract_date") > mark))
+    else:
+        fresh = call_rows(raw)
+
+    def step(current: DataFrame) -> DataFrame:
+        return apply_call_batch(current, fresh).select(*state_cols)
+
+    return merge_into_table(spark, table, base_path, step, empty)

@@ -12,7 +12,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulamart.operators.merge import drop_superseded
 from aulamart.plans import calls, catalog, crm, finance, reference
 from aulamart.sources import sinks
 
@@ -68,18 +67,23 @@ def publish_accruals(spark: SparkSession, root: str) -> DataFrame:
 def publish_funnel(spark: SparkSession, root: str) -> DataFrame:
     """What a funnel publish does: the rows to upsert and the superseded keys to delete.
 
-    The latest row per pair is upserted; lead-only and deal-only rows whose id now sits in a
-    pair are deleted from the serving table first. ``action`` is 'upsert' or 'delete'.
+    The serving table holds the pairs published before ``LIFECYCLE_CUTOFF``. Today's pairs are
+    upserted; a previously published lead-only or deal-only row whose lead or deal id now sits
+    in a pair, and which is not itself a current row, is deleted first. ``action`` is 'upsert'
+    or 'delete'.
     """
     before, after = crm._tables_before_and_after(spark, root, crm.LIFECYCLE_CUTOFF)
-    stacked = after.unionByName(before.join(after.select(*FUNNEL_KEYS), FUNNEL_KEYS, "left_anti"))
-    kept = drop_superseded(stacked, "lead_id", "deal_id", scope=["tenant"])
-    dropped = stacked.select(*FUNNEL_KEYS).exceptAll(kept.select(*FUNNEL_KEYS)).distinct()
-    upserts = after.withColumn("action", F.lit("upsert"))
-    deletes = dropped.join(after.select(*FUNNEL_KEYS), FUNNEL_KEYS, "left_anti")
-    deletes = deletes.select(*FUNNEL_KEYS, *[F.lit(None).cast(after.schema[c].dataType).alias(c)
-                                             for c in after.columns if c not in FUNNEL_KEYS]).select(*after.columns)
-    return upserts.unionByName(deletes.withColumn("action", F.lit("delete")))
+    paired = after.filter(F.col("lead_id").isNotNull() & F.col("deal_id").isNotNull())
+    stale = before.select(*FUNNEL_KEYS).join(after.select(*FUNNEL_KEYS), FUNNEL_KEYS, "left_anti")
+    lead_only = stale.filter(F.col("deal_id").isNull()).join(
+        paired.select("tenant", "lead_id").distinct(), ["tenant", "lead_id"], "left_semi")
+    deal_only = stale.filter(F.col("lead_id").isNull()).join(
+        paired.select("tenant", "deal_id").distinct(), ["tenant", "deal_id"], "left_semi")
+    deletes = lead_only.unionByName(deal_only)
+    deletes = deletes.select(*[F.col(c) if c in FUNNEL_KEYS else F.lit(None).cast(after.schema[c].dataType).alias(c)
+                               for c in after.columns])
+    return (after.withColumn("action", F.lit("upsert"))
+            .unionByName(deletes.withColumn("action", F.lit("delete"))))
 
 
 def send_funnel(plan: DataFrame, table: str, connect: sinks.Connect, placeholder: str = "?") -> None:

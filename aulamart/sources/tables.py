@@ -29,3 +29,49 @@ def read_parquet_drop(spark: SparkSession, path: str, schema: str | None = None)
     if schema:
         reader = reader.schema(schema)
     return reader.parquet(path)
+
+
+def _new_version_path(base_path: str) -> str:
+    import time
+    import uuid
+    return f"{base_path.rstrip('/')}/version={int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def table_exists(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.tableExists(name)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, base_path: str,
+                  partition_by: tuple[str, ...] = ()) -> str:
+    """Replace catalog table ``name`` with ``df`` in one switch; readers never see it empty.
+
+    The new state is written to a fresh version folder under ``base_path`` first; only after
+    that write has committed is the table pointed at it (``ALTER TABLE … SET LOCATION``, one
+    metastore operation). A failed write leaves the previous version in place, and the new
+    state may read the current table, since it never overwrites the files it reads. Earlier
+    version folders are kept for the caller's retention policy. Returns the new folder.
+    """
+    path = _new_version_path(base_path)
+    writer = df.write.mode("error")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    if table_exists(spark, name):
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
+        if partition_by:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
+    return path
+
+
+def merge_into_table(spark: SparkSession, name: str, base_path: str, new_state, initial: DataFrame) -> str:
+    """Apply ``new_state(current) -> DataFrame`` to table ``name`` and switch to the result.
+
+    ``initial`` is the (usually empty) state used when the table does not exist yet.
+    """
+    current = spark.table(name) if table_exists(spark, name) else initial
+    return replace_table(spark, new_state(current), name, base_path)
