@@ -48,3 +48,13 @@ def test_missed_call_dim_has_one_unknown_and_stable_ids(spark, sf001):
     assert d.select("member_id").distinct().count() == d.count()
     again = calls.missed_call_dim(spark, sf001)
     assert d.exceptAll(again).count() == 0
+
+
+def test_agent_sales_activity_keeps_totals(spark, sf001):
+    from aulamart.plans.crm import load_crm_deals
+    from aulamart.plans.reports import agent_sales_activity
+    out = agent_sales_activity(spark, sf001)
+    assert out.select("agent_id", "month").distinct().count() == out.count()
+    totals = out.agg(F.sum("calls"), F.sum("deals")).first()
+    assert totals[0] == calls.call_fact(spark, sf001).filter(F.col("agent_id") != "-1").count()
+    assert totals[1] == load_crm_deals(spark, sf001).filter(F.col("owner_id") != "").count()

@@ -91,3 +91,18 @@ def test_no_python_udf_or_nested_loop_in_accrual(spark, sf001):
     plan = finance.daily_accrual(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_revenue_vs_collections_totals(spark, sf001):
+    from aulamart.plans.reports import revenue_vs_collections
+    from aulamart.plans.sis import receipts_table
+    from aulamart.sources.tables import read_raw
+    out = revenue_vs_collections(spark, sf001)
+    assert out.select("tenant", "month").distinct().count() == out.count()
+    rec = out.agg(F.sum("recognised")).first()[0]
+    days = finance.daily_accrual(spark, sf001).agg(F.sum("daily_amount")).first()[0]
+    assert rec == days
+    col = out.agg(F.sum("collected")).first()[0]
+    want = receipts_table(read_raw(spark, sf001, "sis_receipts")).filter(
+        F.col("collection_date").isNotNull()).agg(F.sum("total")).first()[0]
+    assert col == want
