@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aulamart.functions.parse import MONEY, date_from_text, european_decimal
 from aulamart.operators.joins import segment, unique_lookup
 from aulamart.operators.merge import merge
-from aulamart.plans.finance import enrollment_fact
+from aulamart.plans.finance import FACT_CTE, enrollment_fact
 from aulamart.plans.sis import PROGRAMS_CTE, _sql_european, programs_table
 from aulamart.sources.sheets import promote_header
 from aulamart.sources.tables import read_raw
@@ -171,3 +171,15 @@ SELECT b.budget_date, b.scenario, b.product_code, CAST(coalesce(g.gid, -1) AS BI
        CASE WHEN length(b.product_code) >= 22 THEN substr(b.product_code, 20, 3) END AS site_code,
        {", ".join(f"b.{v}" for v in (*COUNT_COLUMNS.values(), *AMOUNT_COLUMNS.values()))}
 FROM b LEFT JOIN g ON g.product_code = b.product_code"""
+
+BUDGET_VS_ACTUAL_SQL = f"""WITH {BUDGET_ROWS_CTE}, {FACT_CTE},
+b AS (SELECT budget_date AS month, product_code, CAST(sum(enrollments) AS BIGINT) AS be,
+             CAST(sum(net_sales) AS DECIMAL(18,2)) AS bn
+      FROM brows WHERE scenario = 'Budget 2024-25' AND product_code IS NOT NULL GROUP BY 1, 2),
+a AS (SELECT CAST(date_trunc('month', enrollment_date) AS DATE) AS month, product_code, count(*) AS n,
+             CAST(sum(net_amount) AS DECIMAL(18,2)) AS net
+      FROM fact WHERE product_code IS NOT NULL AND enrollment_date IS NOT NULL GROUP BY 1, 2)
+SELECT coalesce(b.month, a.month) AS month, coalesce(b.product_code, a.product_code) AS product_code,
+       b.be AS budget_enrollments, b.bn AS budget_net_sales, CAST(coalesce(a.n, 0) AS BIGINT) AS actual_enrollments,
+       CAST(coalesce(a.net, 0) AS DECIMAL(18,2)) AS actual_net
+FROM b FULL JOIN a ON a.month = b.month AND a.product_code = b.product_code"""

@@ -9,7 +9,7 @@ from aulamart.functions.parse import initials
 from aulamart.operators.dimensions import UNKNOWN, date_dimension as calendar, distinct_members, ensure_unknown
 from aulamart.operators.joins import segment, unique_lookup
 from aulamart.operators.windows import pick_per_key
-from aulamart.plans.finance import enrollment_fact
+from aulamart.plans.finance import FACT_CTE, enrollment_fact
 from aulamart.plans.sis import (
     ENROLLMENTS_CTE, PROGRAMS_CTE, STUDENTS_SQL, enrollments_table, programs_table, students_table,
 )
@@ -334,3 +334,21 @@ SELECT date_key, CAST(date_key AS TIMESTAMP) AS date_time, strftime(date_key, '%
        CAST(fy AS VARCHAR) || '/' || CAST(fy + 1 AS VARCHAR) AS academic_year,
        dayofweek(date_key) BETWEEN 1 AND 5 AS is_working_day, dayofweek(date_key) IN (0, 6) AS is_weekend
 FROM f"""
+
+PRODUCT_CODE_SEGMENTS_SQL = f"""WITH {FACT_CTE},
+seg AS (SELECT enrollment_code,
+               CASE WHEN length(product_code) >= 14 THEN substr(product_code, 10, 5) END AS programme_code,
+               CASE WHEN length(product_code) >= 18 THEN substr(product_code, 18, 1) END AS modality_initial,
+               CASE WHEN length(product_code) >= 22 THEN substr(product_code, 20, 3) END AS site_code FROM fact),
+md AS (SELECT substr(m, 1, 1) AS initial, min(m) AS modality FROM (
+         SELECT DISTINCT upper(trim(modality)) AS m FROM programs WHERE modality IS NOT NULL AND upper(trim(modality)) <> ''
+       ) WHERE m <> 'n/a' GROUP BY 1),
+sd AS (SELECT code, min(site) AS site FROM (
+         SELECT metas.sede AS site, CASE metas.sede {" ".join(f"WHEN '{k}' THEN '{v}'" for k, v in SITE_CODES.items())} END AS code
+         FROM sis_programs WHERE metas.sede IS NOT NULL AND trim(metas.sede) <> '') WHERE code IS NOT NULL GROUP BY 1),
+pd AS (SELECT DISTINCT upper(trim(metas.codigo_programa)) AS pc FROM sis_programs
+       WHERE metas.codigo_programa IS NOT NULL AND trim(metas.codigo_programa) <> '')
+SELECT s.enrollment_code, s.programme_code, s.modality_initial, s.site_code, coalesce(md.modality, 'n/a') AS modality,
+       coalesce(sd.site, 'n/a') AS site, CASE WHEN pd.pc IS NOT NULL AND pd.pc <> 'n/a' THEN 1 ELSE 0 END AS programme_found
+FROM seg s LEFT JOIN md ON md.initial = s.modality_initial LEFT JOIN sd ON sd.code = s.site_code
+LEFT JOIN pd ON pd.pc = s.programme_code"""

@@ -659,3 +659,36 @@ WITH long AS (
   UNION ALL SELECT tenant, 'motivos_de_perdida', motivos_de_perdida, id, extract_date FROM crm_leads)
 SELECT tenant, "column", value, count(*) AS rows, count(DISTINCT id) AS leads, max(extract_date) AS last_extract
 FROM long GROUP BY 1, 2, 3"""
+
+AGENT_SITE_BACKFILL_SQL = """
+WITH u AS (SELECT * FROM crm_users),
+s AS (SELECT id, max(site) AS site FROM u WHERE site IS NOT NULL GROUP BY 1),
+w AS (SELECT *, upper(trim(team)) AS tv,
+             first_value(upper(trim(team))) OVER (PARTITION BY id ORDER BY extract_date
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_tv,
+             row_number() OVER (PARTITION BY id ORDER BY extract_date) AS rn,
+             last_value(upper(trim(team)) IGNORE NULLS) OVER (PARTITION BY id ORDER BY extract_date
+                                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_tv
+      FROM u),
+v AS (SELECT id, extract_date, site FROM w
+      WHERE rn = 1 OR (first_tv IS NOT NULL AND tv IS NOT NULL AND tv <> prev_tv))
+SELECT v.id AS agent_id, v.extract_date AS valid_from, coalesce(s.site, v.site) AS site
+FROM v LEFT JOIN s USING (id)
+UNION ALL SELECT 'n/a', NULL, NULL"""
+
+ASSIGN_STAGE_KEYS_SQL = f"""
+WITH old AS (
+  WITH {CRM_CTE.replace("FROM crm_leads)", "FROM crm_leads WHERE extract_date <= DATE '2024-08-31')").replace(
+      "FROM crm_deals)", "FROM crm_deals WHERE extract_date <= DATE '2024-08-31')")}
+  SELECT DISTINCT stage FROM (SELECT lead_status AS stage FROM leads UNION ALL SELECT stage FROM deals_all)
+  WHERE stage IS NOT NULL AND trim(stage) <> ''),
+cur AS (
+  WITH {CRM_CTE}
+  SELECT DISTINCT stage FROM (SELECT lead_status AS stage FROM leads UNION ALL SELECT stage FROM deals_all)
+  WHERE stage IS NOT NULL AND trim(stage) <> ''),
+existing AS (SELECT stage, CAST(row_number() OVER (ORDER BY stage) AS BIGINT) AS stage_key FROM old
+             UNION ALL SELECT 'n/a', -1),
+top AS (SELECT max(stage_key) AS m FROM existing),
+new AS (SELECT stage FROM cur WHERE stage NOT IN (SELECT stage FROM existing))
+SELECT stage, stage_key, 0 AS is_new FROM existing
+UNION ALL SELECT stage, CAST((SELECT m FROM top) + row_number() OVER (ORDER BY stage) AS BIGINT), 1 FROM new"""

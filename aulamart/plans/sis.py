@@ -450,3 +450,39 @@ WITH c AS (SELECT tenant, receipt_id, count(*) AS n, count(DISTINCT updated_at)
 d AS (SELECT tenant, receipt_id, count(*) AS distinct_rows FROM (SELECT DISTINCT * FROM sis_receipts) GROUP BY 1, 2)
 SELECT c.tenant, c.receipt_id, c.n AS rows, c.versions, c.n - d.distinct_rows AS exact_copies
 FROM c JOIN d USING (tenant, receipt_id) WHERE c.n > 1"""
+
+FLATTEN_ENROLLMENTS_SQL = """
+WITH t AS (SELECT *, CASE WHEN len(fees) > 0 THEN fees
+                          ELSE [CAST(NULL AS STRUCT(fee_title VARCHAR, fee_amount VARCHAR))] END AS f2
+           FROM sis_enrollments),
+u AS (SELECT *, unnest(f2) AS fee FROM t)
+SELECT enroll_id, tenant, student_id, enroll_group_id, enroll_status_id, enroll_status, created_on,
+       first_activate_enroll, enroll_in, zoho_deal_id, fee.fee_title AS fees_fee_title, fee.fee_amount AS fees_fee_amount,
+       api_data, updated_at AT TIME ZONE 'UTC' AS updated_at, extract_date FROM u"""
+
+EXPAND_API_DATA_SQL = f"""WITH {ENROLLMENTS_CTE},
+s2 AS (SELECT enroll_id, api_data FROM enr_latest WHERE tenant = 'S2'),
+j AS (SELECT enroll_id, CASE WHEN json_valid(api_data) THEN api_data END AS j FROM s2)
+SELECT enroll_id, json_extract_string(j, '$.tipo_pago') AS api_tipo_pago,
+       json_extract_string(j, '$.cod_descuento') AS api_cod_descuento,
+       CAST(json_extract(j, '$.nota_media') AS DOUBLE) AS api_nota_media,
+       json_extract_string(j, '$.acceso') AS api_acceso FROM j"""
+
+_TRACKED_SQL = ", ".join(ENROLLMENT_TRACKED)
+
+ENROLLMENT_CHANGE_STAMPS_SQL = f"""
+WITH per_extract AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tenant, enroll_id, extract_date ORDER BY updated_at DESC) AS rk
+                 FROM sis_enrollments) WHERE rk = 1),
+{ENROLLMENTS_CTE.replace("FROM sis_enrollments) WHERE rn = 1", "FROM per_extract) WHERE rn >= 1").replace(
+    "PARTITION BY tenant, enroll_id ORDER BY updated_at DESC", "PARTITION BY tenant, enroll_id, extract_date ORDER BY updated_at DESC").replace(
+    "updated_at AT TIME ZONE 'UTC' AS updated_at", "updated_at AT TIME ZONE 'UTC' AS updated_at, extract_date")},
+v AS (SELECT *, ({_TRACKED_SQL}) AS tracked FROM enrollments),
+c AS (SELECT *, row_number() OVER w = 1 OR (tracked IS DISTINCT FROM lag(tracked) OVER w) AS changed
+      FROM v WINDOW w AS (PARTITION BY tenant, enroll_id ORDER BY extract_date))
+SELECT tenant, enroll_id, s.st AS enroll_status, s.fee, s.tuition, s.total, created_stamp, updated_stamp, changes FROM (
+  SELECT tenant, enroll_id,
+         arg_max({{'st': enroll_status, 'fee': fee, 'tuition': tuition, 'total': total}}, extract_date) AS s,
+         min(extract_date) AS created_stamp, max(extract_date) FILTER (WHERE changed) AS updated_stamp,
+         CAST(count(*) FILTER (WHERE changed) AS INTEGER) AS changes
+  FROM c GROUP BY 1, 2)"""
