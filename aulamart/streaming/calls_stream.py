@@ -6,10 +6,12 @@ merge is a maximum, so it is idempotent and order-free: a batch replayed after a
 late deliveries, or batches arriving out of extract order all end in the same table as a
 single load of everything.
 
-The table is partitioned into hash buckets of the call id. A micro-batch rewrites only the
-buckets it touches (dynamic partition overwrite), after its merge result has been written
-to the checkpoint folder so the overwrite never reads the files it replaces. Progress is
-kept by the streaming checkpoint, so a stopped query resumes from the last committed batch.
+The table is partitioned by the month a call started in. A call's start never changes
+between deliveries (only its end and duration do), and re-deliveries come within weeks, so a
+micro-batch touches a few recent months and rewrites only those partitions (dynamic
+partition overwrite), after its merge result has been written to the checkpoint folder so
+the overwrite never reads the files it replaces. Progress is kept by the streaming
+checkpoint, so a stopped query resumes from the last committed batch.
 """
 
 from __future__ import annotations
@@ -22,12 +24,12 @@ from aulamart.operators.windows import pick_per_key
 from aulamart.session import checkpoint_root
 from aulamart.sources.schemas import RAW_SCHEMAS
 
-BUCKETS = 64
+PARTITION = "start_month"
 STATE_COLUMNS = ["id", "extract_date", *[c for c in CALL_COLUMNS if c != "id"]]
 
 
-def _bucket(col: str = "id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+def _start_month():
+    return F.date_format(F.col("started_at"), "yyyy-MM")
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:
@@ -38,22 +40,22 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
-def upsert_batch(batch: DataFrame, table_path: str, buckets: int = BUCKETS) -> None:
-    """Merge one micro-batch of raw call deliveries into the bucketed calls table."""
+def upsert_batch(batch: DataFrame, table_path: str) -> None:
+    """Merge one micro-batch of raw call deliveries into the month-partitioned calls table."""
     spark = batch.sparkSession
-    rows = pick_per_key(call_rows(batch), ["id"], CALL_ORDER).select(*STATE_COLUMNS).withColumn("bucket", _bucket())
-    touched = [r[0] for r in rows.select("bucket").distinct().collect()]
+    rows = pick_per_key(call_rows(batch), ["id"], CALL_ORDER).select(*STATE_COLUMNS).withColumn(PARTITION, _start_month())
+    touched = [r[0] for r in rows.select(PARTITION).distinct().collect()]
     if not touched:
         return
     checkpoint_root(spark)
     if _table_exists(spark, table_path):
-        current = spark.read.parquet(table_path).filter(F.col("bucket").isin(touched))
+        current = spark.read.parquet(table_path).filter(F.col(PARTITION).isin(touched))
     else:
         current = rows.limit(0)
-    merged = apply_call_batch(current.drop("bucket"), rows.drop("bucket")).withColumn("bucket", _bucket())
+    merged = apply_call_batch(current.drop(PARTITION), rows.drop(PARTITION)).withColumn(PARTITION, _start_month())
     merged = merged.checkpoint()
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+     .partitionBy(PARTITION).parquet(table_path))
 
 
 def start_current_state(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
