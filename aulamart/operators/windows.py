@@ -33,7 +33,7 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
                     *[F.col(c) for c in payload])
     chooser = F.max_by if latest else F.min_by
     picked = df.groupBy(*keys).agg(chooser(F.struct(*[F.col(c) for c in payload]), rank).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload]).select(*df.columns)
+    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
 
 
 def latest_with_span(df: DataFrame, keys: Sequence[str], ts: str, attrs: Sequence[str],
