@@ -107,3 +107,24 @@ def namespace_key(prefix: Column | str, key: Column | str) -> Column:
     p = F.col(prefix) if isinstance(prefix, str) else prefix
     k = F.col(key) if isinstance(key, str) else key
     return F.concat(p, k.cast("string"))
+
+
+def survive(df: DataFrame, fields: dict[str, Sequence[str]], blank_as_null: bool = False) -> DataFrame:
+    """Per output field, the first non-NULL value among its source columns, in order.
+
+    With ``blank_as_null``, '' also counts as missing, so a blank value from the preferred
+    source does not hide a filled value from the next one.
+    """
+    out = []
+    for name, sources in fields.items():
+        cols = [F.when(F.trim(F.col(s)) != "", F.col(s)) if blank_as_null else F.col(s) for s in sources]
+        out.append(F.coalesce(*cols).alias(name))
+    return df.select("*", *out)
+
+
+def full_name(*parts: str) -> Column:
+    """Parts joined by spaces; NULL if any part is NULL."""
+    out = F.col(parts[0])
+    for p in parts[1:]:
+        out = F.concat(out, F.lit(" "), F.col(p))
+    return out

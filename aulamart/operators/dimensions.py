@@ -167,3 +167,36 @@ def time_dimension(spark: SparkSession) -> DataFrame:
         F.when(hour == 0, 12).when(hour > 12, hour - 12).otherwise(hour).cast("int").alias("hour12"),
         F.when(hour >= 12, "PM").otherwise("AM").alias("am_pm"),
     )
+
+
+def scd2_step(history: DataFrame, source: DataFrame, key: str, tracked: Column, as_of: str,
+              attrs: Sequence[str], valid_from: str = "valid_from", valid_to: str = "valid_to",
+              active: str = "active") -> DataFrame:
+    """One day of type-2 maintenance: new history after the snapshot ``source`` at ``as_of``.
+
+    ``tracked`` is an expression over the attribute columns (for example the upper-cased,
+    trimmed team). A key whose open version's tracked value differs from the snapshot's (both
+    non-NULL) is closed the day before and reopened at ``as_of``; new keys are opened; absent
+    keys stay open. Closed versions pass through unchanged. Presence markers, not NULL
+    values, tell which side a key was found on.
+    """
+    day = F.lit(as_of).cast("date")
+    cols = [key, *attrs, active, valid_from, valid_to]
+    open_rows = history.filter(F.col(active) == 1)
+    closed = history.filter(F.coalesce(F.col(active) != 1, F.lit(True))).select(*cols)
+    h = open_rows.select(*cols).withColumn("_tv", tracked).withColumn("_in_h", F.lit(True))
+    src = source.select(key, *attrs).withColumn("_tv", tracked).withColumn("_in_s", F.lit(True))
+    j = h.alias("h").join(src.alias("s"), key, "full")
+    in_h = F.col("_in_h").isNotNull()
+    in_s = F.col("_in_s").isNotNull()
+    changed = in_h & in_s & F.coalesce(F.col("h._tv") != F.col("s._tv"), F.lit(False))
+    old = [F.col(f"h.{a}").alias(a) for a in attrs]
+    keep_open = j.filter(in_h & ~changed).select(key, *old, F.col(f"h.{active}").alias(active),
+                                                 F.col(f"h.{valid_from}").alias(valid_from),
+                                                 F.col(f"h.{valid_to}").alias(valid_to))
+    close = j.filter(changed).select(key, *old, F.lit(0).alias(active), F.col(f"h.{valid_from}").alias(valid_from),
+                                     F.date_sub(day, 1).alias(valid_to))
+    opened = j.filter(in_s & (changed | ~in_h)).select(key, *[F.col(f"s.{a}").alias(a) for a in attrs],
+                                                       F.lit(1).alias(active), day.alias(valid_from),
+                                                       F.lit(None).cast("date").alias(valid_to))
+    return closed.unionByName(keep_open).unionByName(close).unionByName(opened)

@@ -110,3 +110,64 @@ def segment(code: str | Column, start: int, length: int) -> Column:
     """Fixed-position segment of a code (1-based); NULL when the code is NULL or too short."""
     c = _c(code)
     return F.when(F.length(c) >= start + length - 1, F.substring(c, start, length))
+
+
+def coalesce_sources(a: DataFrame, b: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Full join of two sources on ``key``; each shared column prefers ``a``'s value."""
+    shared = [c for c in a.columns if c in b.columns and c not in key]
+    only_a = [c for c in a.columns if c not in b.columns]
+    only_b = [c for c in b.columns if c not in a.columns]
+    j = a.alias("a").join(b.alias("b"), list(key), "full")
+    return j.select(*key, *[F.coalesce(F.col(f"a.{c}"), F.col(f"b.{c}")).alias(c) for c in shared],
+                    *[F.col(f"a.{c}") for c in only_a], *[F.col(f"b.{c}") for c in only_b])
+
+
+def lookup_with_fallback(fact: DataFrame, routes: Sequence[tuple[DataFrame, str | Column, str]],
+                         value: str, name: str, default: object = -1) -> DataFrame:
+    """Resolve ``name`` through the first route that hits: each route is (dim, fact key, dim key).
+
+    Every route is a left lookup of its own (dimensions made unique on their key); the result
+    is the first non-NULL, otherwise ``default``.
+    """
+    out = fact
+    hits = []
+    for i, (dim, fkey, dkey) in enumerate(routes):
+        out = lookup(out, dim, fkey, dkey, {f"_route{i}": value})
+        hits.append(F.col(f"_route{i}"))
+    return out.withColumn(name, F.coalesce(*hits, F.lit(default))).drop(*[f"_route{i}" for i in range(len(routes))])
+
+
+def map_then_lookup(fact: DataFrame, raw: str, mapping: DataFrame, map_from: str, map_to: str,
+                    dim: DataFrame, dim_key: str, value: str, name: str, default: Column | object = -1) -> DataFrame:
+    """Raw label → mapping table → dimension value; unmapped labels are looked up as they are."""
+    m = lookup(fact, mapping, raw, map_from, {"_mapped": map_to})
+    m = m.withColumn("_mapped", F.coalesce(F.col("_mapped"), F.col(raw)))
+    m = lookup(m, dim, "_mapped", dim_key, {name: value})
+    dflt = default if isinstance(default, Column) else F.lit(default)
+    return m.withColumn(name, F.coalesce(F.col(name), dflt)).drop("_mapped")
+
+
+def validate_domain(df: DataFrame, col: str, domain: DataFrame, domain_col: str,
+                    aliases: dict[str, str] | None = None, unknown: str = "n/a") -> DataFrame:
+    """Recode aliases, then keep values found in the domain; others → ``unknown``; NULL stays NULL."""
+    c = F.col(col)
+    if aliases:
+        amap = F.create_map(*[F.lit(x) for kv in aliases.items() for x in kv])
+        c = F.coalesce(F.try_element_at(amap, c), c)
+    d = domain.select(F.col(domain_col).alias("_dv")).distinct().withColumn("_hit", F.lit(True))
+    j = df.withColumn("_rec", c).join(d, F.col("_rec") == F.col("_dv"), "left")
+    return j.withColumn(col, F.when(F.col("_rec").isNull(), F.lit(None))
+                        .when(F.col("_hit"), F.col("_rec")).otherwise(F.lit(unknown))).drop("_rec", "_dv", "_hit")
+
+
+def lookup_aggregate(df: DataFrame, other: DataFrame, key: str, agg: Column, name: str,
+                     default: object | None = None) -> DataFrame:
+    """Attach an aggregate of ``other`` per key (a correlated scalar subquery as a join)."""
+    a = other.groupBy(key).agg(agg.alias(name))
+    out = df.join(a, key, "left")
+    return out.withColumn(name, F.coalesce(F.col(name), F.lit(default))) if default is not None else out
+
+
+def attach_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
+    """Attach constant columns (the single-row join of the source notebooks, as literals)."""
+    return df.withColumns({k: F.lit(v) for k, v in values.items()})

@@ -202,3 +202,13 @@ def update_from(target: DataFrame, lookup: DataFrame, keys: Sequence[str], cols:
         new = F.coalesce(F.col(f"_new_{c}"), F.col(c)) if keep_on_miss else F.col(f"_new_{c}")
         joined = joined.withColumn(c, new)
     return joined.select(*target.columns)
+
+
+def seed_table(target: DataFrame, rows: list[tuple], schema: str, keys: Sequence[str],
+               update: bool = False) -> DataFrame:
+    """Merge literal reference rows (legal entities, tenants, verticals) into a table.
+
+    The seed is a handful of rows given in code; by default seeds only fill missing keys.
+    """
+    seed = target.sparkSession.createDataFrame(rows, schema)
+    return merge(target, seed.select(*target.columns), keys, update=update)

@@ -74,3 +74,55 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
     return (local.join(F.broadcast(starts.select("_part", "_start")), "_part")
             .withColumn(name, (F.col("_start") + F.col("_local") + offset_col).cast("bigint"))
             .drop("_part", "_local", "_start"))
+
+
+def collapse_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+    """Per key, each column's first non-NULL value in ``order`` (ascending).
+
+    One aggregate: ``min_by`` over the rows where that column is not NULL, so it combines
+    partially before the shuffle.
+    """
+    rank = F.struct(*_names(order))
+    cols = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(*[F.min_by(F.when(F.col(c).isNotNull(), F.col(c)),
+                                            F.when(F.col(c).isNotNull(), rank)).alias(c) for c in cols])
+
+
+def pivot_first(df: DataFrame, keys: Sequence[str], name: str, value: str, values: Sequence[str],
+                default: object | None = None) -> DataFrame:
+    """Long → wide with an explicit value list (no discovery job): the first value per name."""
+    out = df.groupBy(*keys).pivot(name, list(values)).agg(F.first(value, ignorenulls=True))
+    if default is not None:
+        out = out.fillna({v: default for v in values})
+    return out
+
+
+def consolidate_max(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Collapse conflicting attributes with a per-column maximum."""
+    return df.groupBy(*keys).agg(*[F.max(c).alias(c) for c in cols])
+
+
+def union_sources(dfs: Sequence[DataFrame], mappings: Sequence[dict[str, str | Column]]) -> DataFrame:
+    """``UNION ALL`` of sources after projecting each through its column mapping."""
+    parts = [d.select(*[(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in m.items()])
+             for d, m in zip(dfs, mappings)]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def union_distinct(dfs: Sequence[DataFrame]) -> DataFrame:
+    """``UNION`` without duplicates, aligned by column name."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d)
+    return out.distinct()
+
+
+def union_batches(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Union aligned by name; columns missing from a batch are NULL."""
+    out = dfs[0]
+    for d in dfs[1:]:
+        out = out.unionByName(d, allowMissingColumns=True)
+    return out

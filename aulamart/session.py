@@ -71,3 +71,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{root}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+
+
+def cut_lineage(df, name: str = "stage"):
+    """Write ``df`` to a fresh folder under the checkpoint root and read it back.
+
+    Loops that feed a state back into the next step (day-by-day replays) keep their plans
+    small this way: each step starts from plain Parquet files on shared storage, which also
+    survive the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name) + "/data"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -40,6 +40,7 @@ def test_fee_buckets_worked_example(spark):
 def test_change_stamps_replay_matches_merge_loop(spark, sf0001):
     """The window replay equals applying each extract in order with the change-only merge."""
     from aulamart.operators.windows import pick_per_key
+    from aulamart.session import cut_lineage
     from aulamart.sources.tables import read_raw
     raw = read_raw(spark, sf0001, "sis_enrollments")
     dates = [r[0] for r in raw.select("extract_date").distinct().orderBy("extract_date").collect()][:15]
@@ -52,9 +53,9 @@ def test_change_stamps_replay_matches_merge_loop(spark, sf0001):
             state = batch.withColumn("created_stamp", F.lit(d)).withColumn("updated_stamp", F.lit(d))
         else:
             state = sis.merge_enrollments(state, batch, F.lit(d))
-        state = state.checkpoint()
+        state = cut_lineage(state)
         seen = state.select("tenant", "enroll_id", "updated_stamp")
-        stamps = seen if stamps is None else stamps.unionByName(seen).distinct().checkpoint()
+        stamps = seen if stamps is None else cut_lineage(stamps.unionByName(seen).distinct())
     changes = stamps.groupBy("tenant", "enroll_id").agg(F.count(F.lit(1)).cast("int").alias("changes"))
     cols = ["tenant", "enroll_id", "enroll_status", "fee", "tuition", "total", "created_stamp", "updated_stamp",
             "changes"]
