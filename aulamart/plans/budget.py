@@ -9,7 +9,7 @@ from aulamart.functions.parse import MONEY, date_from_text, european_decimal
 from aulamart.operators.joins import segment, unique_lookup
 from aulamart.operators.merge import merge
 from aulamart.plans.finance import FACT_CTE, enrollment_fact
-from aulamart.plans.sis import PROGRAMS_CTE, _sql_european, programs_table
+from aulamart.plans.sis import PROGRAMS_CTE, sql_european_decimal, programs_table
 from aulamart.sources.sheets import promote_header
 from aulamart.sources.tables import read_raw
 
@@ -135,7 +135,7 @@ def load_budget_targets(spark: SparkSession, root: str) -> DataFrame:
 # --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
 
 def _sql_count(x: str) -> str:
-    return f"CAST({_sql_european(x)} AS BIGINT)"
+    return f"CAST({sql_european_decimal(x)} AS BIGINT)"
 
 
 BUDGET_ROWS_CTE = f"""
@@ -144,7 +144,7 @@ brows AS (
               THEN CAST(try_strptime(trim(fecha), '%d/%m/%Y') AS DATE) END AS budget_date,
          trim(escenario) AS scenario, producto AS product_code, titulacion, centro, sede, modalidad,
          {", ".join(f"{_sql_count(k)} AS {v}" for k, v in COUNT_COLUMNS.items())},
-         {", ".join(f"{_sql_european(k)} AS {v}" for k, v in AMOUNT_COLUMNS.items())}
+         {", ".join(f"{sql_european_decimal(k)} AS {v}" for k, v in AMOUNT_COLUMNS.items())}
   FROM (SELECT DISTINCT * FROM budget_lines))"""
 
 BUDGET_SQL = f"""WITH {BUDGET_ROWS_CTE}

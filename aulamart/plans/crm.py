@@ -505,7 +505,7 @@ def profile_lead_values(spark: SparkSession, root: str) -> DataFrame:
 
 # --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
 
-def _sql_ts(x: str) -> str:
+def sql_crm_timestamp(x: str) -> str:
     """SQL: CRM time text to a UTC TIMESTAMP (offset honoured, no zone read as UTC)."""
     iso = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(Z|[+-][0-9]{2}:[0-9]{2})"
     space = "[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -525,11 +525,11 @@ leads AS (
          coalesce(lead_status, '') AS lead_status, coalesce(motivos_de_perdida, '') AS loss_reason,
          trim(linea_de_negocio) AS business_line, coalesce(lead_scoring, '') AS lead_scoring,
          coalesce(residencia, '') AS residence, coalesce(id_producto, '') AS product_code,
-         {_sql_ts("created_time")} AS created_time, mt AS modified_time, {_UTM_SQL},
+         {sql_crm_timestamp("created_time")} AS created_time, mt AS modified_time, {_UTM_SQL},
          coalesce(owner.id, '') AS owner_id, coalesce(owner.name, '') AS owner_name,
          coalesce(owner.email, '') AS owner_email, coalesce(deal_link.id, '') AS deal_id
-  FROM (SELECT *, {_sql_ts("modified_time")} AS mt,
-               row_number() OVER (PARTITION BY id ORDER BY {_sql_ts("modified_time")} DESC NULLS LAST,
+  FROM (SELECT *, {sql_crm_timestamp("modified_time")} AS mt,
+               row_number() OVER (PARTITION BY id ORDER BY {sql_crm_timestamp("modified_time")} DESC NULLS LAST,
                                   modified_time DESC, created_time DESC) AS rn FROM crm_leads)
   WHERE rn = 1 AND trim(linea_de_negocio) IN ({_LINES_SQL})),
 deals_all AS (
@@ -540,12 +540,12 @@ deals_all AS (
          coalesce(exchange_rate, 0.0) AS exchange_rate,
          CASE WHEN regexp_full_match(trim(closing_date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
               THEN CAST(try_strptime(trim(closing_date), '%Y-%m-%d') AS DATE) END AS closing_date,
-         {_sql_ts("created_time")} AS created_time, mt AS modified_time,
+         {sql_crm_timestamp("created_time")} AS created_time, mt AS modified_time,
          trim(linea_de_negocio) AS business_line, coalesce(motivo_perdida, '') AS loss_reason,
          coalesce(contact.id, '') AS contact_id, coalesce(owner.id, '') AS owner_id,
          coalesce(owner.name, '') AS owner_name, {_UTM_SQL}
-  FROM (SELECT *, {_sql_ts("modified_time")} AS mt,
-               row_number() OVER (PARTITION BY id ORDER BY {_sql_ts("modified_time")} DESC NULLS LAST,
+  FROM (SELECT *, {sql_crm_timestamp("modified_time")} AS mt,
+               row_number() OVER (PARTITION BY id ORDER BY {sql_crm_timestamp("modified_time")} DESC NULLS LAST,
                                   modified_time DESC) AS rn FROM crm_deals)
   WHERE rn = 1 AND trim(linea_de_negocio) IN ({_LINES_SQL})),
 pairs_a AS (
@@ -629,9 +629,9 @@ SELECT dimension, value, count(*) AS deals FROM long WHERE value IS NOT NULL AND
 UNION ALL SELECT d, 'n/a', 0 FROM (VALUES {", ".join(f"('{u}')" for u in UTM_FIELDS)}) t(d)"""
 CAMPAIGN_HIERARCHY_SQL = f"""
 WITH rows AS (
-  SELECT 'lead' AS side, id, utm_campaign_id, utm_campaign_name, {_sql_ts("modified_time")} AS t FROM crm_leads
+  SELECT 'lead' AS side, id, utm_campaign_id, utm_campaign_name, {sql_crm_timestamp("modified_time")} AS t FROM crm_leads
   UNION ALL
-  SELECT 'deal', id, utm_campaign_id, utm_campaign_name, {_sql_ts("modified_time")} FROM crm_deals),
+  SELECT 'deal', id, utm_campaign_id, utm_campaign_name, {sql_crm_timestamp("modified_time")} FROM crm_deals),
 r AS (SELECT * FROM rows WHERE utm_campaign_id IS NOT NULL AND trim(utm_campaign_id) <> ''),
 latest AS (SELECT utm_campaign_id, utm_campaign_name FROM (
   SELECT *, row_number() OVER (PARTITION BY utm_campaign_id ORDER BY t DESC NULLS LAST,
@@ -643,8 +643,8 @@ FROM r JOIN latest l USING (utm_campaign_id) GROUP BY 1"""
 CRM_CONTACTS_SQL = f"""
 SELECT contact_id, name, coalesce(email, '') AS email, coalesce(phone, '') AS phone, t AS modified_time FROM (
   SELECT contact.id AS contact_id, contact.name AS name, contact_email AS email, contact_phone AS phone,
-         {_sql_ts("modified_time")} AS t,
-         row_number() OVER (PARTITION BY contact.id ORDER BY {_sql_ts("modified_time")} DESC NULLS LAST, id DESC,
+         {sql_crm_timestamp("modified_time")} AS t,
+         row_number() OVER (PARTITION BY contact.id ORDER BY {sql_crm_timestamp("modified_time")} DESC NULLS LAST, id DESC,
                             contact_email DESC NULLS LAST, contact.name DESC NULLS LAST, contact_phone DESC NULLS LAST) AS rn
   FROM crm_deals WHERE contact.id IS NOT NULL) WHERE rn = 1"""
 CRM_USERS_SQL = """

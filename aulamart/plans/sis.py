@@ -307,7 +307,7 @@ def upsert_admissions(target: DataFrame, batch: DataFrame, as_of: Column) -> Dat
 
 # --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
 
-def _sql_european(x: str, blank: str = "NULL") -> str:
+def sql_european_decimal(x: str, blank: str = "NULL") -> str:
     """SQL: European or plain amount text to DECIMAL(18,2); blank gives ``blank``."""
     t = f"trim({x})"
     n = f"(CASE WHEN {t} LIKE '%,%' THEN replace(replace({t}, '.', ''), ',', '.') ELSE {t} END)"
@@ -347,9 +347,9 @@ programs AS (
          CASE WHEN trim(metas.meses_duracion) = '' THEN 0
               WHEN regexp_full_match(trim(metas.meses_duracion), '[+-]?[0-9]+(\\.[0-9]+)?')
               THEN CAST(trunc(CAST(trim(metas.meses_duracion) AS DECIMAL(38,10))) AS INTEGER) END AS duration_months,
-         {_sql_european("metas.tarifa_matricula", "0")} AS enrollment_fee,
-         {_sql_european("metas.tarifa_docencia", "0")} AS tuition_fee,
-         CAST({_sql_european("metas.tarifa_docencia", "0")} + {_sql_european("metas.tarifa_matricula", "0")}
+         {sql_european_decimal("metas.tarifa_matricula", "0")} AS enrollment_fee,
+         {sql_european_decimal("metas.tarifa_docencia", "0")} AS tuition_fee,
+         CAST({sql_european_decimal("metas.tarifa_docencia", "0")} + {sql_european_decimal("metas.tarifa_matricula", "0")}
               AS DECIMAL(18,2)) AS total_fee,
          updated_at AT TIME ZONE 'UTC' AS updated_at
   FROM sis_programs WHERE enroll_group_name IS NOT NULL AND trim(enroll_group_name) <> '')"""
