@@ -338,13 +338,18 @@ def lead_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def funnel_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Sales funnel per tenant, business line, creation month and status."""
+    """Sales funnel per tenant, business line, creation month and status.
+
+    The converted amount is summed as an exact decimal and turned into a double once, so the
+    total does not depend on the order rows reach each task.
+    """
     w = with_kpis(_wide(spark, root))
     month = F.trunc(utc_date(F.coalesce("lead_created", "deal_created")), "month")
     return (w.groupBy("tenant", "business_line", month.alias("month"), "status")
             .agg(F.count(F.lit(1)).alias("pairs"), F.countDistinct("lead_id").alias("leads"),
                  F.countDistinct("deal_id").alias("deals"),
-                 F.sum(F.when(F.col("deal_id").isNotNull(), F.col("amount") * F.col("exchange_rate"))).alias("amount"),
+                 F.sum(F.when(F.col("deal_id").isNotNull(), (F.col("amount") * F.col("exchange_rate"))
+                              .cast("decimal(38,10)"))).cast("double").alias("amount"),
                  F.sum("is_new_enrollment").cast("long").alias("new_enrollments"),
                  F.sum("is_net").cast("long").alias("net_leads")))
 
@@ -603,7 +608,7 @@ LEAD_KPIS_SQL = f"WITH {CRM_CTE} SELECT tenant, lead_id, deal_id, is_new_enrollm
 FUNNEL_MONTHLY_SUMMARY_SQL = f"""WITH {CRM_CTE}
 SELECT tenant, business_line, CAST(date_trunc('month', coalesce(lead_created, deal_created)) AS DATE) AS month, status,
        count(*) AS pairs, count(DISTINCT lead_id) AS leads, count(DISTINCT deal_id) AS deals,
-       sum(amount * exchange_rate) FILTER (WHERE deal_id IS NOT NULL) AS amount,
+       CAST(sum(CAST(amount * exchange_rate AS DECIMAL(38,10))) FILTER (WHERE deal_id IS NOT NULL) AS DOUBLE) AS amount,
        CAST(sum(is_new_enrollment) AS BIGINT) AS new_enrollments, CAST(sum(is_net) AS BIGINT) AS net_leads
 FROM kpis GROUP BY 1, 2, 3, 4"""
 SALE_STATUS_DIM_SQL = f"""WITH {CRM_CTE}
