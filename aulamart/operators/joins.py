@@ -41,10 +41,10 @@ def lookup(fact: DataFrame, dim: DataFrame, fact_key: str | Column, dim_key: str
     Row count of ``fact`` is preserved because the dimension is made unique on the key.
     """
     lk = unique_lookup(dim, dim_key, values, prefer)
-    joined = fact.withColumn("_fk", _c(fact_key)).join(lk, F.col("_fk") == F.col("_lk"), "left")
-    for name, default in (defaults or {}).items():
-        joined = joined.withColumn(name, F.coalesce(F.col(name), F.lit(default)))
-    return joined.drop("_fk", "_lk")
+    joined = fact.join(lk, _c(fact_key) == F.col("_lk"), "left")
+    defaults = defaults or {}
+    added = [F.coalesce(F.col(n), F.lit(defaults[n])).alias(n) if n in defaults else F.col(n) for n in values]
+    return joined.select(*[F.col(f"`{c}`") for c in fact.columns if c not in values], *added)
 
 
 def reconcile(left: DataFrame, right: DataFrame, left_id: str, right_link: str,
