@@ -7,23 +7,23 @@ from pyspark.sql import functions as F
 
 from aulamart.functions.parse import utc_date
 from aulamart.operators.joins import lookup, segment
-from aulamart.operators.windows import number_rows
 from aulamart.plans.crm import (
-    contacts_table, deals_table, lead_deal_wide, leads_table, stage_members, users_table, with_kpis,
+    contacts_table, deals_table, lead_deal_wide, leads_table, stage_group_columns, users_table, with_kpis,
 )
 from aulamart.plans.sis import programs_table
 from aulamart.sources.tables import read_raw
 
 
 def sales_fact_table(wide: DataFrame, contacts: DataFrame, agents: DataFrame, programs: DataFrame,
-                     countries: DataFrame, stages: DataFrame) -> DataFrame:
+                     countries: DataFrame) -> DataFrame:
     """Sales fact from the lead/deal pairs and their lookups.
 
     With a deal: net = |amount|, discount = |discount|, gross = net + discount, probability ÷ 100;
     each is 0 when an input is NULL, and all are 0 for lead-only rows. Creation date and score
     come from the lead when there is one; a deal-only row takes the deal's date and score 0.
     Email and phone come from the lead for lead-only rows, otherwise from the deal's contact.
-    Every lookup misses to −1 ('-1' for text keys).
+    Every lookup misses to −1 ('-1' for text keys). The stage is carried as the stage
+    dimension's natural key with its group and sort order, derived from the stage rules.
     """
     k = with_kpis(wide)
     k = lookup(k, contacts, "contact_id", "contact_id", {"contact_email": "email", "contact_phone": "phone"})
@@ -31,7 +31,7 @@ def sales_fact_table(wide: DataFrame, contacts: DataFrame, agents: DataFrame, pr
     k = lookup(k, programs, "product_code", "product_code", {"enroll_group_id": "enroll_group_id"},
                {"enroll_group_id": -1}, prefer=["enroll_group_id"])
     k = lookup(k, countries, "lead_residence", "nombre", {"country_id": "id"}, {"country_id": -1}, prefer=["id"])
-    k = lookup(k, stages, "stage", "stage", {"stage_key": "stage_key"}, {"stage_key": -1})
+    k = k.withColumns(stage_group_columns(F.col("stage")))
     has_deal = F.col("deal_id").isNotNull()
 
     def measure(expr):
@@ -42,7 +42,8 @@ def sales_fact_table(wide: DataFrame, contacts: DataFrame, agents: DataFrame, pr
     code = F.col("product_code")
     lead_only = F.col("record_type") == 1
     return k.select(
-        "tenant", "lead_id", "deal_id", "record_type", "stage_key", "status", "agent_id", "enroll_group_id",
+        "tenant", "lead_id", "deal_id", "record_type", "stage", "stage_group", "sort_order", "status", "agent_id",
+        "enroll_group_id",
         "country_id", "business_line", "utm_campaign_id",
         segment(code, 10, 5).alias("programme_code"), segment(code, 18, 1).alias("modality_initial"),
         segment(code, 20, 3).alias("site_code"),
@@ -61,8 +62,7 @@ def sales_fact(spark: SparkSession, root: str) -> DataFrame:
     """CRM sales fact of both tenants."""
     leads = leads_table(read_raw(spark, root, "crm_leads"))
     deals = deals_table(read_raw(spark, root, "crm_deals"))
-    stages = number_rows(stage_members(leads, deals), ["stage"], name="stage_key")
     return sales_fact_table(lead_deal_wide(leads, deals), contacts_table(read_raw(spark, root, "crm_deals")),
                             users_table(read_raw(spark, root, "crm_users")),
                             programs_table(read_raw(spark, root, "sis_programs")),
-                            read_raw(spark, root, "countries"), stages)
+                            read_raw(spark, root, "countries"))
