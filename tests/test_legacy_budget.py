@@ -16,6 +16,7 @@ from tests.oracle import assert_same
     (legacy.validate_country, legacy.VALIDATE_COUNTRY_SQL),
     (legacy.split_id_label_pairs, legacy.SPLIT_ID_LABEL_PAIRS_SQL),
     (legacy.load_erp_leads, legacy.ERP_LEADS_SQL),
+    (legacy.legacy_live_ids, legacy.LEGACY_LIVE_IDS_SQL),
     (budget.load_budget, budget.BUDGET_SQL),
     (budget.legacy_budget_fact, budget.LEGACY_BUDGET_FACT_SQL),
     (budget.budget_fact, budget.BUDGET_FACT_SQL),
