@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -67,7 +68,6 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     if "://" in root:
-        import uuid
         return f"{root}/{name}-{uuid.uuid4().hex}"
     os.makedirs(root, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
@@ -78,9 +78,10 @@ def cut_lineage(df, name: str = "stage"):
 
     Loops that feed a state back into the next step (day-by-day replays) keep their plans
     small this way: each step starts from plain Parquet files on shared storage, which also
-    survive the loss of any executor.
+    survive the loss of any executor. A join with the result is planned from the size of its
+    files: small tables are broadcast, and for larger ones Spark can split skewed keys.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name) + "/data"
+    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
