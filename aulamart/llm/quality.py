@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.llm import text
-from aulamart.llm.samples import fold, sample_texts
+from aulamart.llm.samples import fold
 from aulamart.sources.tables import table_path
 
 #: Labelled texts of each label that a model is fitted on at most.
@@ -162,27 +162,38 @@ def _scores(shared):
     return score
 
 
-def score_quality(docs: DataFrame, labelled: DataFrame, keep: list[str], fit_texts: int = FIT_TEXTS) -> DataFrame:
+def sample_labelled(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list[str], list[int]]:
+    """Different texts with their labels: of each label the ``most`` ids with the least hashes.
+
+    Ids are chosen from ``labels`` alone, so only the texts chosen leave the documents' scan.
+    """
+    one = lambda label: (labels.where(F.col("quality") == label).select("doc_id", "quality").distinct()
+                         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
+    chosen = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(one(1).union(one(0))), "doc_id")
+    rows = sorted({(row.text, row.quality) for row in chosen.collect()})
+    return [text for text, _ in rows], [label for _, label in rows]
+
+
+def score_quality(docs: DataFrame, labels: DataFrame, keep: list[str], fit_texts: int = FIT_TEXTS) -> DataFrame:
     """The columns ``keep`` of each document with ``score``, from 0 to 1, higher for better texts.
 
-    The model learns from at most ``fit_texts`` rows each of ``labelled`` (``text``, ``quality``)
-    with label 1 and with label 0, and scores the whole ``text`` alone. Null and empty texts
-    have no good line and get the lowest score; without rows of both labels all others get 0.5.
+    The model learns from documents that ``labels`` (``doc_id``, ``quality``) marks 1 or 0, at
+    most ``fit_texts`` of each, and scores the whole ``text`` alone. Null and empty texts have
+    no good line and get the lowest score; without rows of both labels all others get 0.5.
     """
-    good, bad = (sample_texts(labelled.where(F.col("quality") == label), "quality", fit_texts) for label in (1, 0))
-    model = docs.sparkSession.sparkContext.broadcast(fit(good[0] + bad[0], good[1] + bad[1]))
+    model = docs.sparkSession.sparkContext.broadcast(fit(*sample_labelled(docs, labels, fit_texts)))
     return text.with_columns(docs, "text", keep, _scores(model), "score double")
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with the quality that ``labels`` gives their id; one fold in five is kept out."""
-    return docs.join(labels.where(fold(F.col("doc_id"), 5) != 0).select("doc_id", "quality"), "doc_id").select("text", "quality")
+def learning_labels(labels: DataFrame) -> DataFrame:
+    """The labels that may be learnt from; one fold in five is kept out to measure the model."""
+    return labels.where(fold(F.col("doc_id"), 5) != 0)
 
 
 def quality(spark: SparkSession, root: str) -> DataFrame:
     """The quality of every document, learnt from four of five folds of the labelled ones."""
     docs = spark.read.parquet(table_path(root, "documents")).select(
         "doc_id", "text", F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False)).alias("held_out"))
-    labels = spark.read.parquet(table_path(root, "labels"))
-    return (score_quality(docs, labelled_texts(docs, labels), ["doc_id", "held_out"])
+    labels = learning_labels(spark.read.parquet(table_path(root, "labels")))
+    return (score_quality(docs, labels, ["doc_id", "held_out"])
             .withColumn("predicted", (F.col("score") >= ACCEPTED).cast("int")))
