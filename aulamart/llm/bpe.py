@@ -81,9 +81,9 @@ class Vocabulary:
             self.at[place] = token
 
     @classmethod
-    def read(cls, path: str) -> Vocabulary:
-        """Read a file of base64 tokens with their ranks."""
-        with open(path, "rb") as lines:
+    def read(cls, path: str | None = None) -> Vocabulary:
+        """Read a file of base64 tokens with their ranks; if not given, ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR``."""
+        with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as lines:
             return cls({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
 
     def encode(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
@@ -173,11 +173,8 @@ def _bytes(ids: np.ndarray, data: np.ndarray, starts: np.ndarray, lengths: np.nd
 
 
 def round_trip(spark: SparkSession, root: str, vocabulary: str | None = None) -> DataFrame:
-    """Encode every document and decode it again; digests of the ids and of the bytes.
-
-    ``vocabulary`` is a file of ranks, ``byte_bpe_50k.tiktoken`` in ``TOKENIZER_DIR`` if not given.
-    """
-    tokens = Vocabulary.read(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    """Encode every document with a file of ranks and decode it again; digests of the ids and of the bytes."""
+    tokens = Vocabulary.read(vocabulary)
     encoded = encode_texts(spark.read.parquet(table_path(root, "documents")), tokens, ["doc_id"])
     return decode_tokens(encoded, tokens).select(
         "doc_id", F.size("tokens").cast("bigint").alias("n_tokens"),

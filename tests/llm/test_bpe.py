@@ -16,7 +16,7 @@ from aulamart.llm import bpe
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return bpe.Vocabulary.read(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return bpe.Vocabulary.read()
 
 
 @pytest.fixture(scope="module")
