@@ -39,19 +39,21 @@ class PerfectHash:
     """
 
     def __init__(self, hashes: np.ndarray):
-        self.size, buckets = len(hashes), len(hashes) // 4 + 1
+        self.size, buckets = len(hashes), len(hashes) // 2 + 1
         bucket = (hashes % np.uint64(buckets)).astype(np.int64)
         order, counts = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
         ends = np.cumsum(counts)
         self.tries, taken = np.zeros(buckets, np.int64), np.zeros(self.size, bool)
         for b in np.argsort(-counts, kind="stable")[:np.count_nonzero(counts > 1)]:
-            own, tried = hashes[order[ends[b] - counts[b]:ends[b]]], 0
-            while True:
-                places = self._places(own, np.array([tried], np.uint64))
-                if not taken[places].any() and len(set(places.tolist())) == len(own):
-                    break
-                tried += 1
-            taken[places], self.tries[b] = True, tried
+            own, tried, places = hashes[order[ends[b] - counts[b]:ends[b]]], 0, None
+            while places is None:
+                some = self._places(own, np.arange(tried, tried + 32, dtype=np.uint64)[:, None])
+                for i in np.flatnonzero(~taken[some].any(axis=1)).tolist():
+                    if len(set(some[i].tolist())) == len(own):
+                        places, self.tries[b] = some[i], tried + i
+                        break
+                tried += 32
+            taken[places] = True
         single = counts == 1
         self.tries[single] = -1 - np.flatnonzero(~taken)[:single.sum()]
 
@@ -119,15 +121,13 @@ def _encoder(shared):
     cut, known = regex.compile(PATTERN).findall, {}
 
     def encode(part: text.Texts) -> list[pa.Array]:
-        data, ids = part.data.tobytes(), []
-        for a, b in zip(part.bounds[:-1], part.bounds[1:]):
-            pieces = cut(data[a:b].decode())
-            if new := [piece for piece in dict.fromkeys(pieces) if piece not in known]:
-                if len(known) > REMEMBERED:
-                    known.clear()
-                    new = list(dict.fromkeys(pieces))
-                known.update(zip(new, shared.value.encode([piece.encode() for piece in new])))
-            ids.append(np.fromiter(chain.from_iterable(map(known.__getitem__, pieces)), np.int32))
+        data = part.data.tobytes()
+        pieces = [cut(data[a:b].decode()) for a, b in zip(part.bounds[:-1], part.bounds[1:])]
+        if len(known) > REMEMBERED:
+            known.clear()
+        new = list(dict.fromkeys(chain.from_iterable(pieces)).keys() - known.keys())
+        known.update(zip(new, shared.value.encode([piece.encode() for piece in new])))
+        ids = [np.fromiter(chain.from_iterable(map(known.__getitem__, own)), np.int32) for own in pieces]
         return [text.lists(np.concatenate(ids), np.array([len(own) for own in ids]), pa.int32())]
 
     return encode
