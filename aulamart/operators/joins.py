@@ -52,19 +52,22 @@ def reconcile(left: DataFrame, right: DataFrame, left_id: str, right_link: str,
     """Full outer equi-join of two id sets tagged 1 (left only), 2 (both), 3 (right only).
 
     ``left`` carries ``left_id``; ``right`` carries ``right_id`` and ``right_link`` (its
-    pointer to a left id). Blank or NULL links match nothing. Output: scope columns,
+    pointer to a left id). Blank or NULL links match nothing and stay out of the join. Output: scope columns,
     ``left_id``, ``right_id``, ``record_type``.
     """
     lf = left.select(*scope, F.col(left_id).alias("_l"))
     rt = right.select(*scope, F.col(right_id).alias("_r"),
                       F.when(F.trim(F.col(right_link)) != "", F.col(right_link)).alias("_link"))
     cond = [lf["_l"] == rt["_link"]] + [lf[s] == rt[s] for s in scope]
-    j = lf.join(rt, cond, "full")
+    j = lf.join(rt.filter("_link is not null"), cond, "full")
     scope_cols = [F.coalesce(lf[s], rt[s]).alias(s) for s in scope]
     rtype = (F.when(F.col("_l").isNotNull() & F.col("_r").isNotNull(), 2)
              .when(F.col("_l").isNotNull(), 1).when(F.col("_r").isNotNull(), 3).otherwise(-1))
-    return j.select(*scope_cols, F.col("_l").alias(left_id), F.col("_r").alias(right_id),
-                    rtype.alias("record_type"))
+    found = j.select(*scope_cols, F.col("_l").alias(left_id), F.col("_r").alias(right_id), rtype.alias("record_type"))
+    unlinked = rt.filter("_link is null").select(
+        *scope, F.lit(None).cast(lf.schema["_l"].dataType).alias(left_id), F.col("_r").alias(right_id),
+        F.when(F.col("_r").isNotNull(), 3).otherwise(-1).alias("record_type"))
+    return found.unionByName(unlinked)
 
 
 def reconcile_any(left: DataFrame, right: DataFrame, left_id: str, left_link: str,

@@ -1,9 +1,8 @@
 """Pick, number and span rows per key.
 
-Picking one row per key is written as an aggregate (``max_by``/``min_by`` over a struct of
-the ordering columns), not as a window: the aggregate combines partially on the map side, so
-a key that holds a third of all rows is reduced in every task before the shuffle instead of
-landing whole in one task.
+Picking one row per key is written as ``row_number() = 1``: Spark then drops all but the first
+row of each key in every task before the shuffle, so a key that holds a third of all rows never
+lands whole in one task.
 """
 
 from __future__ import annotations
@@ -13,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulamart.session import cut_lineage
+
 
 def _names(cols: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -27,13 +28,9 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     Ties on the whole tuple resolve to the greatest (or least) remaining row, so the result
     is deterministic however the input is partitioned.
     """
-    payload = [c for c in df.columns if c not in keys]
-    order_cols = _names(order)
-    rank = F.struct(*[c.alias(f"_o{i}") for i, c in enumerate(order_cols)],
-                    *[F.col(c) for c in payload])
-    chooser = F.max_by if latest else F.min_by
-    picked = df.groupBy(*keys).agg(chooser(F.struct(*[F.col(c) for c in payload]), rank).alias("_row"))
-    return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in df.columns])
+    ranks = [*_names(order), *[F.col(f"`{c}`") for c in df.columns if c not in keys]]
+    best = Window.partitionBy(*keys).orderBy(*[c.desc() if latest else c.asc() for c in ranks])
+    return df.withColumn("_place", F.row_number().over(best)).filter("_place = 1").drop("_place")
 
 
 def latest_with_span(df: DataFrame, keys: Sequence[str], ts: str, attrs: Sequence[str],
@@ -58,22 +55,22 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str = "row_number",
                 offset: int | Column = 0) -> DataFrame:
     """Consecutive numbers 1..n (plus ``offset``) over a whole table in ``order``.
 
-    Avoids an unpartitioned window: rows are numbered inside each partition of a range
-    partitioning, and each partition adds the row count of the partitions before it. The
-    partition counts are a tiny aggregate (one row per partition) joined back by broadcast.
-    ``order`` must be a total order (unique) so the numbering is the same on every run.
+    The sorted rows are stored once, each with its partition and its place there, and both the
+    numbers and the row count of each partition come from that copy, so they always agree. Only
+    one count per partition is broadcast. ``order`` must be a total order (unique) so the
+    numbering is the same on every run.
     """
-    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    starts = counts.withColumn(
-        "_start", F.coalesce(F.sum("_n").over(
-            Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = cut_lineage(ranged.withColumn("_at", F.monotonically_increasing_id()), "numbered")
+    stored = stored.withColumn("_part", F.shiftright("_at", 33))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (stored.groupBy("_part").agg(F.count("*").alias("_n"))
+              .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")))
+    local = F.col("_at").bitwiseAND((1 << 33) - 1) + 1
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    return (local.join(F.broadcast(starts.select("_part", "_start")), "_part")
-            .withColumn(name, (F.col("_start") + F.col("_local") + offset_col).cast("bigint"))
-            .drop("_part", "_local", "_start"))
+    return (stored.join(F.broadcast(starts), "_part")
+            .withColumn(name, (F.col("_start") + local + offset_col).cast("bigint"))
+            .drop("_part", "_at", "_start"))
 
 
 def collapse_first(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from aulamart.functions.parse import epoch_to_timestamp, utc_date
 from aulamart.operators.dimensions import UNKNOWN, time_dimension as minute_dimension
@@ -11,6 +12,7 @@ from aulamart.operators.joins import lookup
 from aulamart.operators.merge import merge
 from aulamart.operators.windows import pick_per_key
 from aulamart.plans.crm import users_table
+from aulamart.sources.schemas import RAW_SCHEMAS
 from aulamart.sources.tables import read_raw
 
 # Missed-call reasons grouped into abandonment by the caller and no agent picking up.
@@ -24,8 +26,8 @@ CALL_COLUMNS = ["id", "direction", "duration", "started_at", "ended_at", "raw_di
                 "missed_call_reason", "user_name"]
 
 
-def call_rows(raw: DataFrame) -> DataFrame:
-    """Raw call deliveries with the agent flattened and epoch times as instants."""
+def call_rows(raw: DataFrame, *more: Column) -> DataFrame:
+    """Raw call deliveries with the agent flattened and epoch times as instants; ``more`` columns follow."""
     return raw.select(
         "id", "extract_date",
         F.coalesce("direction", F.lit(UNKNOWN)).alias("direction"), "duration",
@@ -34,7 +36,7 @@ def call_rows(raw: DataFrame) -> DataFrame:
         F.coalesce("raw_digits", F.lit(UNKNOWN)).alias("raw_digits"),
         F.coalesce("country_code_a2", F.lit(UNKNOWN)).alias("country_code_a2"),
         F.coalesce("missed_call_reason", F.lit(UNKNOWN)).alias("missed_call_reason"),
-        F.coalesce(F.col("user.name"), F.lit(UNKNOWN)).alias("user_name"))
+        F.coalesce(F.col("user.name"), F.lit(UNKNOWN)).alias("user_name"), *more)
 
 
 def calls_table(rows: DataFrame) -> DataFrame:
@@ -161,13 +163,8 @@ def upsert_evolving_calls(spark: SparkSession, root: str, mark: str = "2025-03-0
     raw = read_raw(spark, root, "call_log")
     cutoff = F.lit(mark).cast("date")
     target = pick_per_key(call_rows(raw.filter(F.col("extract_date") <= cutoff)), ["id"], CALL_ORDER)
-    later = raw.filter(F.col("extract_date") > cutoff)
-    batch = call_rows(later).join(
-        later.select("id", "extract_date", "ended_at", "duration",
-                     F.col("user.id").alias("user_id"), F.col("user.email").alias("user_email"),
-                     epoch_to_timestamp("answered_at").alias("answered_at"))
-        .withColumn("ended_at", epoch_to_timestamp("ended_at")),
-        ["id", "extract_date", "ended_at", "duration"], "left").dropDuplicates()
+    batch = call_rows(raw.filter(F.col("extract_date") > cutoff), F.col("user.id").alias("user_id"),
+                      F.col("user.email").alias("user_email"), epoch_to_timestamp("answered_at").alias("answered_at"))
     return apply_call_batch(target, batch)
 
 
@@ -271,19 +268,21 @@ def load_calls_incremental(spark: SparkSession, raw: DataFrame, table: str, base
     The stored table keeps each call's ``extract_date``, so its maximum is the recorded
     high-water mark: a run reads only the deliveries after it (the filter reaches the Parquet
     scan), merges them under the load's ordering, and switches the table to the new state. A
-    stopped or failed run changes nothing, so the next run resumes from the same mark.
+    stopped or failed run changes nothing, so the next run resumes from the same mark. Columns
+    that the extracts have gained since are added to the table.
     """
     from aulamart.operators.merge import high_water_mark
     from aulamart.sources.tables import merge_into_table, table_exists
-    state_cols = ["id", "extract_date", *[c for c in CALL_COLUMNS if c != "id"]]
-    empty = pick_per_key(call_rows(raw.limit(0)), ["id"], CALL_ORDER).select(*state_cols)
+    known = StructType.fromDDL(RAW_SCHEMAS["call_log"]).fieldNames()
+    gained = [F.col(c) for c in raw.columns if c not in known]
+    empty = call_rows(raw.limit(0), *gained)
     if table_exists(spark, table):
         mark = high_water_mark(spark.table(table), "extract_date").scalar()
-        fresh = call_rows(raw.filter(F.col("extract_date") > mark))
+        fresh = call_rows(raw.filter(F.col("extract_date") > mark), *gained)
     else:
-        fresh = call_rows(raw)
+        fresh = call_rows(raw, *gained)
 
     def step(current: DataFrame) -> DataFrame:
-        return apply_call_batch(current, fresh).select(*state_cols)
+        return apply_call_batch(current, fresh)
 
     return merge_into_table(spark, table, base_path, step, empty)

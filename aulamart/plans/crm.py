@@ -277,7 +277,11 @@ def lead_deal_wide(leads: DataFrame, deals: DataFrame) -> DataFrame:
                         F.col("exchange_rate").alias("d_rate"), F.col("probability").alias("d_probability"),
                         F.col("created_time").alias("deal_created"), F.col("modified_time").alias("d_mod"),
                         "contact_id", "closing_date")
-    j = pairs.join(lsel, "lead_id", "left").join(dsel, "deal_id", "left")
+    # most rows have only one id; without the other they match nothing, and are spread by the one they have
+    own_lead = F.coalesce("lead_id", F.concat(F.lit("deal "), "deal_id"))
+    own_deal = F.coalesce("deal_id", F.concat(F.lit("lead "), "lead_id"))
+    j = (pairs.join(lsel.withColumnRenamed("lead_id", "_lead"), own_lead == F.col("_lead"), "left")
+         .join(dsel.withColumnRenamed("deal_id", "_deal"), own_deal == F.col("_deal"), "left"))
     has_deal = F.col("deal_id").isNotNull()
     stage_d = F.col("d_stage")
     status = (F.when(has_deal & (stage_d == LOST_STAGE), "PERDIDA")
@@ -400,7 +404,9 @@ def drop_superseded_pairs(spark: SparkSession, root: str, cutoff: str = LIFECYCL
     from aulamart.operators.merge import drop_superseded
     before, after = _tables_before_and_after(spark, root, cutoff)
     keys = ["tenant", "lead_id", "deal_id"]
-    stacked = after.unionByName(before.join(after.select(*keys), keys, "left_anti"))
+    later = after.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]    # a row that stands alone has a null id
+    stacked = after.unionByName(before.join(later, same, "left_anti"))
     return drop_superseded(stacked, "lead_id", "deal_id", scope=["tenant"])
 
 

@@ -45,26 +45,18 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, base_path: str,
                   partition_by: tuple[str, ...] = ()) -> str:
     """Replace catalog table ``name`` with ``df`` in one switch; readers never see it empty.
 
-    The new state is written to a fresh version folder under ``base_path`` first; only after
-    that write has committed is the table pointed at it (``ALTER TABLE … SET LOCATION``, one
-    metastore operation). A failed write leaves the previous version in place, and the new
-    state may read the current table, since it never overwrites the files it reads. Earlier
-    version folders are kept for the caller's retention policy. Returns the new folder.
+    The new state is written to a fresh version folder under ``base_path`` first. The name is a
+    view of one version, and is pointed at the new one only after that write has committed, so
+    its columns and partitions change with it in one metastore operation. A failed write leaves
+    the previous version in place, and the new state may read the current table, since it never
+    overwrites the files it reads. Earlier version folders are kept for the caller's retention
+    policy. Returns the new folder.
     """
     path = _new_version_path(base_path)
-    writer = df.write.mode("error")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    if table_exists(spark, name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
-        parts = f" PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{parts} LOCATION '{path}'")
-        if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE {name}")
+    df.write.mode("error").partitionBy(*partition_by).parquet(path)
+    cols = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" if f.name in partition_by
+                     else f"`{f.name}`" for f in df.schema.fields)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {cols} FROM parquet.`{path}`")
     return path
 
 

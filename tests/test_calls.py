@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aulamart.plans import calls
+from aulamart.sources.tables import read_raw
 from tests.oracle import assert_same
 
 
@@ -58,3 +59,13 @@ def test_agent_sales_activity_keeps_totals(spark, sf001):
     totals = out.agg(F.sum("calls"), F.sum("deals")).first()
     assert totals[0] == calls.call_fact(spark, sf001).filter(F.col("agent_id") != "-1").count()
     assert totals[1] == load_crm_deals(spark, sf001).filter(F.col("owner_id") != "").count()
+
+
+def test_upserted_calls_keep_their_agent(spark, sf001):
+    """Calls without an end time take the columns that the table lacked, too."""
+    raw = read_raw(spark, sf001, "call_log").filter(F.col("extract_date") > "2025-03-01")
+    agents = raw.filter("user.id is not null").select("id", F.col("user.id").alias("agent")).distinct()
+    found = calls.upsert_evolving_calls(spark, sf001)
+    assert found.count() == found.select("id").distinct().count()
+    lost = found.join(agents, "id").filter("user_id is null and user_name != 'n/a'")
+    assert lost.count() == 0

@@ -86,3 +86,12 @@ def test_stage_keys_are_stable_on_rerun(spark, sf001):
     again = assign_keys(keys.drop("is_new"), keys.select("stage"), "stage", "stage_key")
     assert again.drop("is_new").exceptAll(keys.drop("is_new")).count() == 0
     assert again.filter(F.col("is_new") == 1).count() == 0
+
+
+def test_superseded_rows_leave_one_row_per_key(spark, sf001):
+    rows = crm.drop_superseded_pairs(spark, sf001).select("tenant", "lead_id", "deal_id").collect()
+    assert len(rows) == len(set(rows))
+    paired = [r for r in rows if r.lead_id and r.deal_id]
+    leads, deals = {(r.tenant, r.lead_id) for r in paired}, {(r.tenant, r.deal_id) for r in paired}
+    assert not [r for r in rows if not r.deal_id and (r.tenant, r.lead_id) in leads]
+    assert not [r for r in rows if not r.lead_id and (r.tenant, r.deal_id) in deals]

@@ -107,6 +107,13 @@ def test_unions(spark):
     assert sorted(tuple(r) for r in u.collect()) == [(1, "x"), (3, "n/a")]
 
 
+def test_number_rows_with_payload_columns(spark):
+    n = 2_000_000
+    df = spark.range(n).select(F.xxhash64("id").alias("k"), F.repeat(F.lit("x"), 40).alias("payload"))
+    low, high, distinct = windows.number_rows(df, ["k"]).agg(F.min("row_number"), F.max("row_number"), F.countDistinct("row_number")).first()
+    assert (low, high, distinct) == (1, n, n)
+
+
 def test_number_rows_is_consecutive_and_stable(spark):
     df = spark.range(1000).select(F.format_string("k%04d", "id").alias("k")).repartition(9)
     out = windows.number_rows(df, ["k"], offset=10).collect()

@@ -55,3 +55,20 @@ def test_full_refresh_replaces(spark, sf001):
 def budget_rows(spark, root):
     from aulamart.plans.budget import load_budget
     return load_budget(spark, root).count()
+
+
+def test_replacement_brings_its_columns_and_partitions(spark):
+    base = tempfile.mkdtemp(prefix="aulamart-table-")
+    replace_table(spark, spark.createDataFrame([(1, "2024-01"), (2, "2024-02")], "k int, month string"), "t_wide", base, ("month",))
+    assert sorted(tuple(r) for r in spark.table("t_wide").collect()) == [(1, "2024-01"), (2, "2024-02")]
+    replace_table(spark, spark.createDataFrame([(3, "2024-02", 0.5)], "k int, month string, extra double"), "t_wide", base, ("month",))
+    assert [tuple(r) for r in spark.table("t_wide").select("k", "month", "extra").collect()] == [(3, "2024-02", 0.5)]
+
+
+def test_incremental_load_adds_gained_columns(spark, sf0001):
+    base = tempfile.mkdtemp(prefix="aulamart-calls-")
+    raw = read_raw(spark, sf0001, "call_log")
+    calls.load_calls_incremental(spark, raw.filter(F.col("extract_date") <= "2024-11-30"), "t_gained", base)
+    calls.load_calls_incremental(spark, raw.withColumn("queue", F.lit("q1")), "t_gained", base)
+    found = spark.table("t_gained").groupBy("queue").count().collect()
+    assert {r.queue for r in found} == {None, "q1"}
