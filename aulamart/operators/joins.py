@@ -172,5 +172,5 @@ def lookup_aggregate(df: DataFrame, other: DataFrame, key: str, agg: Column, nam
 
 
 def attach_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
-    """Attach constant columns (the single-row join of the source notebooks, as literals)."""
+    """Attach constant columns as literals, without a join."""
     return df.withColumns({k: F.lit(v) for k, v in values.items()})

@@ -74,7 +74,7 @@ def publish_funnel(spark: SparkSession, root: str) -> DataFrame:
     """
     before, after = crm._tables_before_and_after(spark, root, crm.LIFECYCLE_CUTOFF)
     paired = after.filter(F.col("lead_id").isNotNull() & F.col("deal_id").isNotNull())
-    stale = before.select(*FUNNEL_KEYS).join(after.select(*FUNNEL_KEYS), FUNNEL_KEYS, "left_anti")
+    stale = before.select(*FUNNEL_KEYS).subtract(after.select(*FUNNEL_KEYS))     # compares null ids too
     lead_only = stale.filter(F.col("deal_id").isNull()).join(
         paired.select("tenant", "lead_id").distinct(), ["tenant", "lead_id"], "left_semi")
     deal_only = stale.filter(F.col("lead_id").isNull()).join(
@@ -87,7 +87,12 @@ def publish_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 
 def send_funnel(plan: DataFrame, table: str, connect: sinks.Connect, placeholder: str = "?") -> None:
-    """Apply a funnel publish plan: delete superseded keys once, then upsert the pairs."""
+    """Apply a funnel publish plan: delete superseded keys once, then upsert the pairs.
+
+    A missing lead or deal id is stored as an empty text: a database takes two nulls for different
+    keys, and would insert a row with one again on every run.
+    """
+    plan = plan.fillna("", FUNNEL_KEYS)
     sinks.delete_keys(plan.filter(F.col("action") == "delete"), table, FUNNEL_KEYS, connect, placeholder=placeholder)
     rows = plan.filter(F.col("action") == "upsert").drop("action")
     sinks.publish_upsert(rows, table, FUNNEL_KEYS, connect, placeholder=placeholder)

@@ -77,4 +77,8 @@ RAW_SCHEMAS: dict[str, str] = {
         "num_matriculas STRING, importe_venta_neta STRING, importe_captacion STRING"),
     "countries": (
         "id BIGINT, nombre STRING, name STRING, nombre_nacionalidad STRING, iso2 STRING, iso3 STRING"),
+    "crm_contacts": (
+        "id string, tenant string, first_name string, last_name string, email string, phone string, date_of_birth string, "
+        "nacionalidad string, residencia string, mailing_city string, mailing_zip string, ultima_linea_de_negocio string, "
+        "modified_time string, extract_date date"),
 }

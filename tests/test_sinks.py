@@ -71,3 +71,28 @@ def test_delete_keys_matches_null_parts(spark, db):
     keys = spark.createDataFrame([("a", None)], "k string, g int")
     sinks.delete_keys(keys, "dim", ["k", "g"], connect)
     assert _rows(db, "SELECT * FROM dim") == [("a", 1, "y")]
+
+
+def test_funnel_published_twice_leaves_the_same_rows(spark, db):
+    from aulamart.plans import publish
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE funnel (tenant TEXT, lead_id TEXT, deal_id TEXT, stage TEXT, PRIMARY KEY (tenant, lead_id, deal_id))")
+    con.execute("INSERT INTO funnel VALUES ('A', 'l1', '', 'old')")
+    con.commit()
+    con.close()
+    plan = spark.createDataFrame([("A", "l1", "d1", "won", "upsert"), ("A", "l2", None, "open", "upsert"),
+                                  ("B", None, "d3", "open", "upsert"), ("A", "l1", None, None, "delete")],
+                                 "tenant string, lead_id string, deal_id string, stage string, action string")
+    for _ in range(2):
+        publish.send_funnel(plan, "funnel", functools.partial(sqlite3.connect, db))
+        assert _rows(db, "SELECT * FROM funnel") == [("A", "l1", "d1", "won"), ("A", "l2", "", "open"), ("B", "", "d3", "open")]
+
+
+def test_funnel_plan_deletes_only_superseded_rows(spark, sf0001):
+    from aulamart.plans import publish
+    rows = publish.publish_funnel(spark, sf0001).select("action", *publish.FUNNEL_KEYS).collect()
+    current = {tuple(r)[1:] for r in rows if r.action == "upsert"}
+    gone = [tuple(r)[1:] for r in rows if r.action == "delete"]
+    leads, deals = {(t, lead) for t, lead, deal in current if lead and deal}, {(t, deal) for t, lead, deal in current if lead and deal}
+    assert len(gone) == len(set(gone)) and not current & set(gone)
+    assert all((t, lead) in leads or (t, deal) in deals for t, lead, deal in gone)
