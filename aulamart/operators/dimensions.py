@@ -72,6 +72,37 @@ def scd1(existing: DataFrame, source: DataFrame, natural_key: str, key_col: str
     return fresh.unionByName(stale)
 
 
+def store_members(current: DataFrame, stored: DataFrame | None, as_of: Column) -> DataFrame:
+    """The stored state of dimensions after one more load of their members.
+
+    ``current`` holds (dimension, member, attributes…), unique on the first two. Known members keep
+    ``member_key`` and their created stamp; changed attributes replace the old ones and move the updated
+    stamp. New members of a dimension get its highest key so far plus their rank in binary order; the
+    unknown member has −1. Members that are no longer delivered stay as they are.
+    """
+    names = ["dimension", "member"]
+    attrs = [c for c in current.columns if c not in names]
+    now = current.select(*names, F.struct(*attrs).alias("now"))
+    if stored is None:
+        old = now.limit(0).select(*names, F.col("now").alias("was"), F.lit(0).cast("bigint").alias("old_key"),
+                                  as_of.alias("created_stamp"), as_of.alias("updated_stamp"))
+    else:
+        old = stored.select(*names, F.struct(*attrs).alias("was"), F.col("member_key").alias("old_key"), "created_stamp", "updated_stamp")
+    new = now.select(*names).filter(F.col("member") != UNKNOWN).join(old.select(*names), names, "left_anti")
+    numbered = number_rows(new, names, name="number")
+    before = numbered.groupBy("dimension").agg((F.min("number") - 1).alias("before"))
+    top = old.groupBy("dimension").agg(F.greatest(F.max("old_key"), F.lit(0)).alias("top"))
+    new_key = F.col("number") - F.col("before") + F.coalesce("top", F.lit(0))
+    keys = numbered.join(before, "dimension").join(top, "dimension", "left").select(*names, new_key.alias("new_key"))
+    changed = F.col("now").isNotNull() & ~F.col("now").eqNullSafe(F.col("was"))
+    return (now.join(old, names, "full").join(keys, names, "left")
+            .select(*names, F.coalesce("old_key", "new_key", F.lit(-1)).cast("bigint").alias("member_key"),
+                    F.coalesce("created_stamp", as_of).alias("created_stamp"),
+                    F.when(changed, as_of).otherwise(F.col("updated_stamp")).alias("updated_stamp"),
+                    F.coalesce("now", "was").alias("now"))
+            .select("dimension", "member", "member_key", "created_stamp", "updated_stamp", "now.*"))
+
+
 def scd2_replay(snapshots: DataFrame, key: str, as_of: str, tracked: Column,
                 attrs: Sequence[str], valid_from: str = "valid_from", valid_to: str = "valid_to",
                 active: str = "active") -> DataFrame:

@@ -11,7 +11,7 @@ from aulamart.operators.merge import merge
 from aulamart.plans.finance import FACT_CTE, enrollment_fact
 from aulamart.plans.sis import PROGRAMS_CTE, sql_european_decimal, programs_table
 from aulamart.sources.sheets import promote_header
-from aulamart.sources.tables import read_raw
+from aulamart.sources.tables import read_raw, read_side_file
 
 COUNT_COLUMNS = {"num_leads_netos": "net_leads", "num_leads_brutos": "gross_leads", "num_matriculas": "enrollments"}
 AMOUNT_COLUMNS = {"importe_venta_neta": "net_sales", "importe_captacion": "acquisition"}
@@ -102,34 +102,17 @@ def budget_vs_actual(spark: SparkSession, root: str, scenario: str = COMPARED_SC
                     F.coalesce("actual_net", F.lit(0).cast(MONEY)).cast(MONEY).alias("actual_net")))
 
 
-TARGET_COLUMNS = ["fecha", "escenario", "producto", "titulacion", "centro", "sede", "modalidad",
-                  "num_leads_netos", "num_matriculas", "importe_venta_neta"]
-
-
-def targets_sheet(budget_lines: DataFrame, header_row: int = 5) -> DataFrame:
-    """The budget lines laid out as the targets sheet export: untyped cells ``c0``…``c9``,
-    five banner rows, then the header row, then the data rows in sheet order."""
-    spark = budget_lines.sparkSession
-    cells = [F.col(c).alias(f"c{i}") for i, c in enumerate(TARGET_COLUMNS)]
-    banner = spark.range(header_row).select(
-        *[(F.when(F.col("id") == 0, F.lit("Objetivos presupuestarios")) if i == 0 else F.lit(None))
-          .cast("string").alias(f"c{i}") for i in range(len(TARGET_COLUMNS))], F.col("id").alias("_row"))
-    header = spark.range(1).select(*[F.lit(c).alias(f"c{i}") for i, c in enumerate(TARGET_COLUMNS)],
-                                   F.lit(header_row).cast("long").alias("_row"))
-    data = budget_lines.select(*cells, (F.monotonically_increasing_id() + header_row + 1).alias("_row"))
-    return banner.unionByName(header).unionByName(data)
-
-
 def load_budget_targets(spark: SparkSession, root: str) -> DataFrame:
-    """Budget targets sheet (header in its sixth row) as a typed ten-column targets table."""
-    sheet = targets_sheet(read_raw(spark, root, "budget_lines"))
-    t = promote_header(sheet, "_row", header_row=5)
-    return t.select(
-        date_from_text("fecha", ("dmy_loose",)).alias("target_date"), F.trim("escenario").alias("scenario"),
-        F.col("producto").alias("product_code"), F.trim("titulacion").alias("degree"),
-        F.trim("centro").alias("centre"), F.trim("sede").alias("site"), F.trim("modalidad").alias("modality"),
-        _count("num_leads_netos").alias("net_leads"), _count("num_matriculas").alias("enrollments"),
-        european_decimal("importe_venta_neta", percent=False).alias("net_sales"))
+    """Budget targets sheet (header in its sixth row) as a typed ten-column targets table; blank rows go."""
+    t = promote_header(read_side_file(spark, root, "budget_targets"), "row_no", header_row=6)
+    out = t.select(
+        _count("idFctBudget").alias("target_id"), date_from_text("idDimFechaBudget", ("dmy_loose",)).alias("target_date"),
+        F.trim("idDimEscenarioPresupuesto").alias("scenario"), F.trim("idDimProducto").alias("product_code"),
+        _count("numLeadsNetos").alias("net_leads"), _count("numLeadsBrutos").alias("gross_leads"),
+        _count("numMatriculas").alias("enrollments"),
+        *[european_decimal(c, percent=False).alias(n) for c, n in (
+            ("importeMatriculación", "enrollment_amount"), ("importeCaptacion", "acquisition_amount"), ("precioMedio", "average_price"))])
+    return out.dropna("all")
 
 
 # --- reference SQL (DuckDB) for testing the jobs above ----------------------------------

@@ -21,6 +21,7 @@ AGENT_SIDE_REASONS = ["no_available_agent", "agents_did_not_answer"]
 ABANDON_TYPE = "Abandono"
 AGENT_SIDE_TYPE = "Comercial"
 ANONYMOUS = "anonymous"
+ANSWERED_REASON = UNKNOWN      # an answered call has no missed-call reason
 
 CALL_COLUMNS = ["id", "direction", "duration", "started_at", "ended_at", "raw_digits", "country_code_a2",
                 "missed_call_reason", "user_name"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aulamart.functions.parse import initials
+from aulamart.functions.parse import clean_text, initials
 from aulamart.operators.dimensions import UNKNOWN, date_dimension as calendar, distinct_members, ensure_unknown
 from aulamart.operators.joins import segment, unique_lookup
 from aulamart.operators.windows import pick_per_key
@@ -13,7 +13,7 @@ from aulamart.plans.finance import FACT_CTE, enrollment_fact
 from aulamart.plans.sis import (
     ENROLLMENTS_CTE, PROGRAMS_CTE, STUDENTS_SQL, enrollments_table, programs_table, students_table,
 )
-from aulamart.sources.tables import read_raw
+from aulamart.sources.tables import read_raw, read_side_file
 
 # Site names (exact spelling) and their three-letter codes.
 SITE_CODES = {"Madrid": "MAD", "Barcelona": "BCN", "Valencia": "VLC", "Sevilla": "SVQ", "Bilbao": "BIO",
@@ -167,27 +167,27 @@ def vertical_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def organisation_dims(spark: SparkSession, root: str) -> DataFrame:
-    """Legal entities, the institution (school) each rolls up to, and the SIS tenants.
+    """Legal entities, the institutions they roll up to, and the SIS tenants.
 
-    One long table of (dimension, code, name, parent): 'legal_entity' members with their
-    institution as parent (the school most of their programmes belong to, ties by name),
-    'institution' members, and 'sis_tenant' members; each dimension has an 'n/a' member.
+    One long table of (dimension, member, name, parent): 'legal_entity' members are the entities of
+    the entity sheet and of programmes, with their institution as parent where the sheet gives one;
+    'institution' members are the sheet's institutions; each dimension has an 'n/a' member.
     """
     raw = read_raw(spark, root, "sis_programs")
-    pairs = raw.filter(F.col("metas.entidad_legal").isNotNull()).groupBy(
-        F.col("metas.entidad_legal").alias("code"), F.col("school_name").alias("parent")).agg(
-        F.count(F.lit(1)).alias("_n"))
-    entity = pairs.groupBy("code").agg(F.max_by("parent", F.struct("_n", F.col("parent"))).alias("parent")).select(
-        F.lit("legal_entity").alias("dimension"), "code", F.col("code").alias("name"), "parent")
-    inst = raw.select("school_name").distinct().select(
-        F.lit("institution").alias("dimension"), F.upper(F.regexp_replace("school_name", " ", "_")).alias("code"),
-        F.col("school_name").alias("name"), F.lit(None).cast("string").alias("parent"))
-    tenants = raw.select("tenant").distinct().join(
-        spark.createDataFrame(SIS_TENANTS, "tenant string, name string"), "tenant", "left").select(
-        F.lit("sis_tenant").alias("dimension"), F.col("tenant").alias("code"),
-        F.coalesce("name", "tenant").alias("name"), F.lit(None).cast("string").alias("parent"))
+    sheet = read_side_file(spark, root, "legal_entities").select(
+        F.trim("legal_entity").alias("member"), clean_text("institution").alias("parent"))
+    used = raw.select(F.trim("metas.entidad_legal").alias("member"), F.lit(None).cast("string").alias("parent"))
+    entity = (sheet.unionByName(used).filter(~F.col("member").isin("", UNKNOWN)).groupBy("member").agg(F.min("parent").alias("parent"))
+              .select(F.lit("legal_entity").alias("dimension"), "member", F.col("member").alias("name"), "parent"))
+    none = F.lit(None).cast("string").alias("parent")
+    inst = sheet.filter(F.col("parent") != UNKNOWN).select(
+        F.lit("institution").alias("dimension"), F.col("parent").alias("member"), F.col("parent").alias("name"), none).distinct()
+    names = F.create_map(*[F.lit(x) for pair in SIS_TENANTS for x in pair])
+    tenants = raw.select("tenant").distinct().select(
+        F.lit("sis_tenant").alias("dimension"), F.col("tenant").alias("member"),
+        F.coalesce(F.try_element_at(names, F.col("tenant")), "tenant").alias("name"), none)
     unknown = spark.createDataFrame([(d, UNKNOWN, UNKNOWN, None) for d in ("legal_entity", "institution", "sis_tenant")],
-                                    "dimension string, code string, name string, parent string")
+                                    "dimension string, member string, name string, parent string")
     return entity.unionByName(inst).unionByName(tenants).unionByName(unknown)
 
 

@@ -9,7 +9,7 @@ from aulamart.functions.parse import crm_timestamp, date_from_text, utc_date
 from aulamart.operators.dimensions import UNKNOWN, assign_keys, distinct_members, scd2_replay
 from aulamart.operators.joins import reconcile, reconcile_any
 from aulamart.operators.windows import latest_with_span, pick_per_key
-from aulamart.sources.tables import read_raw
+from aulamart.sources.tables import read_raw, read_side_file
 
 # Catalogued business lines; leads and deals of any other line are not loaded.
 BUSINESS_LINES = ["Formación Profesional", "Grado", "Máster", "Idiomas", "Cursos Cortos",
@@ -203,20 +203,20 @@ def campaign_hierarchy(spark: SparkSession, root: str) -> DataFrame:
         "first_seen", "last_seen", "leads", "deals")
 
 
-def load_crm_campaigns(spark: SparkSession, root: str) -> DataFrame:
-    """Campaign table of both tenants keyed by campaign id: latest name, source and medium.
+def campaigns_table(raw: DataFrame) -> DataFrame:
+    """Latest row per campaign id by modification instant, with typed dates; costs stay NULL where unknown."""
+    cur = pick_per_key(raw.drop("extract_date").withColumn("_mt", crm_timestamp("modified_time")), ["id"], ["_mt"])
+    return cur.select(
+        F.col("id").alias("campaign_id"), "tenant", "campaign_name", "type", "status",
+        F.trim("linea_de_negocio").alias("business_line"), date_from_text("start_date", ("iso",)).alias("start_date"),
+        date_from_text("end_date", ("iso",)).alias("end_date"), "budgeted_cost", "actual_cost", "expected_revenue",
+        "num_sent", F.col("owner.id").alias("owner_id"), F.col("owner.name").alias("owner_name"),
+        F.col("_mt").alias("modified_time"))
 
-    The CRM delivers campaigns on the leads and deals that carry them; each campaign id takes
-    the values of its latest sighting, with the tenant that sighting came from.
-    """
-    rows = _campaign_rows(spark, root)
-    span = latest_with_span(rows, ["utm_campaign_id"], "modified_time",
-                            ["utm_campaign_name", "tenant", "utm_source", "utm_medium"],
-                            tie_break=["utm_campaign_name", "id"])
-    return span.select(F.col("utm_campaign_id").alias("campaign_id"),
-                       F.col("utm_campaign_name").alias("campaign_name"), "tenant",
-                       F.col("utm_source").alias("source"), F.col("utm_medium").alias("medium"),
-                       F.col("first_seen").alias("created_time"), F.col("last_seen").alias("modified_time"))
+
+def load_crm_campaigns(spark: SparkSession, root: str) -> DataFrame:
+    """Current campaigns of both tenants with their cost so far."""
+    return campaigns_table(read_raw(spark, root, "crm_campaigns"))
 
 
 # --- reconciliation and the lead/deal table ----------------------------------------------
@@ -480,26 +480,24 @@ def utm_dims(spark: SparkSession, root: str) -> DataFrame:
     return members.unionByName(unknown)
 
 
-def campaign_origin_mapping(deals: DataFrame) -> DataFrame:
-    """Origin mapping derived from current deals: per normalised source, type, channel, medium.
+def campaign_origin_mapping(sheet: DataFrame) -> DataFrame:
+    """The campaign-origin sheet with one row per normalised source.
 
-    Conflicting attributes of one origin are collapsed with a per-column maximum.
+    Conflicting attributes of one source are collapsed with a per-column maximum.
     """
     origin = F.lower(F.trim("utm_source"))
-    return (deals.filter(F.trim("utm_source") != "").groupBy(origin.alias("origin"))
-            .agg(F.max(F.when(F.col("utm_type") != "", F.col("utm_type"))).alias("type"),
-                 F.max(F.when(F.col("utm_channel") != "", F.col("utm_channel"))).alias("channel"),
-                 F.max(F.when(F.col("utm_medium") != "", F.col("utm_medium"))).alias("medium")))
+    return (sheet.filter(origin != "").groupBy(origin.alias("origin"))
+            .agg(*[F.max(F.when(F.trim(f"utm_{c}") != "", F.trim(f"utm_{c}"))).alias(c) for c in ("type", "channel", "medium")]))
 
 
 def campaign_origin_dim(spark: SparkSession, root: str) -> DataFrame:
     """Normalised campaign origins of leads and deals with type, channel and medium."""
-    deals = deals_table(read_raw(spark, root, "crm_deals"), all_utm=True)
+    deals = load_crm_deals(spark, root)
     leads = load_crm_leads(spark, root)
     origins = distinct_members(
         leads.select(F.lower(F.trim("utm_source")).alias("origin"))
         .unionByName(deals.select(F.lower(F.trim("utm_source")).alias("origin"))), "origin")
-    mapping = campaign_origin_mapping(deals)
+    mapping = campaign_origin_mapping(read_side_file(spark, root, "campaign_origins"))
     out = origins.join(mapping, "origin", "left")
     return out.select("origin", *[F.coalesce(c, F.lit(UNKNOWN)).alias(c) for c in ("type", "channel", "medium")])
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulamart.functions.parse import MONEY
@@ -41,11 +41,12 @@ def _enrollments(spark: SparkSession, root: str) -> DataFrame:
 # --- enrollment fact -------------------------------------------------------------------
 
 def enrollment_fact_table(enrollments: DataFrame, programs: DataFrame,
-                          product_cols: dict[str, str] | None = None) -> DataFrame:
+                          product_cols: dict[str, str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """One row per enrollment with its date, product, status and amounts.
 
     net = fee + tuition − |discounts| (NULL parts as 0; 0.00 when fee and tuition are both
-    NULL); discount = |discounts|; billed = total (a NULL total is 0.00 for tenant S2).
+    NULL); discount = |discounts|; billed = total (a NULL total is 0.00 for tenant S2). ``carry``
+    names further enrollment columns to keep.
     """
     values = {"product_code": "product_code", "modality": "modality", "programme_code": "programme_code"}
     values.update(product_cols or {})
@@ -65,7 +66,7 @@ def enrollment_fact_table(enrollments: DataFrame, programs: DataFrame,
         net.cast(MONEY).alias("net_amount"),
         F.abs("discounts").cast(MONEY).alias("discount_amount"),
         billed.cast(MONEY).alias("billed_amount"),
-        *extra,
+        *extra, *carry,
     )
 
 
@@ -104,7 +105,7 @@ def accrual_charges(fact: DataFrame) -> DataFrame:
     return (charges.withColumn("start_date_", start).withColumn("end_date_", end)
             .withColumn("days", days)
             .withColumn("daily_amount", F.round(F.try_divide(F.col("amount"), F.col("days")), 2).cast(MONEY))
-            .select("enrollment_code", "enroll_group_id", "product_code", "vertical", "charge_type",
+            .select("enrollment_code", "tenant", "enrollment_date", "enroll_group_id", "product_code", "vertical", "charge_type",
                     F.col("start_date_").alias("start_date"), F.col("end_date_").alias("end_date"),
                     "days", "amount", "daily_amount", "modality"))
 
@@ -176,6 +177,29 @@ def accrual_by_fiscal_month_product(spark: SparkSession, root: str) -> DataFrame
                  F.countDistinct("enrollment_code").alias("enrollments")))
 
 
+def deferred_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Deferred revenue per tenant and month: opening balance, booked, recognised, closing balance.
+
+    A charge is booked whole in the month of its enrollment and recognised over its window. Charges
+    that have no day in their window, or whose enrollment has no date, are left out. Months without
+    movements carry the balance on; cents lost by rounding daily amounts stay in it.
+    """
+    charges = _charges(spark, root).filter(F.col("enrollment_date").isNotNull() & (F.col("start_date") <= F.col("end_date")))
+    zero = F.lit(0).cast("decimal(28,2)")
+    booked = charges.select("tenant", F.trunc("enrollment_date", "month").alias("month"),
+                            F.col("amount").cast("decimal(28,2)").alias("booked"), zero.alias("recognised"))
+    recognised = accrual_months(charges).select("tenant", "month", zero.alias("booked"), F.col("month_revenue").alias("recognised"))
+    moves = booked.unionByName(recognised).groupBy("tenant", "month").agg(
+        F.sum("booked").alias("booked"), F.sum("recognised").alias("recognised"))
+    span = moves.groupBy("tenant").agg(F.explode(F.sequence(F.min("month"), F.max("month"), F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    so_far = Window.partitionBy("tenant").orderBy("month")
+    filled = (span.join(moves, ["tenant", "month"], "left").fillna(0, ["booked", "recognised"])
+              .withColumn("closing", F.sum(F.col("booked") - F.col("recognised")).over(so_far)))
+    opening = F.col("closing") - F.col("booked") + F.col("recognised")
+    return filled.select("tenant", "month", opening.cast(MONEY).alias("opening"), F.col("booked").cast(MONEY).alias("booked"),
+                         F.col("recognised").cast(MONEY).alias("recognised"), F.col("closing").cast(MONEY).alias("closing"))
+
+
 def enrollment_kpis_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Enrollments and amounts per fiscal month, tenant, vertical and modality."""
     fact = enrollment_fact_table(_enrollments(spark, root), _programs(spark, root), {"vertical": "vertical"})
@@ -373,6 +397,20 @@ SELECT fiscal_year, fiscal_month, product_code, charge_type,
        count(*) AS days, count(DISTINCT enrollment_code) AS enrollments
 FROM fiscal GROUP BY 1, 2, 3, 4"""
 
+DEFERRED_REVENUE_SQL = f"""{_ACCRUAL_DAYS},
+dated AS (SELECT enrollment_code, tenant, enrollment_date FROM fact WHERE enrollment_date IS NOT NULL),
+moves AS (
+  SELECT d.tenant, date_trunc('month', d.enrollment_date) AS month, s.cents AS booked, 0 AS recognised
+  FROM spread_daily s JOIN dated d USING (enrollment_code)
+  UNION ALL SELECT d.tenant, date_trunc('month', f.accrual_date), 0, f.daily_cents FROM fiscal f JOIN dated d USING (enrollment_code)),
+months AS (SELECT tenant, unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS month FROM moves GROUP BY 1),
+summed AS (SELECT m.tenant, CAST(m.month AS DATE) AS month, coalesce(sum(v.booked), 0) AS booked, coalesce(sum(v.recognised), 0) AS recognised
+           FROM months m LEFT JOIN moves v ON v.tenant = m.tenant AND v.month = m.month GROUP BY 1, 2),
+balance AS (SELECT *, sum(booked - recognised) OVER (PARTITION BY tenant ORDER BY month) AS closing FROM summed)
+SELECT tenant, month, {", ".join(f"CAST(CAST({x} AS DECIMAL(28,2)) / 100 AS DECIMAL(18,2)) AS {n}" for x, n in (
+    ("closing - booked + recognised", "opening"), ("booked", "booked"), ("recognised", "recognised"), ("closing", "closing")))}
+FROM balance"""
+
 ENROLLMENT_KPIS_BY_MONTH_SQL = f"""WITH {FACT_CTE}
 SELECT CAST(CASE WHEN month(enrollment_date) >= 9 THEN year(enrollment_date) ELSE year(enrollment_date) - 1 END
             AS INTEGER) AS fiscal_year,

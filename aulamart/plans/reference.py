@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.operators.clean import fill_by_type
 from aulamart.operators.dimensions import UNKNOWN, ensure_unknown
 from aulamart.operators.merge import upsert
-from aulamart.operators.windows import pick_per_key
-from aulamart.plans.crm import campaign_origin_mapping, deals_table
-from aulamart.plans.sis import programs_table
-from aulamart.sources.tables import read_raw
+from aulamart.operators.windows import pick_per_key, union_distinct
+from aulamart.plans.crm import campaign_origin_mapping
+from aulamart.sources.tables import read_raw, read_side_file
 
 COUNTRY_COLUMNS = ["id", "nombre", "name", "nombre_nacionalidad", "iso2", "iso3"]
 
@@ -43,42 +42,26 @@ def nationality_dim(spark: SparkSession, root: str) -> DataFrame:
     return ensure_unknown(c, "id", "nationality", {"iso2": UNKNOWN})
 
 
-def study_catalogue(programs: DataFrame) -> DataFrame:
-    """Study catalogue: one row per upper-cased programme code with its latest attributes."""
-    p = programs.filter(F.col("programme_code").isNotNull() & (F.trim("programme_code") != ""))
-    p = p.withColumn("study_code", F.upper(F.trim("programme_code")))
-    cur = pick_per_key(p.select("study_code", "degree_title", "specialty", "training_type", "business_type",
-                                "vertical", "updated_at", "enroll_group_id"),
-                       ["study_code"], ["updated_at", "enroll_group_id"])
-    return cur.drop("updated_at", "enroll_group_id")
-
-
 def load_reference_mappings(spark: SparkSession, root: str) -> DataFrame:
-    """Reference tables in one long table: (table, key, value, attribute).
+    """Reference tables in one long table of (table, key, value, attribute), one row per table and key.
 
-    countries (key id → name), the study catalogue (code → degree title), and the study,
-    modality, site and campaign-origin mappings (raw label → canonical label), each unique on
-    its key. Mappings are derived from the data itself: the raw spelling maps to the
-    canonical form other rows of the same key use most recently.
+    countries (id, name, ISO code), the study catalogue (code, programme, training type), the study,
+    modality and site mappings (label in lower case and trimmed, canonical name) and the campaign
+    origins (source, channel, type and medium). Of several canonical names of a label the least stays.
     """
-    programs = programs_table(read_raw(spark, root, "sis_programs"))
-    countries = load_countries(spark, root).select(F.lit("country").alias("table"), F.col("id").cast("string").alias("key"),
-                                                   F.col("nombre").alias("value"), F.col("iso2").alias("attribute"))
-    studies = study_catalogue(programs).select(F.lit("study").alias("table"), F.col("study_code").alias("key"),
-                                               F.col("degree_title").alias("value"), F.col("training_type").alias("attribute"))
-    raw_codes = programs.filter(F.col("programme_code").isNotNull()).select(
-        F.lit("study_mapping").alias("table"), F.col("programme_code").alias("key"),
-        F.upper(F.trim("programme_code")).alias("value"), F.lit(None).cast("string").alias("attribute")).distinct()
-    modality = programs.filter(F.trim("modality") != "").select(
-        F.lit("modality_mapping").alias("table"), F.col("modality").alias("key"),
-        F.upper(F.trim("modality")).alias("value"), F.upper(F.substring(F.trim("modality"), 1, 1)).alias("attribute")).distinct()
-    site = programs.filter(F.trim("site") != "").select(
-        F.lit("site_mapping").alias("table"), F.col("site").alias("key"),
-        F.initcap(F.trim("site")).alias("value"), F.lit(None).cast("string").alias("attribute")).distinct()
-    origin = campaign_origin_mapping(deals_table(read_raw(spark, root, "crm_deals"), all_utm=True)).select(
-        F.lit("campaign_origin_mapping").alias("table"), F.col("origin").alias("key"),
-        F.col("channel").alias("value"), F.concat_ws("|", "type", "medium").alias("attribute"))
-    return countries.unionByName(studies).unionByName(raw_codes).unionByName(modality).unionByName(site).unionByName(origin)
+    def rows(df: DataFrame, table: str | Column, key: str | Column, value: str, attribute: str | Column) -> DataFrame:
+        return df.select((F.lit(table) if isinstance(table, str) else table).alias("table"), key.alias("key"),
+                         F.col(value).alias("value"), (F.col(attribute) if isinstance(attribute, str) else attribute).alias("attribute"))
+
+    none = F.lit(None).cast("string")
+    labels = read_side_file(spark, root, "label_mappings")
+    parts = [
+        rows(load_countries(spark, root), "country", F.col("id").cast("string"), "nombre", "iso2"),
+        rows(read_side_file(spark, root, "studies"), "study", F.upper(F.trim("study_code")), "programme_name", "training_type"),
+        rows(labels, F.concat("sheet", F.lit("_mapping")), F.lower(F.trim("label")), "canonical", none),
+        rows(campaign_origin_mapping(read_side_file(spark, root, "campaign_origins")), "campaign_origin_mapping",
+             F.col("origin"), "channel", F.concat_ws("|", "type", "medium"))]
+    return pick_per_key(union_distinct(parts).filter(F.col("key") != ""), ["table", "key"], ["value", "attribute"], latest=False)
 
 
 # --- reference SQL (DuckDB) for testing the jobs above ----------------------------------

@@ -239,7 +239,7 @@ def _money(c: str) -> Column:
     return F.round(F.col(c).cast("decimal(38,10)"), 2).cast(MONEY)
 
 
-def _receipt_date(c: str) -> Column:
+def _tenant_date(c: str) -> Column:
     return (F.when(F.col("tenant") == "S1", date_from_text(c, ("iso_datetime",)))
             .when(F.col("tenant") == "S2", date_from_text(c, ("dmy",))))
 
@@ -253,9 +253,9 @@ def receipts_table(raw: DataFrame) -> DataFrame:
         "payment_method", "invoice_id",
         _money("receipt_price").alias("price"), _money("receipt_tax_per").alias("tax_rate"),
         _money("receipt_tax").alias("tax"), _money("receipt_total").alias("total"),
-        _receipt_date("emission_date").alias("emission_date"),
-        _receipt_date("expiry_date").alias("expiry_date"),
-        _receipt_date("collection_date").alias("collection_date"),
+        _tenant_date("emission_date").alias("emission_date"),
+        _tenant_date("expiry_date").alias("expiry_date"),
+        _tenant_date("collection_date").alias("collection_date"),
         "updated_at",
     )
 
@@ -279,30 +279,20 @@ def duplicate_receipt_keys(spark: SparkSession, root: str) -> DataFrame:
 
 # --- admissions ------------------------------------------------------------------------
 
-def admissions_table(enrollments: DataFrame, students: DataFrame) -> DataFrame:
-    """Admissions: each enrollment application with its student's contact data.
-
-    Keyed by the tenant-prefixed admission (enrollment) id so the tenants share one table.
-    """
-    s = students.select("tenant", "student_id", F.col("full_name").alias("student_full_name"),
-                        F.col("email").alias("student_email"), F.col("phone").alias("student_phone"))
-    return (enrollments.join(s, ["tenant", "student_id"], "left")
-            .select(F.concat("tenant", F.col("enroll_id").cast("string")).alias("id"),
-                    "tenant", "enroll_id", "student_id", "student_full_name", "student_email",
-                    "student_phone", "crm_deal_id", "enroll_group_id",
-                    F.col("created_on").alias("registration_date"),
-                    F.col("enroll_in").alias("ini_date"), "enroll_status", "updated_at"))
+def admissions_table(raw: DataFrame) -> DataFrame:
+    """One typed row per admission id: latest version by ``updated_at``."""
+    current = pick_per_key(raw.drop("extract_date"), ["admission_id"], ["updated_at"])
+    return current.select(
+        "admission_id", "tenant", "student_id", "enroll_group_id", "student_full_name", "student_email",
+        F.trim("comercial").alias("agent_name"), F.col("zoho_deal_id").alias("crm_deal_id"),
+        _tenant_date("registration_date").alias("registration_date"),
+        european_decimal("total_matricula", percent=False).alias("enrollment_fee"),
+        european_decimal("total_docencia", percent=False).alias("tuition_fee"), "updated_at")
 
 
 def load_sis_admissions(spark: SparkSession, root: str) -> DataFrame:
-    """Admissions of both tenants keyed by admission id (current version of each)."""
-    return admissions_table(load_sis_enrollments(spark, root), load_sis_students(spark, root))
-
-
-def upsert_admissions(target: DataFrame, batch: DataFrame, as_of: Column) -> DataFrame:
-    """Upsert one admissions extract, replacing only rows whose business columns changed."""
-    tracked = [c for c in batch.columns if c not in ("id", "updated_at")]
-    return merge(target, batch, ["id"], update_when=null_safe_changed(tracked))
+    """Current admissions of both tenants, one typed row each."""
+    return admissions_table(read_raw(spark, root, "sis_admissions"))
 
 
 # --- reference SQL (DuckDB) for testing the jobs above ----------------------------------
@@ -419,7 +409,7 @@ SELECT tenant, student_id, student_full_name AS full_name, student_email AS emai
 FROM p"""
 
 
-def _sql_receipt_date(x: str) -> str:
+def _sql_tenant_date(x: str) -> str:
     return (f"(CASE WHEN tenant = 'S1' THEN {_sql_date(x, ('iso_datetime',))} "
             f"WHEN tenant = 'S2' THEN {_sql_date(x, ('dmy',))} END)")
 
@@ -433,8 +423,8 @@ receipts AS (
          payment_method, invoice_id,
          CAST(receipt_price AS DECIMAL(18,2)) AS price, CAST(receipt_tax_per AS DECIMAL(18,2)) AS tax_rate,
          CAST(receipt_tax AS DECIMAL(18,2)) AS tax, CAST(receipt_total AS DECIMAL(18,2)) AS total,
-         {_sql_receipt_date("emission_date")} AS emission_date, {_sql_receipt_date("expiry_date")} AS expiry_date,
-         {_sql_receipt_date("collection_date")} AS collection_date, updated_at AT TIME ZONE 'UTC' AS updated_at
+         {_sql_tenant_date("emission_date")} AS emission_date, {_sql_tenant_date("expiry_date")} AS expiry_date,
+         {_sql_tenant_date("collection_date")} AS collection_date, updated_at AT TIME ZONE 'UTC' AS updated_at
   FROM rec_latest)"""
 
 RECEIPTS_SQL = f"WITH {RECEIPTS_CTE} SELECT * FROM receipts"

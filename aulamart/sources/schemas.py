@@ -81,4 +81,22 @@ RAW_SCHEMAS: dict[str, str] = {
         "id string, tenant string, first_name string, last_name string, email string, phone string, date_of_birth string, "
         "nacionalidad string, residencia string, mailing_city string, mailing_zip string, ultima_linea_de_negocio string, "
         "modified_time string, extract_date date"),
+    "crm_campaigns": (
+        "id STRING, tenant STRING, campaign_name STRING, type STRING, status STRING, linea_de_negocio STRING, "
+        "start_date STRING, end_date STRING, budgeted_cost DOUBLE, actual_cost DOUBLE, expected_revenue DOUBLE, "
+        "num_sent BIGINT, owner STRUCT<id: STRING, name: STRING, email: STRING>, modified_time STRING, extract_date DATE"),
+    "sis_admissions": (
+        "admission_id BIGINT, tenant STRING, student_id BIGINT, enroll_group_id BIGINT, student_full_name STRING, "
+        "student_email STRING, comercial STRING, zoho_deal_id STRING, registration_date STRING, total_matricula STRING, "
+        "total_docencia STRING, updated_at TIMESTAMP, extract_date DATE"),
+    "side_files": (
+        "row_id BIGINT, legal_entities STRUCT<code: STRING, legal_entity: STRING, institution: STRING>, "
+        "studies STRUCT<study_code: STRING, programme_name: STRING, vertical_code: STRING, vertical: STRING, "
+        "legal_entity_code: STRING, legal_entity: STRING, specialty: STRING, training_type_code: STRING, "
+        "training_type: STRING, business_type: STRING>, "
+        "label_mappings STRUCT<sheet: STRING, label: STRING, canonical: STRING>, "
+        "campaign_origins STRUCT<utm_source: STRING, utm_type: STRING, utm_channel: STRING, utm_medium: STRING>, "
+        "budget_targets STRUCT<row_no: BIGINT, c1: STRING, c2: STRING, c3: STRING, c4: STRING, c5: STRING, c6: STRING, "
+        "c7: STRING, c8: STRING, c9: STRING, c10: STRING>, "
+        "legacy_deal_id BIGINT, brand STRING, extract_date DATE, series_id BIGINT, page INT, body STRING"),
 }

@@ -7,7 +7,10 @@ three columns scans three columns.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aulamart.session import ensure_utc
 from aulamart.sources.schemas import RAW_SCHEMAS
@@ -17,12 +20,47 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_raw(spark: SparkSession, root: str, name: str) -> DataFrame:
+@dataclass(frozen=True)
+class Extracts:
+    """The extracts under ``root`` that were delivered later than ``after`` and not later than ``until``.
+
+    Every job takes it in place of the root folder and then sees only those rows; the dates reach
+    the Parquet scan as filters. Tables without an extract date are read whole, unless
+    ``changed_at`` names the instant that dates their rows.
+    """
+    root: str
+    after: str | None = None
+    until: str | None = None
+    changed_at: dict[str, str] = field(default_factory=dict)
+
+    def of(self, df: DataFrame, name: str) -> DataFrame:
+        if name in self.changed_at:
+            day = F.to_date(self.changed_at[name])
+        elif "extract_date" in df.columns and name != SIDE_FILES:
+            day = F.col("extract_date")
+        else:
+            return df
+        if self.after:
+            df = df.filter(day > F.lit(self.after).cast("date"))
+        return df.filter(day <= F.lit(self.until).cast("date")) if self.until else df
+
+
+SIDE_FILES = "side_files"
+
+
+def read_raw(spark: SparkSession, root: str | Extracts, name: str) -> DataFrame:
     """One raw extract table with its declared schema."""
     ensure_utc(spark)
+    if isinstance(root, Extracts):
+        return root.of(read_raw(spark, root.root, name), name)
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_side_file(spark: SparkSession, root: str | Extracts, name: str) -> DataFrame:
+    """The rows of one sheet among the files that arrive beside the extracts."""
+    return read_raw(spark, root, SIDE_FILES).filter(F.col(name).isNotNull()).select(f"{name}.*")
+
+
 def read_parquet_drop(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
     """A budget or lookup drop in Parquet, dated or not; the schema is optional for sheets."""
     reader = spark.read

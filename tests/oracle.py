@@ -11,7 +11,8 @@ import duckdb
 import pandas as pd
 
 TABLES = ["call_log", "crm_users", "crm_leads", "crm_deals", "sis_programs", "sis_students",
-          "sis_enrollments", "sis_receipts", "legacy_deals", "erp_leads", "budget_lines", "countries"]
+          "sis_enrollments", "sis_receipts", "legacy_deals", "erp_leads", "budget_lines", "countries",
+          "crm_campaigns", "crm_contacts", "sis_admissions", "side_files"]
 
 
 def run_duckdb(sql: str, root: str) -> pd.DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from aulamart.plans import budget, catalog, crm, reports, sis
+from aulamart.plans import budget, catalog, crm, finance, links, marketing, reports, sis
 from tests.oracle import assert_same
 
 
@@ -18,6 +18,10 @@ from tests.oracle import assert_same
     (budget.budget_vs_actual, budget.BUDGET_VS_ACTUAL_SQL),
     (catalog.product_code_segments, catalog.PRODUCT_CODE_SEGMENTS_SQL),
     (sis.enrollment_change_stamps, sis.ENROLLMENT_CHANGE_STAMPS_SQL),
+    (marketing.campaign_return, marketing.CAMPAIGN_RETURN_SQL),
+    (marketing.deal_first_call, marketing.DEAL_FIRST_CALL_SQL),
+    (finance.deferred_revenue, finance.DEFERRED_REVENUE_SQL),
+    (links.audit_source_links, links.AUDIT_SOURCE_LINKS_SQL),
 ])
 def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
