@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aulamart.functions.parse import crm_timestamp, date_from_text, utc_date
 from aulamart.operators.dimensions import UNKNOWN, assign_keys, distinct_members, scd2_replay
 from aulamart.operators.joins import reconcile, reconcile_any
+from aulamart.operators.merge import drop_superseded
 from aulamart.operators.windows import latest_with_span, pick_per_key
+from aulamart.session import cut_lineage
 from aulamart.sources.tables import read_raw, read_side_file
 
 # Catalogued business lines; leads and deals of any other line are not loaded.
@@ -76,15 +78,19 @@ def current_leads(raw: DataFrame) -> DataFrame:
 
 def leads_table(raw: DataFrame) -> DataFrame:
     """Current leads of catalogued business lines; NULL text becomes ''."""
-    cur = current_leads(raw).filter(F.trim("linea_de_negocio").isin(BUSINESS_LINES))
-    out = cur.select(
+    return lead_values(current_leads(raw))
+
+
+def lead_values(rows: DataFrame, *carry: str) -> DataFrame:
+    """Clean columns of lead rows of catalogued business lines; ``carry`` names further columns to keep."""
+    out = rows.filter(F.trim("linea_de_negocio").isin(BUSINESS_LINES)).select(
         "id", "tenant", "first_name", "last_name", "email", "mobile", "lead_source", "lead_status",
         F.col("motivos_de_perdida").alias("loss_reason"),
         F.trim("linea_de_negocio").alias("business_line"),
         "lead_scoring", F.col("residencia").alias("residence"), F.col("id_producto").alias("product_code"),
         "created_time", "modified_time", *[f"utm_{u}" for u in UTM_FIELDS],
         F.col("owner.id").alias("owner_id"), F.col("owner.name").alias("owner_name"),
-        F.col("owner.email").alias("owner_email"), F.col("deal_link.id").alias("deal_id"))
+        F.col("owner.email").alias("owner_email"), F.col("deal_link.id").alias("deal_id"), *carry)
     return _blank_to_empty(out)
 
 
@@ -96,19 +102,22 @@ def load_crm_leads(spark: SparkSession, root: str) -> DataFrame:
 # --- deals -----------------------------------------------------------------------------
 
 def current_deals(raw: DataFrame) -> DataFrame:
-    """Latest row per deal id by modification instant, catalogued business lines only."""
+    """Latest row per deal id by modification instant, all source columns kept (typed times)."""
     r = raw.drop("extract_date").withColumn("_mt", crm_timestamp("modified_time"))
     cur = pick_per_key(r, ["id"], ["_mt"])
-    cur = cur.withColumn("modified_time", F.col("_mt")).drop("_mt").withColumn(
+    return cur.withColumn("modified_time", F.col("_mt")).drop("_mt").withColumn(
         "created_time", crm_timestamp("created_time"))
-    return cur.filter(F.trim("linea_de_negocio").isin(BUSINESS_LINES))
 
 
 def deals_table(raw: DataFrame, all_utm: bool = False) -> DataFrame:
     """Current deals with typed amounts and dates; NULL text '' and NULL numbers 0."""
-    cur = current_deals(raw)
+    return deal_values(current_deals(raw), all_utm=all_utm)
+
+
+def deal_values(rows: DataFrame, *carry: str, all_utm: bool = False) -> DataFrame:
+    """Clean columns of deal rows of catalogued business lines; ``carry`` names further columns to keep."""
     utm = [f"utm_{u}" for u in UTM_FIELDS] if all_utm else ["utm_source", "utm_campaign_id", "utm_campaign_name"]
-    out = cur.select(
+    out = rows.filter(F.trim("linea_de_negocio").isin(BUSINESS_LINES)).select(
         "id", "tenant", F.col("id_lead").alias("lead_id"), "deal_name", F.col("id_producto").alias("product_code"),
         "stage", F.coalesce("amount", F.lit(0.0)).alias("amount"),
         F.coalesce("discount", F.lit(0.0)).alias("discount"),
@@ -118,7 +127,7 @@ def deals_table(raw: DataFrame, all_utm: bool = False) -> DataFrame:
         "created_time", "modified_time",
         F.trim("linea_de_negocio").alias("business_line"), F.col("motivo_perdida").alias("loss_reason"),
         F.col("contact.id").alias("contact_id"), F.col("owner.id").alias("owner_id"),
-        F.col("owner.name").alias("owner_name"), *utm)
+        F.col("owner.name").alias("owner_name"), *utm, *carry)
     return _blank_to_empty(out)
 
 
@@ -267,21 +276,33 @@ def lead_deal_wide(leads: DataFrame, deals: DataFrame) -> DataFrame:
                  ).withColumn("tenant", F.lit("B"))
     pairs = a.select("tenant", "lead_id", "deal_id", "record_type").unionByName(
         b.select("tenant", "lead_id", "deal_id", "record_type"))
+    return pair_values(pairs, leads, deals)
+
+
+def pair_values(pairs: DataFrame, leads: DataFrame, deals: DataFrame, versions: bool = False) -> DataFrame:
+    """Surviving attributes of lead/deal pairs.
+
+    With ``versions``, leads and deals come in several versions, told apart by ``valid_from``, and the
+    pairs name theirs in ``lead_from`` and ``deal_from``.
+    """
     lsel = leads.select(F.col("id").alias("lead_id"), *[F.col(v[1]).alias(f"l_{k}") for k, v in SHARED_FIELDS.items()],
                         F.col("created_time").alias("lead_created"), F.col("modified_time").alias("l_mod"),
                         F.col("last_name").alias("lead_last_name"), F.col("residence").alias("lead_residence"),
                         F.col("email").alias("lead_email"), F.col("mobile").alias("lead_mobile"),
-                        F.col("lead_scoring").alias("lead_scoring"))
+                        F.col("lead_scoring").alias("lead_scoring"), *([F.col("valid_from").alias("_lead_from")] if versions else []))
     dsel = deals.select(F.col("id").alias("deal_id"), *[F.col(v[0]).alias(f"d_{k}") for k, v in SHARED_FIELDS.items()],
                         F.col("amount").alias("d_amount"), F.col("discount").alias("d_discount"),
                         F.col("exchange_rate").alias("d_rate"), F.col("probability").alias("d_probability"),
                         F.col("created_time").alias("deal_created"), F.col("modified_time").alias("d_mod"),
-                        "contact_id", "closing_date")
+                        "contact_id", "closing_date", *([F.col("valid_from").alias("_deal_from")] if versions else []))
     # most rows have only one id; without the other they match nothing, and are spread by the one they have
     own_lead = F.coalesce("lead_id", F.concat(F.lit("deal "), "deal_id"))
     own_deal = F.coalesce("deal_id", F.concat(F.lit("lead "), "lead_id"))
-    j = (pairs.join(lsel.withColumnRenamed("lead_id", "_lead"), own_lead == F.col("_lead"), "left")
-         .join(dsel.withColumnRenamed("deal_id", "_deal"), own_deal == F.col("_deal"), "left"))
+    same_lead, same_deal = own_lead == F.col("_lead"), own_deal == F.col("_deal")
+    if versions:
+        same_lead, same_deal = same_lead & (F.col("lead_from") == F.col("_lead_from")), same_deal & (F.col("deal_from") == F.col("_deal_from"))
+    j = (pairs.join(lsel.withColumnRenamed("lead_id", "_lead"), same_lead, "left")
+         .join(dsel.withColumnRenamed("deal_id", "_deal"), same_deal, "left"))
     has_deal = F.col("deal_id").isNotNull()
     stage_d = F.col("d_stage")
     status = (F.when(has_deal & (stage_d == LOST_STAGE), "PERDIDA")
@@ -358,56 +379,70 @@ def funnel_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
                  F.sum("is_net").cast("long").alias("net_leads")))
 
 
-LIFECYCLE_CUTOFF = "2025-03-01"
-
-
-def merge_lifecycle(target: DataFrame, source: DataFrame) -> DataFrame:
-    """One day of lead/deal table maintenance, as a single new table state.
+def version_spans(raw: DataFrame) -> DataFrame:
+    """Each version of a record with the days on which it was the newest one delivered.
 
-    Keyed on (tenant, lead_id, deal_id) with NULL and '' equal: new pairs are inserted;
-    a stored pair is refreshed when the incoming row is newer or its stage changed; then
-    lead-only and deal-only rows whose lead or deal id now sits in a pair are dropped — that
-    is how a lead-only row is promoted once its deal arrives.
+    A version holds from its extract date (``valid_from``) up to, but not on, the day that a newer one
+    came (``valid_to``, NULL for the last). Versions delivered after a newer one never hold.
     """
-    from aulamart.operators.merge import drop_superseded, merge
+    rows = raw.drop("description").withColumn("_mt", crm_timestamp("modified_time"))
+    daily = pick_per_key(rows, ["id", "extract_date"], ["_mt"])
+    in_order = Window.partitionBy("id").orderBy("extract_date")
+    newest_before = F.max("_mt").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    held = daily.withColumn("_before", newest_before).filter(F.col("_before").isNull() | (F.col("_mt") > F.col("_before")))
+    return (held.withColumn("valid_to", F.lead("extract_date").over(in_order)).withColumnRenamed("extract_date", "valid_from")
+            .withColumn("modified_time", F.col("_mt")).withColumn("created_time", crm_timestamp("created_time")).drop("_mt", "_before"))
 
-    def newer_or_changed(t, s):
-        return (F.coalesce(s("modified") > t("modified"), F.lit(False))
-                | ~s("stage").eqNullSafe(t("stage")))
 
-    merged = merge(target, source, ["tenant", "lead_id", "deal_id"], update_when=newer_or_changed, nulls_equal=True)
-    return drop_superseded(merged, "lead_id", "deal_id", scope=["tenant"])
-
-
-def _tables_before_and_after(spark: SparkSession, root: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    leads_raw = read_raw(spark, root, "crm_leads")
-    deals_raw = read_raw(spark, root, "crm_deals")
-    until = F.col("extract_date") < F.lit(cutoff).cast("date")
-    before = lead_deal_wide(leads_table(leads_raw.filter(until)), deals_table(deals_raw.filter(until)))
-    after = lead_deal_wide(leads_table(leads_raw), deals_table(deals_raw))
-    return before.select(*LEAD_DEAL_COLUMNS), after.select(*LEAD_DEAL_COLUMNS)
-
-
-def merge_lead_deal_lifecycle(spark: SparkSession, root: str, cutoff: str = LIFECYCLE_CUTOFF) -> DataFrame:
-    """The lead/deal table as stored up to ``cutoff``, maintained with every later extract."""
-    before, after = _tables_before_and_after(spark, root, cutoff)
-    return merge_lifecycle(before, after)
+def daily_pairs(leads: DataFrame, deals: DataFrame) -> DataFrame:
+    """Every lead/deal pair that stood on some day, with the versions of its last day.
 
+    ``leads`` and ``deals`` are versions with their spans. Links count as in the lead/deal table: tenant A's
+    on the deal, tenant B's on either side.
+    """
+    far = F.lit("9999-12-31").cast("date")
+    lead = leads.select("tenant", F.col("id").alias("lead_id"), F.col("deal_id").alias("to_deal"), F.col("valid_from").alias("lead_from"),
+                        F.coalesce("valid_to", far).alias("lead_to"))
+    deal = deals.select("tenant", F.col("id").alias("deal_id"), F.col("lead_id").alias("to_lead"), F.col("valid_from").alias("deal_from"),
+                        F.coalesce("valid_to", far).alias("deal_to"))
+    by_deal = deal.filter(F.trim("to_lead") != "").withColumn("lead_id", F.col("to_lead")).join(lead, ["tenant", "lead_id"])
+    by_lead = lead.filter((F.col("tenant") == "B") & (F.trim("to_deal") != "")).withColumn("deal_id", F.col("to_deal")).join(deal, ["tenant", "deal_id"])
+    both = by_deal.unionByName(by_lead).filter((F.col("lead_from") < F.col("deal_to")) & (F.col("deal_from") < F.col("lead_to")))
+    last = F.max_by(F.struct("lead_from", "deal_from"), F.greatest("lead_from", "deal_from"))
+    return both.groupBy("tenant", "lead_id", "deal_id").agg(last.alias("at")).select("tenant", "lead_id", "deal_id", "at.*")
+
+
+def lead_deal_rows_ever(leads_raw: DataFrame, deals_raw: DataFrame) -> DataFrame:
+    """All rows that day-by-day upkeep has put into the lead/deal table, with their last values.
+
+    These are the pairs of any day, and each lead and each deal by itself, also where a pair has
+    superseded it. Instead of one merge per extract, the spans of the versions tell which met.
+    """
+    leads = cut_lineage(lead_values(version_spans(leads_raw), "valid_from", "valid_to"), "lead-versions")
+    deals = cut_lineage(deal_values(version_spans(deals_raw), "valid_from", "valid_to"), "deal-versions")
+    none, no_day = F.lit(None).cast("string"), F.lit(None).cast("date")
+    pairs = daily_pairs(leads, deals).withColumn("record_type", F.lit(2))
+    lead_only = leads.groupBy("tenant", F.col("id").alias("lead_id")).agg(F.max("valid_from").alias("lead_from")).withColumns(
+        {"deal_id": none, "deal_from": no_day, "record_type": F.lit(1)})
+    deal_only = deals.groupBy("tenant", F.col("id").alias("deal_id")).agg(F.max("valid_from").alias("deal_from")).withColumns(
+        {"lead_id": none, "lead_from": no_day, "record_type": F.lit(3)})
+    rows = pairs.unionByName(lead_only).unionByName(deal_only)
+    return pair_values(rows, leads, deals, versions=True).select(*LEAD_DEAL_COLUMNS)
+
+
+def merge_lead_deal_lifecycle(spark: SparkSession, root: str) -> DataFrame:
+    """The lead/deal table after the upkeep of every extract date.
+
+    Each day inserts new leads, deals and pairs, refreshes those that changed, and drops a lead or deal that
+    stood alone once it is in a pair. Rows are kept when their link or business line later goes away.
+    """
+    return drop_superseded_pairs(spark, root)
 
-def drop_superseded_pairs(spark: SparkSession, root: str, cutoff: str = LIFECYCLE_CUTOFF) -> DataFrame:
-    """Lead/deal rows without the lead-only and deal-only rows a paired row supersedes.
 
-    A single reconciliation never holds such rows; they appear when the table stored before
-    ``cutoff`` (where a lead or a deal still stood alone) meets the later pairs. Both are
-    stacked and every single-sided row whose lead or deal id is now paired is dropped.
-    """
-    from aulamart.operators.merge import drop_superseded
-    before, after = _tables_before_and_after(spark, root, cutoff)
-    keys = ["tenant", "lead_id", "deal_id"]
-    later = after.select(*[F.col(k).alias(f"_{k}") for k in keys])
-    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]    # a row that stands alone has a null id
-    stacked = after.unionByName(before.join(later, same, "left_anti"))
-    return drop_superseded(stacked, "lead_id", "deal_id", scope=["tenant"])
+def drop_superseded_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """All lead/deal rows there have been, without the single leads and deals that a pair supersedes."""
+    rows = lead_deal_rows_ever(read_raw(spark, root, "crm_leads"), read_raw(spark, root, "crm_deals"))
+    return drop_superseded(cut_lineage(rows, "lead-deal-rows"), "lead_id", "deal_id", scope=["tenant"])
 
 
 # --- funnel dimensions -----------------------------------------------------------------

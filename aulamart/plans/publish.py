@@ -12,8 +12,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulamart.operators.merge import drop_superseded
 from aulamart.plans import calls, catalog, crm, finance, reference
+from aulamart.session import cut_lineage
 from aulamart.sources import sinks
+from aulamart.sources.tables import read_raw
 
 # Each serving table: its builder, conflict key and what a conflict does.
 DIMENSIONS: list[tuple[str, Callable[[SparkSession, str], DataFrame], list[str], str]] = [
@@ -67,23 +70,13 @@ def publish_accruals(spark: SparkSession, root: str) -> DataFrame:
 def publish_funnel(spark: SparkSession, root: str) -> DataFrame:
     """What a funnel publish does: the rows to upsert and the superseded keys to delete.
 
-    The serving table holds the pairs published before ``LIFECYCLE_CUTOFF``. Today's pairs are
-    upserted; a previously published lead-only or deal-only row whose lead or deal id now sits
-    in a pair, and which is not itself a current row, is deleted first. ``action`` is 'upsert'
-    or 'delete'.
+    ``action`` is 'delete' for a lead or deal that may have been published alone and is in a pair now, and
+    'upsert' for every other row of the lead/deal table.
     """
-    before, after = crm._tables_before_and_after(spark, root, crm.LIFECYCLE_CUTOFF)
-    paired = after.filter(F.col("lead_id").isNotNull() & F.col("deal_id").isNotNull())
-    stale = before.select(*FUNNEL_KEYS).subtract(after.select(*FUNNEL_KEYS))     # compares null ids too
-    lead_only = stale.filter(F.col("deal_id").isNull()).join(
-        paired.select("tenant", "lead_id").distinct(), ["tenant", "lead_id"], "left_semi")
-    deal_only = stale.filter(F.col("lead_id").isNull()).join(
-        paired.select("tenant", "deal_id").distinct(), ["tenant", "deal_id"], "left_semi")
-    deletes = lead_only.unionByName(deal_only)
-    deletes = deletes.select(*[F.col(c) if c in FUNNEL_KEYS else F.lit(None).cast(after.schema[c].dataType).alias(c)
-                               for c in after.columns])
-    return (after.withColumn("action", F.lit("upsert"))
-            .unionByName(deletes.withColumn("action", F.lit("delete"))))
+    rows = cut_lineage(crm.lead_deal_rows_ever(read_raw(spark, root, "crm_leads"), read_raw(spark, root, "crm_deals")), "funnel")
+    current = drop_superseded(rows, "lead_id", "deal_id", scope=["tenant"])
+    gone = rows.select(*FUNNEL_KEYS).subtract(current.select(*FUNNEL_KEYS)).withColumn("action", F.lit("delete"))
+    return current.withColumn("action", F.lit("upsert")).unionByName(gone, allowMissingColumns=True)
 
 
 def send_funnel(plan: DataFrame, table: str, connect: sinks.Connect, placeholder: str = "?") -> None:
