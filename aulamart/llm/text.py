@@ -27,6 +27,10 @@ for _low, _high in ((b"0", b"9"), (b"a", b"z")):
     WORD_BYTES[_low[0]:_high[0] + 1] = np.arange(_low[0], _high[0] + 1)
 WORD_BYTES[ord("A"):ord("Z") + 1] = np.arange(ord("a"), ord("z") + 1)
 
+#: The same for words that only white space separates; their bytes are numbered from 1.
+SPACED_BYTES = np.arange(1, 257, dtype=np.uint16)
+SPACED_BYTES[[*b" \t\n\v\f\r"]] = 0
+
 
 class Texts(NamedTuple):
     """Bytes of consecutive texts; text i is ``data[bounds[i]:bounds[i + 1]]``."""
@@ -87,9 +91,9 @@ def run_hashes(codes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return mix(np.add.reduceat(factors[within] * codes, starts) + lengths.astype(np.uint64))
 
 
-def words(texts: Texts) -> Words:
-    """All words of some texts."""
-    codes = WORD_BYTES[texts.data]
+def words(texts: Texts, kind: np.ndarray = WORD_BYTES) -> Words:
+    """All words of some texts; ``kind`` maps each byte to its code, or to 0 if it separates words."""
+    codes = kind[texts.data]
     inside = codes != 0
     new = inside.copy()
     new[1:] &= ~inside[:-1]
