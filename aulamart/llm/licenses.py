@@ -62,7 +62,7 @@ def _phrase_places(phrases: dict[str, str]):
         words, n = text.words(part), len(part.bounds) - 1
         rows, starts, labels = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [[]]
         for phrase, label in wanted:
-            at = np.flatnonzero(words.hashes[:len(words.hashes) - len(phrase) + 1] == phrase[0])
+            at = np.flatnonzero(words.hashes[:max(len(words.hashes) - len(phrase) + 1, 0)] == phrase[0])
             for i, word in enumerate(phrase):
                 at = at[words.hashes[at + i] == word]
             row = np.searchsorted(words.bounds, at, "right") - 1

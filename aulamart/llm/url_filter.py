@@ -16,6 +16,8 @@ from aulamart.session import cut_lineage
 BLOCK_URLS = 16
 #: 64-bit words of a block; each URL has two bits in every word.
 WORDS = 4
+#: Blocks of a filter that is small enough to be sent to all executors: 16 MB of bits.
+SENT_BLOCKS = 1 << 19
 #: Query parameters that only track visitors.
 TRACKING = "utm_[^&=]*|ref|gclid|fbclid"
 
@@ -65,21 +67,21 @@ def bloom_filter(urls: DataFrame) -> tuple[DataFrame, int]:
 def listed_urls(pages: DataFrame, unwanted: DataFrame) -> DataFrame:
     """``pages`` with ``listed``: whether the list has a URL of the same canonical form.
 
-    Both have a column ``url``. Null URLs are never listed. URLs that the filter turns away are
-    spread by their own hash in the second join, as they match nothing there.
+    Both have a column ``url``. Null URLs are never listed; repeated rows are judged one by one.
+    A filter of up to ``SENT_BLOCKS`` blocks is sent to all executors and tested as the pages are
+    read; a larger one is joined. Only pages that pass it take part in the join with the list.
     """
     urls = cut_lineage(unwanted.select(canonical_url(F.col("url")).alias("listed")).where("listed is not null").distinct(), "url-list")
     blocks, n = bloom_filter(urls)
-    kept = [F.col(f"`{name}`") for name in pages.columns if name != "listed"]
-    own = pages.select(*kept, canonical_url(F.col("url")).alias("canonical url"))
-    own = own.join(blocks, _block(F.col("canonical url"), n) == blocks.block, "left")
-    passes = F.lit(True)
-    for i, bits in enumerate(_bits(F.col("canonical url"))):
+    kept = F.struct(*(F.col(f"`{name}`") for name in pages.columns if name != "listed"))
+    own = pages.select(kept.alias("page"), canonical_url(F.col("url")).alias("canonical"))
+    own = own.join(F.broadcast(blocks) if n <= SENT_BLOCKS else blocks, _block(F.col("canonical"), n) == blocks.block, "left")
+    passes = F.col("canonical").isNotNull()
+    for i, bits in enumerate(_bits(F.col("canonical"))):
         passes &= F.coalesce(blocks[f"w{i}"].bitwiseAND(bits) == bits, F.lit(False))
-    nowhere = F.concat(F.lit("://"), F.xxhash64(*kept).cast("string"))
-    own = own.withColumn("possible url", F.when(passes & F.col("canonical url").isNotNull(), F.col("canonical url")).otherwise(nowhere))
-    return (own.join(urls, F.col("possible url") == urls.listed, "left")
-            .select(*kept, urls.listed.isNotNull().alias("listed")))
+    own = own.select("page", "canonical", passes.alias("possible"))
+    hits = own.where("possible").join(urls, F.col("canonical") == urls.listed, "left").select("page", urls.listed.isNotNull().alias("listed"))
+    return hits.unionAll(own.where("not possible").select("page", F.lit(False))).select("page.*", "listed")
 
 
 def rule_for(host: Column, path: Column, rules: dict[str, str]) -> Column:

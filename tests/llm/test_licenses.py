@@ -31,5 +31,10 @@ def test_finds(spark, odd_texts):
     assert not spans[15] and spans[16] == spans[13]
 
 
+def test_fewer_words_than_a_phrase(spark):
+    found = licenses.scan_licenses(spark.createDataFrame([(1, "GNU General")], "doc_id long, text string")).first()
+    assert (found.n_words, found.places, found.spans) == (2, [], [])
+
+
 def test_no_rows(spark):
     assert licenses.scan_licenses(spark.createDataFrame([], "doc_id long, text string")).count() == 0

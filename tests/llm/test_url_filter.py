@@ -44,6 +44,20 @@ def test_verdicts(spark):
         assert row.verdict == (RULES[rule] if rule else "block" if row.listed else "allow")
 
 
+def test_pages_may_name_columns_like_the_filter(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/", "b", 2, "c"), (2, "http://b.com/", None, 3, "d")],
+                                  "page_id int, url string, block string, w0 int, canonical string")
+    found = url_filter.listed_urls(pages, pages.where("page_id = 2").select("url")).collect()
+    assert sorted(map(tuple, found)) == [(1, "http://a.com/", "b", 2, "c", False), (2, "http://b.com/", None, 3, "d", True)]
+
+
+def test_large_filters_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "SENT_BLOCKS", 0)
+    pages = spark.range(2000).select("id", F.concat(F.lit("http://a.com/"), "id").alias("url"))
+    found = url_filter.listed_urls(pages, pages.where("id % 3 = 0"))
+    assert found.where("listed = (id % 3 = 0)").count() == 2000
+
+
 def test_canonical_forms(spark):
     urls = ["http://www.A.org:80/x/?b=2&utm_source=f&a=1#top", "https://a.org/x?a=1&b=2", "https://a.org:443/x/?a=1&b=2&ref=y"]
     forms = spark.createDataFrame([(u,) for u in urls], "url string").select(url_filter.canonical_url(F.col("url"))).distinct().collect()
