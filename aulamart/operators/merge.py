@@ -112,6 +112,25 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
     return kept.select(*out)
 
 
+def stamp_changes(new: DataFrame, old: DataFrame | None, keys: Sequence[str], as_of: Column,
+                  created_col: str = "created_stamp", updated_col: str = "updated_stamp") -> DataFrame:
+    """A rebuilt table with the day on which each row came and the day of its last real change.
+
+    ``old`` is the stamped state before; its rows that ``new`` lacks are gone. NULL equals NULL.
+    """
+    if old is None:
+        return new.withColumn(created_col, as_of).withColumn(updated_col, as_of)
+    values = [c for c in new.columns if c not in keys]
+    was = old.select(*[F.col(k).alias(f"was__{k}") for k in keys], F.struct(*values).alias("_was"), created_col, updated_col)
+    same_key = F.lit(True)
+    for k in keys:
+        same_key = same_key & F.col(k).eqNullSafe(F.col(f"was__{k}"))
+    kept = F.struct(*values).eqNullSafe(F.col("_was"))
+    return new.join(was, same_key, "left").select(
+        *new.columns, F.coalesce(created_col, as_of).alias(created_col),
+        F.when(kept, F.col(updated_col)).otherwise(as_of).alias(updated_col))
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace matched rows, insert new ones, keep the rest."""
     return merge(target, source, keys)

@@ -24,12 +24,11 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     """One row per key: the row with the greatest (``latest``) or least ``order`` tuple.
 
     The ordering compares the ``order`` columns left to right, with NULL lowest, so "latest
-    non-NULL value" is simply the maximum. The winning row keeps every column of ``df``.
-    Ties on the whole tuple resolve to the greatest (or least) remaining row, so the result
-    is deterministic however the input is partitioned.
+    non-NULL value" is simply the maximum. The winning row keeps every column of ``df``, and a
+    column that nobody reads afterwards is never scanned. Of rows equal in all of ``order`` any
+    one wins: callers add columns to it where such rows are not copies.
     """
-    ranks = [*_names(order), *[F.col(f"`{c}`") for c in df.columns if c not in keys]]
-    best = Window.partitionBy(*keys).orderBy(*[c.desc() if latest else c.asc() for c in ranks])
+    best = Window.partitionBy(*keys).orderBy(*[c.desc() if latest else c.asc() for c in _names(order)])
     return df.withColumn("_place", F.row_number().over(best)).filter("_place = 1").drop("_place")
 
 

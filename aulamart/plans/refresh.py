@@ -4,9 +4,13 @@ Of every source the newest version of each row is stored as it was delivered. Th
 the arrived versions is the newest of all, so a run needs no older extract, and a table built from these
 rows equals one built from everything delivered so far.
 
-A run first writes all its tables to new folders and then adds one line per table to the ``runs`` table, in a
-single file: the folder, and the latest extract it holds. A run that stops earlier leaves no trace
-there, so the next one starts from the same tables and marks.
+All tables are kept in buckets of neighbouring ids, and a run rewrites only those that it changes. A
+fact has the buckets of the table it extends. A bucket of it is built again when rows of that table
+changed there, or when one of its rows refers to something that changed, such as a renamed agent.
+
+A run first writes all its buckets to new folders and then adds one line per table to the ``runs`` table, in a
+single file: the folder of every bucket, and the latest extract they hold. A run that stops earlier
+leaves no trace there, so the next one starts from the same tables and marks.
 """
 
 from __future__ import annotations
@@ -14,29 +18,68 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.functions.parse import crm_timestamp, strict_timestamp
+from aulamart.operators.merge import stamp_changes
 from aulamart.operators.windows import pick_per_key
 from aulamart.plans import calls, crm, finance, legacy, sis
 from aulamart.session import scratch_path
+from aulamart.sources.buckets import BUCKET_ROWS, STATE, BucketedTable, choose_shift
 from aulamart.sources.tables import Extracts, read_raw
 
 SIDE_BY_SIDE = 6
-RUN_COLUMNS = "run INT, table_name STRING, folder STRING, mark STRING, rows_read BIGINT, table_rows BIGINT"
+RUN_COLUMNS = f"run INT, table_name STRING, mark STRING, rows_read BIGINT, state {STATE}, versions {STATE}"
+STAMPS = ("created_stamp", "updated_stamp")
 
 
 @dataclass(frozen=True)
 class Source:
+    """A source delivered in dated extracts. The last of its keys decides the bucket."""
+
     raw: str
     keys: tuple[str, ...]
     newest: Callable[[], list]                        # what orders the versions of one row
     table: Callable[[DataFrame], DataFrame]
     shape: Callable[[DataFrame], DataFrame] = lambda raw: raw
+    table_keys: tuple[str, ...] = ()                  # the keys' names in the table, if others
+
+
+@dataclass(frozen=True)
+class Link:
+    """What rows of a fact take from another table: by which key of it, held in which column, and which values."""
+
+    table: str
+    key: str
+    held_in: str
+    values: tuple[str, ...] = ()                      # all if not given
+
+
+@dataclass(frozen=True)
+class Fact:
+    """A table that extends the rows of another one."""
+
+    rows_of: str
+    row_key: str
+    keys: tuple[str, ...]
+    bucket_key: str                                   # the row's key, as the fact has it
+    build: Callable[[DataFrame, Callable[[str], DataFrame]], DataFrame]
+    links: tuple[Link, ...]
+
+
+@dataclass(frozen=True)
+class Loaded:
+    """A stored table after a run, and the buckets in which the run changed it."""
+
+    state: BucketedTable
+    versions: BucketedTable | None = None
+    mark: str | None = None
+    rows_read: int | None = None
+    touched: frozenset[int] = frozenset()
 
 
 def _updated():
@@ -52,7 +95,7 @@ SOURCES = {
     "load_crm_leads": Source("crm_leads", ("id",), _modified, crm.leads_table),
     "load_crm_deals": Source("crm_deals", ("id",), _modified, crm.deals_table),
     "load_crm_users": Source("crm_users", ("id",), lambda: ["extract_date"], crm.users_table),
-    "load_crm_campaigns": Source("crm_campaigns", ("id",), _modified, crm.campaigns_table),
+    "load_crm_campaigns": Source("crm_campaigns", ("id",), _modified, crm.campaigns_table, table_keys=("campaign_id",)),
     "load_sis_students": Source("sis_students", ("tenant", "student_id"), _updated, sis.students_table),
     "load_sis_admissions": Source("sis_admissions", ("admission_id",), _updated, sis.admissions_table),
     "load_sis_enrollments": Source("sis_enrollments", ("tenant", "enroll_id"), _updated, sis.enrollments_table),
@@ -61,6 +104,42 @@ SOURCES = {
     "load_erp_leads": Source("erp_leads", ("id",), lambda: [strict_timestamp("write_date")], legacy.erp_table),
 }
 
+# Small tables without extracts, read whole in every run.
+WHOLE = {"countries": lambda spark, root: read_raw(spark, root, "countries"), "load_sis_programs": sis.load_sis_programs}
+
+
+def _leads_with_deals(leads: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
+    return crm.lead_deal_wide(leads, table("load_crm_deals")).select(*crm.LEAD_DEAL_COLUMNS).filter("lead_id is not null")
+
+
+def _deals_without_lead(deals: DataFrame, table: Callable[[str], DataFrame]) -> DataFrame:
+    return crm.lead_deal_wide(table("load_crm_leads"), deals).select(*crm.LEAD_DEAL_COLUMNS).filter("lead_id is null")
+
+
+FACTS = {
+    "call_fact": Fact(
+        "load_calls", "id", ("call_id",), "call_id",
+        lambda rows, table: calls.call_fact_table(rows, table("countries"), table("load_crm_users")),
+        (Link("countries", "iso2", "country_code_a2", ("id",)),
+         Link("load_crm_users", "upper(trim(full_name))", "upper(trim(user_name))", ("id",)))),
+    "enrollment_fact": Fact(
+        "load_sis_enrollments", "enroll_id", ("enrollment_code",), "enroll_id",
+        lambda rows, table: finance.enrollment_fact_table(rows, table("load_sis_programs")),
+        (Link("load_sis_programs", "enroll_group_id", "enroll_group_id", ("product_code", "modality", "programme_code")),)),
+    # the lead/deal table in two halves, by lead and by deal
+    "leads_with_deals": Fact(
+        "load_crm_leads", "id", ("lead_id", "deal_id"), "lead_id", _leads_with_deals,
+        (Link("load_crm_deals", "lead_id", "id"), Link("load_crm_deals", "id", "deal_id"))),
+    "deals_without_lead": Fact(
+        "load_crm_deals", "id", ("deal_id",), "deal_id", _deals_without_lead,
+        (Link("load_crm_leads", "deal_id", "id", ("id", "tenant")), Link("load_crm_leads", "id", "lead_id", ("tenant",)))),
+    "receipt_fact": Fact(
+        "load_sis_receipts", "receipt_id", ("receipt_code",), "cast(substring(receipt_code, 3) as bigint)",
+        lambda rows, table: finance.receipt_fact_table(rows, table("enrollment_fact")).drop("enrollment_date", "enroll_group_id"),
+        (Link("enrollment_fact", "enrollment_code", "concat(tenant, cast(enroll_id as string))", ("product_code",)),)),
+}
+REPORTED = [*SOURCES, "call_fact", "enrollment_fact", "receipt_fact"]
+
 
 def stored_runs(spark: SparkSession, base: str) -> DataFrame:
     """One line per run and table; empty before the first run."""
@@ -72,56 +151,111 @@ def stored_runs(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame([], RUN_COLUMNS)
 
 
-def _load(spark: SparkSession, root: str, base: str, name: str, before: Row | None, until: str | None) -> dict:
-    """Merge what arrived of one source since its mark; without arrivals its tables stay as they are."""
-    source = SOURCES[name]
-    arrived = read_raw(spark, Extracts(root, after=before and before.mark, until=until), source.raw)
-    rows_read, mark = arrived.agg(F.count("*"), F.max("extract_date").cast("string")).first()
-    if before and not rows_read:
-        return {**before.asDict(), "rows_read": 0}
-    rows = source.shape(arrived)
-    if before:
-        rows = spark.read.parquet(f"{before.folder}/versions").unionByName(rows)
-    folder = f"{base}/{name}/{uuid.uuid4().hex}"
-    pick_per_key(rows, source.keys, source.newest()).write.parquet(f"{folder}/versions")
-    source.table(spark.read.parquet(f"{folder}/versions")).write.parquet(f"{folder}/table")
-    return {"table_name": name, "folder": folder, "mark": mark, "rows_read": rows_read,
-            "table_rows": spark.read.parquet(f"{folder}/table").count()}
-
-
-def _facts(spark: SparkSession, root: str, table: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
-    enrollments = finance.enrollment_fact_table(table("load_sis_enrollments"), sis.load_sis_programs(spark, root))
-    return {
-        "call_fact": calls.call_fact_table(table("load_calls"), read_raw(spark, root, "countries"), table("load_crm_users")),
-        "enrollment_fact": enrollments,
-        "receipt_fact": finance.receipt_fact_table(table("load_sis_receipts"), enrollments).drop("enrollment_date", "enroll_group_id"),
-    }
-
-
-def refresh(spark: SparkSession, root: str, base: str, until: str | None = None) -> None:
+def stored_tables(spark: SparkSession, base: str) -> tuple[int, dict[str, Loaded]]:
+    """The number of the last run and the tables it left."""
+    runs = stored_runs(spark, base)
+    last = runs.agg(F.max("run")).first()[0] or 0
+    return last, {line.table_name: Loaded(BucketedTable.from_row(line.state), line.versions and BucketedTable.from_row(line.versions), line.mark)
+                  for line in runs.filter(F.col("run") == last).collect()}
+
+
+def read_table(spark: SparkSession, base: str, name: str, stamps: bool = False) -> DataFrame:
+    """A stored table as the last run left it, if wanted with the days on which rows came and last changed."""
+    table = stored_tables(spark, base)[1][name].state.read(spark)
+    return table if stamps else table.drop(*STAMPS)
+
+
+def read_lead_deal_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored lead/deal table: leads with their deals, and deals of no lead."""
+    return read_table(spark, base, "leads_with_deals").unionByName(read_table(spark, base, "deals_without_lead"))
+
+
+class _Run:
+    """One run in progress: the tables before it, and those it has loaded."""
+
+    def __init__(self, spark: SparkSession, root: str, base: str, until: str | None, bucket_rows: int):
+        self.spark, self.root, self.base, self.until, self.bucket_rows = spark, root, base, until, bucket_rows
+        self.last, self.before = stored_tables(spark, base)
+        self.now: dict[str, Loaded] = {}
+
+    def _folder(self, name: str) -> str:
+        return f"{self.base}/{name}/{uuid.uuid4().hex}"
+
+    def load(self, name: str) -> Loaded:
+        """Merge what arrived of one source since its mark; without arrivals its table stays as it is."""
+        source, before = SOURCES[name], self.before.get(name)
+        arrived = read_raw(self.spark, Extracts(self.root, after=before and before.mark, until=self.until), source.raw)
+        rows_read, mark = arrived.agg(F.count("*"), F.max("extract_date").cast("string")).first()
+        if before and not rows_read:
+            return replace(before, rows_read=0)
+        rows, key, folder = source.shape(arrived), source.keys[-1], self._folder(name)
+        versions = before.versions if before else BucketedTable.empty(rows, choose_shift(rows, key, self.bucket_rows))
+        touched = versions.buckets_of(rows, key)
+        newest = pick_per_key(versions.read(self.spark, touched).unionByName(rows), source.keys, source.newest())
+        versions = versions.replace(newest, key, touched, f"{folder}/versions")
+        table = source.table(versions.read(self.spark, touched))
+        keys = source.table_keys or source.keys
+        state = before.state if before else BucketedTable.empty(table, versions.shift)
+        table = stamp_changes(table, before and state.read(self.spark, touched), keys, F.lit(mark).cast("date"))
+        return Loaded(state.replace(table, keys[-1], touched, f"{folder}/table"), versions, mark, rows_read, frozenset(touched))
+
+    def load_whole(self, name: str) -> Loaded:
+        """Replace a table that has no extracts, if anything in it changed."""
+        table, before = WHOLE[name](self.spark, self.root), self.before.get(name)
+        if before:
+            stored = before.state.read(self.spark)
+            if table.exceptAll(stored).isEmpty() and stored.exceptAll(table).isEmpty():
+                return before
+        state = before.state if before else BucketedTable.empty(table, 63)
+        touched = frozenset({0, *state.buckets})
+        return Loaded(state.replace(table, F.lit(0), touched, self._folder(name)), touched=touched)
+
+    def build(self, name: str) -> Loaded:
+        """Build the buckets of a fact in which its own rows or what they refer to changed."""
+        fact, before = FACTS[name], self.before.get(name)
+        rows = self.now[fact.rows_of]
+        touched = rows.touched if before else frozenset(rows.state.buckets)
+        if before:
+            touched = touched.union(*(self._referring(rows.state, fact.row_key, link) for link in fact.links))
+            if not touched:
+                return before
+        table = fact.build(rows.state.read(self.spark, touched).drop(*STAMPS), lambda other: self.now[other].state.read(self.spark).drop(*STAMPS))
+        state = before.state if before else BucketedTable.empty(table, rows.state.shift)
+        as_of = F.lit(max(filter(None, (loaded.mark for loaded in self.now.values())), default=None)).cast("date")
+        table = stamp_changes(table, before and state.read(self.spark, touched), fact.keys, as_of)
+        key = fact.bucket_key if fact.bucket_key in table.columns else F.expr(fact.bucket_key)
+        return Loaded(state.replace(table, key, touched, self._folder(name)), touched=touched)
+
+    def _referring(self, rows: BucketedTable, row_key: str, link: Link) -> set[int]:
+        """The buckets with rows that refer to changed rows of another table, as these were or are now."""
+        touched = self.now[link.table].touched
+        if not touched:
+            return set()
+        was, now = (tables[link.table].state.read(self.spark, touched).drop(*STAMPS) for tables in (self.before, self.now))
+        was, now = (df.select(F.expr(link.key).alias("_changed"), *(link.values or df.columns)) for df in (was, now))
+        changed = was.exceptAll(now).unionAll(now.exceptAll(was)).select("_changed").distinct()
+        held = rows.read(self.spark)
+        return rows.buckets_of(held.join(changed, F.expr(link.held_in) == F.col("_changed"), "left_semi"), row_key)
+
+    def commit(self) -> None:
+        """Make the run's tables the current ones, all at once."""
+        lines = [(self.last + 1, name, loaded.mark, loaded.rows_read, loaded.state.to_row(), loaded.versions and loaded.versions.to_row())
+                 for name, loaded in self.now.items()]
+        self.spark.createDataFrame(lines, RUN_COLUMNS).coalesce(1).write.mode("append").parquet(f"{self.base}/runs")
+
+
+def refresh(spark: SparkSession, root: str, base: str, until: str | None = None, bucket_rows: int = BUCKET_ROWS) -> None:
     """One run over the extracts delivered since the last one (and not later than ``until``).
 
-    The facts are built again from the stored tables when any source brought rows, since a changed agent
-    or product can change facts of any age.
+    ``bucket_rows`` is how many rows a bucket should hold; it counts when a table is stored first.
     """
-    lines = stored_runs(spark, base).collect()         # one line per table and run
-    run = max((line.run for line in lines), default=0)
-    before = {line.table_name: line for line in lines if line.run == run}
+    run = _Run(spark, root, base, until, bucket_rows)
     with ThreadPoolExecutor(SIDE_BY_SIDE) as pool:
-        done = {line["table_name"]: line for line in
-                pool.map(lambda name: _load(spark, root, base, name, before.get(name), until), SOURCES)}
-        if before and not any(line["rows_read"] for line in done.values()):
-            facts = [{**line.asDict()} for name, line in before.items() if name not in SOURCES]
-        else:
-            def store(fact: tuple[str, DataFrame]) -> dict:
-                name, df = fact
-                folder = f"{base}/{name}/{uuid.uuid4().hex}"
-                df.write.parquet(f"{folder}/table")
-                return {"table_name": name, "folder": folder, "table_rows": spark.read.parquet(f"{folder}/table").count()}
-            facts = list(pool.map(store, _facts(spark, root, lambda name: spark.read.parquet(f"{done[name]['folder']}/table")).items()))
-    names = [column.split()[0] for column in RUN_COLUMNS.split(", ")]
-    rows = [tuple({**line, "run": run + 1}.get(name) for name in names) for line in [*done.values(), *facts]]
-    spark.createDataFrame(rows, RUN_COLUMNS).coalesce(1).write.mode("append").parquet(f"{base}/runs")
+        loaded = [*pool.map(run.load, SOURCES), *pool.map(run.load_whole, WHOLE)]
+        run.now.update(zip([*SOURCES, *WHOLE], loaded))
+        for facts in ([name for name in FACTS if name != "receipt_fact"], ["receipt_fact"]):     # receipts refer to enrollments
+            run.now.update(zip(facts, pool.map(run.build, facts)))
+    run.commit()
 
 
 def refresh_warehouse(spark: SparkSession, root: str, base: str | None = None, first_until: str = "2025-03-01") -> DataFrame:
@@ -129,9 +263,10 @@ def refresh_warehouse(spark: SparkSession, root: str, base: str | None = None, f
     base = base or scratch_path(spark, "warehouse")
     refresh(spark, root, base, until=first_until)
     refresh(spark, root, base)
+    rows = F.aggregate("state.buckets", F.lit(0).cast("bigint"), lambda total, bucket: total + bucket["rows"])
 
-    def of_run(number: int, column: str):
-        return F.max(F.when(F.col("run") == number, F.col(column)))
+    def of_run(number: int, column):
+        return F.max(F.when(F.col("run") == number, column))
 
-    return stored_runs(spark, base).groupBy("table_name").agg(
-        of_run(1, "table_rows").alias("rows_first"), of_run(2, "table_rows").alias("rows_final"), of_run(2, "rows_read").alias("rows_read"))
+    return stored_runs(spark, base).filter(F.col("table_name").isin(REPORTED)).groupBy("table_name").agg(
+        of_run(1, rows).alias("rows_first"), of_run(2, rows).alias("rows_final"), of_run(2, F.col("rows_read")).alias("rows_read"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,3 +97,9 @@ def test_superseded_rows_leave_one_row_per_key(spark, sf001):
     leads, deals = {(r.tenant, r.lead_id) for r in paired}, {(r.tenant, r.deal_id) for r in paired}
     assert not [r for r in rows if not r.deal_id and (r.tenant, r.lead_id) in leads]
     assert not [r for r in rows if not r.lead_id and (r.tenant, r.deal_id) in deals]
+
+
+def test_links_read_only_their_columns(spark, sf001):
+    plan = crm.reconcile_any_links(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    read = set(re.findall(r"(\w+):", " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))))
+    assert read <= {"id", "tenant", "id_lead", "deal_link", "name", "modified_time", "linea_de_negocio"}

@@ -29,14 +29,14 @@ def test_matches_reference_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
-FACT_SCHEMA = ("enrollment_code string, enroll_group_id bigint, product_code string, vertical string, "
+FACT_SCHEMA = ("tenant string, enrollment_code string, enroll_group_id bigint, product_code string, vertical string, "
                "status string, modality string, enrollment_date date, net_amount decimal(18,2), "
                "billed_amount decimal(18,2), recognition_start date, recognition_end date, "
                "start_date date, end_date date")
 
 
 def _fact(spark, rows):
-    return spark.createDataFrame(rows, FACT_SCHEMA)
+    return spark.createDataFrame([("S1", *row) for row in rows], FACT_SCHEMA)
 
 
 def test_accrual_worked_examples(spark):

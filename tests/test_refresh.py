@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import pathlib
+
 from pyspark.sql import functions as F
 
 from aulamart.operators.dimensions import store_members
 from aulamart.plans import calls, crm, finance, legacy, refresh, sis
 from aulamart.session import scratch_path
+from aulamart.sources.tables import Extracts
 
 WHOLE_LOADS = {
     "load_calls": calls.load_calls, "load_crm_leads": crm.load_crm_leads, "load_crm_deals": crm.load_crm_deals,
@@ -18,19 +22,68 @@ WHOLE_LOADS = {
 }
 
 
+def _same(got, want):
+    return got.columns == want.columns and got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+def _files(base):
+    return {str(path): path.stat().st_mtime_ns for path in pathlib.Path(base).rglob("*.parquet")}
+
+
 def test_runs_end_in_the_tables_of_a_whole_load(spark, sf0001):
     base = scratch_path(spark, "test-warehouse")
     out = {r.table_name: r for r in refresh.refresh_warehouse(spark, sf0001, base).collect()}
     assert set(out) == set(WHOLE_LOADS)
     assert all((r.rows_read is None) == (name not in refresh.SOURCES) for name, r in out.items())
-    second = {r.table_name: r for r in refresh.stored_runs(spark, base).filter("run = 2").collect()}
     for name, whole in WHOLE_LOADS.items():
-        got, want = spark.read.parquet(f"{second[name].folder}/table"), whole(spark, sf0001)
-        assert got.columns == want.columns and got.exceptAll(want).count() == 0 == want.exceptAll(got).count(), name
+        got = refresh.read_table(spark, base, name)
+        assert _same(got, whole(spark, sf0001)), name
         assert out[name].rows_final == got.count()
+    assert _same(refresh.read_lead_deal_table(spark, base), crm.lead_deal_table(spark, sf0001))
+    _, before = refresh.stored_tables(spark, base)
+    files = _files(base)
     refresh.refresh(spark, sf0001, base)
-    for line in refresh.stored_runs(spark, base).filter("run = 3").collect():
-        assert not line.rows_read and (line.folder, line.mark) == (second[line.table_name].folder, second[line.table_name].mark)
+    last, after = refresh.stored_tables(spark, base)
+    assert last == 3 and {name: (t.state, t.mark) for name, t in before.items()} == {name: (t.state, t.mark) for name, t in after.items()}
+    assert len(_files(base)) == len(files) + 1         # the line that says so
+
+
+def test_a_day_rewrites_only_its_buckets(spark, sf001):
+    base = scratch_path(spark, "test-buckets")
+    refresh.refresh(spark, sf001, base, until="2025-05-10", bucket_rows=100)
+    _, before = refresh.stored_tables(spark, base)
+    files = _files(base)
+    refresh.refresh(spark, sf001, base, until="2025-05-11", bucket_rows=100)
+    _, after = refresh.stored_tables(spark, base)
+    assert files.items() <= _files(base).items()
+    for name in ("load_calls", "call_fact", "load_crm_leads", "leads_with_deals"):
+        old, new = before[name].state.buckets, after[name].state.buckets
+        kept = [bucket for bucket in new if new[bucket] == old.get(bucket)]
+        assert len(new) > 10 and len(new) / 2 < len(kept) < len(new), name
+    delivered = Extracts(sf001, until="2025-05-11")
+    for name in ("load_calls", "load_crm_leads", "call_fact", "enrollment_fact", "receipt_fact"):
+        assert _same(refresh.read_table(spark, base, name), WHOLE_LOADS[name](spark, delivered)), name
+    assert _same(refresh.read_lead_deal_table(spark, base), crm.lead_deal_table(spark, delivered))
+    stamped = refresh.read_table(spark, base, "load_calls", stamps=True)
+    changed = stamped.filter(F.col("updated_stamp") == "2025-05-11")
+    assert 0 < changed.count() < stamped.count() / 10 and stamped.filter("created_stamp > updated_stamp").isEmpty()
+
+
+def test_facts_follow_what_they_refer_to(spark, tmp_path, sf0001):
+    for name in [*{source.raw for source in refresh.SOURCES.values()}, "countries", "sis_programs"]:
+        os.symlink(f"{sf0001}/{name}.parquet", tmp_path / f"{name}.parquet")
+    base = str(tmp_path / "warehouse")
+    refresh.refresh(spark, str(tmp_path), base, bucket_rows=50)
+    countries = spark.read.parquet(f"{sf0001}/countries.parquet").withColumn("id", F.when(F.col("iso2") == "MX", 9999).otherwise(F.col("id")).cast("bigint"))
+    changed = tmp_path / "changed"
+    changed.mkdir()
+    for path in tmp_path.glob("*.parquet"):
+        if path.name != "countries.parquet":
+            os.symlink(path.resolve(), changed / path.name)
+    countries.write.parquet(str(changed / "countries.parquet"))
+    refresh.refresh(spark, str(changed), base)
+    fact = refresh.read_table(spark, base, "call_fact")
+    assert fact.filter("country_id = 9999").count() > 0 and _same(fact, calls.call_fact(spark, str(changed)))
 
 
 def test_members_keep_their_keys_and_stamps(spark):
