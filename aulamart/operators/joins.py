@@ -174,3 +174,18 @@ def lookup_aggregate(df: DataFrame, other: DataFrame, key: str, agg: Column, nam
 def attach_constants(df: DataFrame, values: dict[str, object]) -> DataFrame:
     """Attach constant columns as literals, without a join."""
     return df.withColumns({k: F.lit(v) for k, v in values.items()})
+
+
+def lookup_version(fact: DataFrame, history: DataFrame, key: str, day: str, values: Sequence[str],
+                   valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """``fact`` with the ``values`` that its ``key`` had on ``day``, from a type-2 history; NULL if none held then.
+
+    Both bounds of a version belong to it, and an open end is NULL. The history becomes one row per
+    key with its versions in order, so no row is joined with all of them, nor multiplied. Of
+    versions that overlap the later one counts.
+    """
+    versions = (history.filter(F.col(key).isNotNull() & F.col(valid_from).isNotNull()).groupBy(F.col(key).alias("_lk"))
+                .agg(F.sort_array(F.collect_list(F.struct(valid_from, valid_to, *values))).alias("_versions")))
+    held = F.filter("_versions", lambda v: (v[valid_from] <= F.col(day)) & (v[valid_to].isNull() | (v[valid_to] >= F.col(day))))
+    joined = fact.join(versions, F.col(key) == F.col("_lk"), "left").withColumn("_version", F.try_element_at(held, F.lit(-1)))
+    return joined.select(*[F.col(f"`{c}`") for c in fact.columns if c not in values], *[F.col(f"_version.{v}").alias(v) for v in values])

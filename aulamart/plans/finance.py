@@ -77,17 +77,19 @@ def enrollment_fact(spark: SparkSession, root: str) -> DataFrame:
 
 # --- accrual ---------------------------------------------------------------------------
 
-_WINDOW_COLS = {"recognition_start": "recognition_start", "recognition_end": "recognition_end",
+# Product columns that say over which days revenue is recognised.
+WINDOW_COLUMNS = {"recognition_start": "recognition_start", "recognition_end": "recognition_end",
                 "start_date": "start_date", "end_date": "end_date", "vertical": "vertical"}
 
 
-def accrual_charges(fact: DataFrame) -> DataFrame:
+def accrual_charges(fact: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Charges to recognise: tuition (net) and, when positive, other fees (billed − net).
 
-    Needs the fact with the product window columns (see ``_WINDOW_COLS``). Suspended
+    Needs the fact with the product window columns (see ``WINDOW_COLUMNS``). Suspended
     enrollments are skipped. Other fees and online products fall on the enrollment date;
     otherwise each bound is the recognition date, else the course date, else the
-    enrollment date. ``daily_amount`` = amount ÷ days, rounded half-up to cents.
+    enrollment date. ``daily_amount`` = amount ÷ days, rounded half-up to cents. ``carry`` names
+    further columns of the fact to keep.
     """
     active = fact.filter(F.coalesce(F.upper(F.trim("status")) != SUSPENDED, F.lit(True)))
     charges = active.select(
@@ -107,11 +109,12 @@ def accrual_charges(fact: DataFrame) -> DataFrame:
             .withColumn("daily_amount", F.round(F.try_divide(F.col("amount"), F.col("days")), 2).cast(MONEY))
             .select("enrollment_code", "tenant", "enrollment_date", "enroll_group_id", "product_code", "vertical", "charge_type",
                     F.col("start_date_").alias("start_date"), F.col("end_date_").alias("end_date"),
-                    "days", "amount", "daily_amount", "modality"))
+                    "days", "amount", "daily_amount", "modality", *carry))
 
 
-def _charges(spark: SparkSession, root: str) -> DataFrame:
-    fact = enrollment_fact_table(_enrollments(spark, root), _programs(spark, root), _WINDOW_COLS)
+def charges_to_recognise(spark: SparkSession, root: str) -> DataFrame:
+    """Charges of all enrollments with their recognition windows."""
+    fact = enrollment_fact_table(_enrollments(spark, root), _programs(spark, root), WINDOW_COLUMNS)
     return accrual_charges(fact)
 
 
@@ -122,7 +125,7 @@ def accrual_days(charges: DataFrame) -> DataFrame:
 
 def daily_accrual(spark: SparkSession, root: str) -> DataFrame:
     """Tuition and other fees of each enrollment spread over the days of their window."""
-    return accrual_days(_charges(spark, root)).select(
+    return accrual_days(charges_to_recognise(spark, root)).select(
         "enrollment_code", "charge_type", "accrual_date", "start_date", "end_date", "days",
         "amount", "daily_amount", "modality")
 
@@ -150,7 +153,7 @@ def accrual_control_totals(spark: SparkSession, root: str) -> DataFrame:
     The accrued sum is daily amount × days, exactly the sum of the day rows, computed without
     expanding them; charges with no day rows are left out, as they accrue nothing.
     """
-    c = _charges(spark, root).filter(
+    c = charges_to_recognise(spark, root).filter(
         F.col("start_date").isNotNull() & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date")))
     accrued = (F.col("daily_amount") * F.col("days")).cast(MONEY)
     return c.select("enrollment_code", "charge_type", F.col("amount").alias("booked"),
@@ -160,7 +163,7 @@ def accrual_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def fiscal_quarter_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Recognised revenue per fiscal year, fiscal quarter, vertical and charge type."""
-    m = accrual_months(_charges(spark, root))
+    m = accrual_months(charges_to_recognise(spark, root))
     return (m.groupBy(fiscal_year_of(F.col("month")).alias("fiscal_year"),
                       fiscal_quarter_of(F.col("month")).alias("fiscal_quarter"), "vertical", "charge_type")
             .agg(F.sum("month_revenue").cast(MONEY).alias("revenue"),
@@ -169,7 +172,7 @@ def fiscal_quarter_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 def accrual_by_fiscal_month_product(spark: SparkSession, root: str) -> DataFrame:
     """Recognised revenue per fiscal month, product and charge type, with day and enrollment counts."""
-    m = accrual_months(_charges(spark, root))
+    m = accrual_months(charges_to_recognise(spark, root))
     return (m.groupBy(fiscal_year_of(F.col("month")).alias("fiscal_year"),
                       fiscal_month_of(F.col("month")).alias("fiscal_month"), "product_code", "charge_type")
             .agg(F.sum("month_revenue").cast(MONEY).alias("revenue"),
@@ -184,7 +187,7 @@ def deferred_revenue(spark: SparkSession, root: str) -> DataFrame:
     that have no day in their window, or whose enrollment has no date, are left out. Months without
     movements carry the balance on; cents lost by rounding daily amounts stay in it.
     """
-    charges = _charges(spark, root).filter(F.col("enrollment_date").isNotNull() & (F.col("start_date") <= F.col("end_date")))
+    charges = charges_to_recognise(spark, root).filter(F.col("enrollment_date").isNotNull() & (F.col("start_date") <= F.col("end_date")))
     zero = F.lit(0).cast("decimal(28,2)")
     booked = charges.select("tenant", F.trunc("enrollment_date", "month").alias("month"),
                             F.col("amount").cast("decimal(28,2)").alias("booked"), zero.alias("recognised"))

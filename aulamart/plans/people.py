@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.operators.graph import connected_components
+from aulamart.operators.matching import similar_texts
+from aulamart.plans.sis import load_sis_students
 from aulamart.session import cut_lineage
 from aulamart.sources.tables import read_raw
 
@@ -48,3 +50,16 @@ def link_people(spark: SparkSession, root: str) -> DataFrame:
                .unionByName(shaped("sis_students", "student", F.concat("tenant", F.col("student_id").cast("string")), "student_email", "student_phone")))
     return link_records(records).select(F.substring_index("record", ":", 1).alias("source"),
                                         F.expr("substring(record, instr(record, ':') + 1)").alias("record_id"), "person_id", "records")
+
+
+def student_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of students in capitals with single spaces, and how many students bear each."""
+    name = F.regexp_replace(F.upper(F.trim("full_name")), " +", " ")
+    students = load_sis_students(spark, root).select(name.alias("name"), "tenant", "student_id").filter("name != ''")
+    return students.groupBy("name").agg(F.countDistinct("tenant", "student_id").alias("students"))
+
+
+def find_names(typed: DataFrame, names: DataFrame, most: int = 2) -> DataFrame:
+    """The students' names that each ``typed_name`` may mean: those at most ``most`` typing errors away."""
+    typed = typed.select("typed_name").distinct()
+    return similar_texts(typed, names, "typed_name", "name", most).join(names, "name").select("typed_name", "name", "distance", "students")

@@ -67,7 +67,7 @@ def test_accrual_worked_examples(spark):
 
 def test_month_overlaps_equal_day_rows(spark, sf001):
     """Revenue per month from overlaps equals the sum of the materialised day rows."""
-    charges = finance._charges(spark, sf001)
+    charges = finance.charges_to_recognise(spark, sf001)
     months = finance.accrual_months(charges).groupBy("enrollment_code", "charge_type", "month").agg(
         F.sum("month_revenue").alias("r"), F.sum("month_days").alias("n"))
     days = finance.accrual_days(charges).groupBy(
