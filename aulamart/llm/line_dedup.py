@@ -4,6 +4,9 @@ A run of lines with at least ten words is rare enough to tell that documents ove
 run leads from every later document to the first one that has it, so a passage that very many
 documents share makes one pair for each of them, not one for every two. The lines of a pair are
 aligned by patience diff, and the common blocks go from the later document.
+
+Runs are as short as ten words allow, seen from their first or from their last line. Any longer
+common block is covered by such runs, so it goes whole, even if no single earlier document has all of it.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ BLOCK_WORDS = 10
 
 
 def _line_runs(part: text.Texts) -> list[pa.Array]:
-    """Of every line with words: its number, a hash and count of its words, and a hash of each shortest rare run."""
+    """Of every line with words: its number, a hash and count of its words; and hashes of the shortest rare runs."""
     starts = np.union1d(part.bounds[:-1], np.flatnonzero(part.data == ord("\n")) + 1)
     starts = starts[starts < len(part.data)]
     row = np.searchsorted(part.bounds, starts, "right") - 1
@@ -38,16 +41,21 @@ def _line_runs(part: text.Texts) -> list[pa.Array]:
     place = np.arange(len(found.hashes)) - np.repeat(first, words)
     hashes = np.add.reduceat(text.mix(found.hashes + text.mix(place)), first) if len(first) else np.zeros(0, np.uint64)
     before = np.concatenate(([0], np.cumsum(words)))
-    upto = np.searchsorted(before, before[:-1] + BLOCK_WORDS)      # the run from each line ends here
     bounds = np.searchsorted(row, np.arange(len(part.bounds)))
-    whole = upto <= bounds[row + 1]
-    runs = np.zeros(len(row), np.uint64)
+    lines = np.arange(len(row))
+    upto = np.searchsorted(before, before[:-1] + BLOCK_WORDS)      # the run from each line ends here
+    since = np.searchsorted(before, before[1:] - BLOCK_WORDS, "right") - 1      # and the run up to each line starts here
+    forward = upto <= bounds[row + 1]
+    backward = since >= bounds[row]
+    backward[backward] = upto[since[backward]] != lines[backward] + 1           # the others are runs from their first line
+    first, last = np.concatenate([lines[forward], since[backward]]), np.concatenate([upto[forward], lines[backward] + 1])
+    runs = np.zeros(len(first), np.uint64)
     for i in range(BLOCK_WORDS):
-        inside = np.flatnonzero(whole & (np.arange(len(row)) + i < upto))
-        runs[inside] = text.mix(runs[inside] * np.uint64(3) + hashes[inside + i])
-    counts = np.diff(bounds)
+        inside = np.flatnonzero(first + i < last)
+        runs[inside] = text.mix(runs[inside] * np.uint64(3) + hashes[first[inside] + i])
+    counts, order = np.diff(bounds), np.argsort(row[first], kind="stable")
     return [text.lists(number, counts, pa.int32()), text.lists(hashes.view(np.int64), counts, pa.int64()), text.lists(words, counts, pa.int32()),
-            text.lists(runs[whole].view(np.int64), text.count_within(whole, bounds), pa.int64())]
+            text.lists(runs[order].view(np.int64), np.bincount(row[first], minlength=len(counts)), pa.int64())]
 
 
 def _rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -87,11 +95,27 @@ def patience_pairs(a: list[int], b: list[int], free: list[bool]) -> list[tuple[i
     return pairs
 
 
+def shortest_runs(words: list[int], least: int) -> list[tuple[int, int]]:
+    """The shortest runs of lines with ``least`` words from each line and up to each line, as start and end."""
+    runs, start, total = set(), 0, 0
+    for end, count in enumerate(words, 1):
+        total += count
+        while total - words[start] >= least:
+            if total - count < least:                             # no earlier end would do for this line
+                runs.add((start, end))
+            total -= words[start]
+            start += 1
+        if total >= least:
+            runs.add((start, end))
+    return sorted(runs)
+
+
 def common_lines(a: list[int], b: list[int], words: list[int], least: int = BLOCK_WORDS) -> list[int]:
     """Positions of ``b`` in blocks that ``a`` has too and that hold at least ``least`` words.
 
     What one alignment leaves over is aligned again, so moved passages are found as well. Lines
-    that are never unique are compared last, each with the places of the first one in ``a``.
+    that are never unique are compared next, each with the places of the first one in ``a``. A common
+    block that others have cut up is completed at last.
     """
     free, found = [True] * len(b), []
 
@@ -119,7 +143,13 @@ def common_lines(a: list[int], b: list[int], words: list[int], least: int = BLOC
                 end += 1
             take([(i + k, j + k) for k in range(end - j)])
         j = max(end, j + 1)
-    return sorted(found)
+    gone = set(found)
+    cut = [run for run in shortest_runs(words, least) if not gone.issuperset(range(*run)) and all(line in places for line in b[slice(*run)])]
+    blocks = {size: set(zip(*(a[k:] for k in range(size)))) for size in {end - start for start, end in cut}}
+    for start, end in cut:
+        if tuple(b[start:end]) in blocks[end - start]:
+            gone.update(range(start, end))
+    return sorted(gone)
 
 
 def _align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,15 @@
 """Join documents that share most of their runs of five words.
 
-Candidates come from a MinHash forest. Each tree sorts documents by a few minima of their hashed
-runs, one after the other, and documents with a common prefix are candidates. The prefix is
-shortened until pairs at the least similarity are met with the wanted probability. Candidates
-that hang together are then compared exactly, once, wherever they met.
+Candidates come from a MinHash forest. Each tree is a trie of labels, the least hashes of a
+document's runs, and is kept as a sorted column: documents with a common prefix stand together.
+Matched prefixes start at full length. They are shortened until pairs as similar as those found
+next to each other are met often enough. Documents that share a prefix are then compared exactly.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,13 +25,23 @@ SIMILAR = 0.8
 TREES = 16
 DEPTH = 8
 RECALL = 0.999
+#: Bytes of one label.
+LABEL = 2
 #: Runs of words compared at once between two blocks.
 COLUMNS = 4096
+#: Other blocks that a task compares with its own, about.
+VISITORS = 4
+
+
+def recall(similar: np.ndarray, depth: int, trees: int = TREES) -> np.ndarray:
+    """How likely pairs this similar share a prefix of ``depth`` labels in some tree."""
+    return 1 - (1 - similar**depth) ** trees
 
 
-def matched_depth(similar: float, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> int:
-    """The longest prefix at which a pair this similar meets in some tree often enough."""
-    while depth > 1 and 1 - (1 - similar**depth) ** trees < recall:
+def matched_depth(similar: np.ndarray, pairs: np.ndarray, target: float = RECALL) -> int:
+    """The longest prefix by which so many ``pairs`` of each similarity meet often enough on average."""
+    depth = DEPTH
+    while depth > 1 and len(similar) and np.average(recall(similar, depth), weights=pairs) < target:
         depth -= 1
     return depth
 
@@ -50,25 +62,30 @@ def word_runs(part: text.Texts) -> tuple[np.ndarray, np.ndarray]:
     return hashes, bounds
 
 
-def _sketches(trees: int, depth: int):
-    """A function from texts to a fingerprint of their runs, their number, and a prefix for each tree."""
-    factors = text.multipliers(trees * depth + 1)[1:].reshape(trees, depth)
+def _sketch(part: text.Texts) -> list[pa.Array]:
+    """A fingerprint of each text's runs, their number, and its labels, tree after tree."""
+    runs, bounds = word_runs(part)
+    filled = np.flatnonzero(np.diff(bounds))
+    total = lambda x: np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)))[bounds]).view(np.int64)
+    labels = np.zeros((len(bounds) - 1, TREES * DEPTH), ">u2")
+    for i, factor in enumerate(text.multipliers(TREES * DEPTH + 1)[1:] if len(filled) else []):
+        labels[filled, i] = text.mix(np.minimum.reduceat(runs * factor, bounds[:-1][filled])) & np.uint64(0xFFFF)
+    return [pa.array(total(runs)), pa.array(total(text.mix(runs))), pa.array(np.diff(bounds)), pa.array([row.tobytes() for row in labels], pa.binary())]
 
-    def sketch(part: text.Texts) -> list[pa.Array]:
-        runs, bounds = word_runs(part)
-        filled = np.flatnonzero(np.diff(bounds))
-        total = lambda x: np.diff(np.concatenate((np.zeros(1, np.uint64), np.cumsum(x, dtype=np.uint64)))[bounds]).view(np.int64)
-        prefixes = np.zeros((len(filled), trees), np.uint64)
-        for tree in range(trees if len(filled) else 0):
-            for factor in factors[tree]:
-                least = np.minimum.reduceat(runs * factor, bounds[:-1][filled])
-                prefixes[:, tree] = text.mix(prefixes[:, tree] * np.uint64(3) + least)
-        counts = np.zeros(len(bounds) - 1, np.int64)
-        counts[filled] = trees
-        return [pa.array(total(runs)), pa.array(total(text.mix(runs))), pa.array(np.diff(bounds)),
-                text.lists(prefixes.ravel().view(np.int64), counts, pa.int64())]
 
-    return sketch
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many labels each set has in common with the next one in the sorted order of the first tree."""
+    for batch in batches:
+        if batch.num_rows > 1:
+            labels = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint16).reshape(batch.num_rows, -1)
+            yield pa.RecordBatch.from_arrays([pa.array((labels[1:] == labels[:-1]).sum(axis=1))], ["equal"])
+
+
+def _found_similarities(sets: DataFrame, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similarities from ``similar`` on, as estimated from labels, and how many neighbours in the first tree have each."""
+    in_order = sets.select("labels").repartitionByRange("labels").sortWithinPartitions("labels").mapInArrow(_neighbours, "equal bigint")
+    found = in_order.where(F.col("equal") >= similar * TREES * DEPTH).groupBy("equal").count().collect()      # one row for each number of labels at most
+    return np.array([row["equal"] for row in found]) / (TREES * DEPTH), np.array([row["count"] for row in found])
 
 
 def similar_pairs(home: pa.RecordBatch, guests: pa.RecordBatch | None, similar: float) -> tuple[np.ndarray, np.ndarray]:
@@ -100,11 +117,42 @@ def similar_pairs(home: pa.RecordBatch, guests: pa.RecordBatch | None, similar:
     return np.nonzero(near if guests is not None else np.triu(near, 1))
 
 
-def _candidates(sets: DataFrame) -> DataFrame:
-    """Groups ``(node, component)`` of sets that share a prefix in some tree, or hang together by such."""
-    prefixes = sets.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
-    shared = cut_lineage(prefixes.groupBy("tree", "prefix").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "prefixes")
-    return connected_components(prefixes.join(shared, ["tree", "prefix"]), "node", "first")
+def _compared(home: pa.RecordBatch, guests: pa.RecordBatch | None, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of a block and its guests; only one task compares the block within itself."""
+    if guests is None and not home.column("within")[0].as_py():
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return similar_pairs(home, guests, similar)
+
+
+def _matched_prefixes(sets: DataFrame, depth: int) -> DataFrame:
+    """Each set's prefix of ``depth`` labels in every tree, where another set has the same."""
+    cut = [F.xxhash64(F.lit(tree), F.substring("labels", tree * DEPTH * LABEL + 1, depth * LABEL)) for tree in range(TREES)]
+    prefixes = sets.select("node", F.explode(F.array(*cut)).alias("prefix"))
+    shared = cut_lineage(prefixes.groupBy("prefix").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"), "prefixes")
+    return cut_lineage(prefixes.join(shared, "prefix"), "matched-prefixes")
+
+
+def _visits(matched: DataFrame) -> DataFrame:
+    """Where each set is compared: ``node``, ``component`` and ``visits`` to the blocks of sets that hang together by prefixes.
+
+    Nearly always that is one block. Sets of several blocks visit only those in which a set has one
+    of their prefixes. Of two blocks that meet, either may be the host, so that all have about the
+    same number of guests, and the guests of a block are dealt among several tasks.
+    """
+    groups = cut_lineage(connected_components(matched, "node", "first"), "candidates")
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / links.BLOCK_ROWS).alias("blocks"))
+    placed = cut_lineage(groups.join(sizes, "component").select("node", "component", F.pmod(F.xxhash64("node"), F.col("blocks")).alias("own"),
+                                                                F.ceil(F.col("blocks") / (2 * VISITORS)).alias("parts")), "blocks")
+    held = matched.select("node", "prefix").join(placed.where("parts > 1 or own > 0").select("component").distinct().join(placed, "component"), "node")
+    others = held.groupBy("prefix").agg(F.collect_set("own").alias("others")).where("size(others) > 1")
+    host = F.when((F.col("own") + F.col("block")) % 2 == 0, F.greatest("own", "block")).otherwise(F.least("own", "block"))
+    met = (held.join(others, "prefix").select("node", "own", "parts", F.explode("others").alias("block"))
+           .where((F.col("block") != F.col("own")) & (host == F.col("block"))).distinct())
+    guest = F.struct("block", (F.col("own") % F.col("parts")).alias("part"), F.lit(True).alias("guest"), F.lit(False).alias("within"))
+    guests = met.groupBy("node").agg(F.collect_list(guest).alias("guests"))
+    home = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1),
+                       lambda part: F.struct(F.col("own").alias("block"), part.alias("part"), F.lit(False).alias("guest"), (part == 0).alias("within")))
+    return placed.join(guests, "node", "left").select("node", "component", F.when(F.col("guests").isNull(), home).otherwise(F.concat(home, "guests")).alias("visits"))
 
 
 def group_documents(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -118,22 +166,18 @@ def group_documents(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """
     sketches = cut_lineage(text.with_columns(
         docs.select("doc_id", "text", F.md5("text").alias("digest")), "text", ["doc_id", "digest"],
-        _sketches(TREES, matched_depth(similar)), "f1 bigint, f2 bigint, runs bigint, prefixes array<bigint>"), "sketches")
+        _sketch, "f1 bigint, f2 bigint, runs bigint, labels binary"), "sketches")
     sets = cut_lineage(
         sketches.where("runs > 0").groupBy("f1", "f2")
-        .agg(F.count("*").alias("weight"), F.min(F.struct("doc_id", "digest")).alias("first"), F.min("prefixes").alias("prefixes"))
+        .agg(F.count("*").alias("weight"), F.min(F.struct("doc_id", "digest")).alias("first"), F.min("labels").alias("labels"))
         .withColumn("node", F.monotonically_increasing_id()), "sets")
-    groups = cut_lineage(_candidates(sets), "candidates")
-    blocks = groups.groupBy("component").agg(F.ceil(F.count("*") / links.BLOCK_ROWS).alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
-    wanted = cut_lineage(groups.join(blocks, "component").join(sets.select("node", "weight", "first"), "node")
-                         .select("node", "weight", "component", own.alias("own"), F.col("first.doc_id").alias("id"), F.col("first.digest").alias("of")), "wanted")
+    visits = _visits(_matched_prefixes(sets, matched_depth(*_found_similarities(sets, similar))))
+    wanted = cut_lineage(visits.join(sets.select("node", "weight", "first"), "node")
+                         .select("node", "weight", "component", "visits", F.col("first.doc_id").alias("id"), F.col("first.digest").alias("of")), "wanted")
     texts = docs.select("doc_id", "text", F.md5("text").alias("digest"))
     rows = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")))
-            .dropDuplicates(["id", "of"])
-            .select("node", "weight", "component", "own", "text", F.explode(F.sequence(F.lit(0).cast("bigint"), "own")).alias("block"))
-            .withColumn("guest", F.col("block") != F.col("own")).drop("own"))
-    found = cut_lineage(links.link_blocks(rows, ["component", "block"], lambda home, guests: similar_pairs(home, guests, similar)), "text-links")
+            .dropDuplicates(["id", "of"]).select("node", "weight", "component", "text", F.inline("visits")))
+    found = cut_lineage(links.link_blocks(rows, ["component", "block", "part"], lambda home, guests: _compared(home, guests, similar)), "text-links")
     classes = cut_lineage(connected_components(found, "node", "least"), "classes")
     sets = (sets.select("node", "f1", "f2", "weight", "first").join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
             .join(classes, "node", "left").withColumn("component", F.coalesce("component", "node")))

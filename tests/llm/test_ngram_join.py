@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aulamart.llm import links, ngram_join
 
@@ -63,5 +64,29 @@ def test_no_rows(spark):
     assert ngram_join.group_documents(docs).count() == 0 and ngram_join.keep_one_of_each(docs).count() == 0
 
 
-def test_depth_meets_recall():
-    assert ngram_join.matched_depth(0.8) == 4 and ngram_join.matched_depth(1.0) == 8 and ngram_join.matched_depth(0.1) == 1
+def test_prefixes_shorten_until_recall_is_met():
+    assert [ngram_join.matched_depth(np.array(similar), np.ones(len(similar))) for similar in ([0.8], [1.0], [0.1], [0.9, 0.9, 0.8], [])] == [4, 8, 1, 5, 8]
+
+
+def test_labels_tell_how_similar_neighbours_are(spark):
+    rng = random.Random(3)
+    texts = []
+    for _ in range(300):
+        base = [str(rng.randrange(10**6)) for _ in range(200)]
+        texts += [" ".join(base), " ".join([*base[:188], *(str(rng.randrange(10**6)) for _ in range(12))])]
+    sketches = ngram_join.text.with_columns(spark.createDataFrame([(t,) for t in texts], "text string"), "text", [], ngram_join._sketch,
+                                            "f1 bigint, f2 bigint, runs bigint, labels binary")
+    found, pairs = ngram_join._found_similarities(sketches, 0.8)
+    assert pairs.sum() > 150 and abs(np.average(found, weights=pairs) - 184 / 208) < 0.02
+
+
+def test_tasks_share_a_large_group(spark, monkeypatch):
+    monkeypatch.setattr(links, "BLOCK_ROWS", 10)
+    matched = spark.range(400).selectExpr("id as node", "explode(array(1, 2 + id % 3)) as prefix", "0L as first")
+    visits = ngram_join._visits(matched).select("node", F.inline("visits"))
+    sizes = [row["count"] for row in visits.groupBy("block", "part").count().collect()]
+    assert max(sizes) <= 3 * np.median(sizes)
+    home = visits.where("within").selectExpr("node", "block as home")
+    met = visits.where("guest").join(home, "node").select(F.least("home", "block"), F.greatest("home", "block"), "node")
+    blocks = home.select("home").distinct().count()
+    assert home.count() == 400 and met.drop("node").distinct().count() == blocks * (blocks - 1) / 2
