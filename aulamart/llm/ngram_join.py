@@ -29,6 +29,8 @@ RECALL = 0.999
 LABEL = 2
 #: Runs of words compared at once between two blocks.
 COLUMNS = 4096
+#: Candidates whose hashed ids are few enough to be sent to all executors: 64 MB there.
+SENT_IDS = 1 << 22
 #: Other blocks that a task compares with its own, about.
 VISITORS = 4
 
@@ -175,6 +177,9 @@ def group_documents(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     wanted = cut_lineage(visits.join(sets.select("node", "weight", "first"), "node")
                          .select("node", "weight", "component", "visits", F.col("first.doc_id").alias("id"), F.col("first.digest").alias("of")), "wanted")
     texts = docs.select("doc_id", "text", F.md5("text").alias("digest"))
+    if wanted.count() <= SENT_IDS:                                # then texts that are no candidates never move
+        ids = F.broadcast(wanted.select(F.xxhash64("id", "of").alias("candidate")).distinct())
+        texts = texts.join(ids, F.xxhash64("doc_id", "digest") == ids.candidate, "left_semi")
     rows = (texts.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("digest") == F.col("of")))
             .dropDuplicates(["id", "of"]).select("node", "weight", "component", "text", F.inline("visits")))
     found = cut_lineage(links.link_blocks(rows, ["component", "block", "part"], lambda home, guests: _compared(home, guests, similar)), "text-links")
