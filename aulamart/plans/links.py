@@ -55,10 +55,10 @@ def audit_source_links(spark: SparkSession, root: str, quarantine: str | None =
     checked = cut_lineage(reduce(DataFrame.unionByName, checks), "links")
     checked.filter("state = 'broken'").select("link", "row").write.mode("append").parquet(
         quarantine or f"{scratch_path(spark, 'quarantine')}/broken_links")
+    states = {name: F.count_if(F.col("state") == name).alias(name) for name in ("unlinked", "broken")}
+    counts = checked.groupBy("link").agg(F.count("*").alias("checked"), *states.values())
     names = spark.createDataFrame([(link[0],) for link in LINKS], "link string")
-    return names.join(checked, "link", "left").groupBy("link").agg(
-        F.count("state").alias("checked"), F.count_if(F.col("state") == "unlinked").alias("unlinked"),
-        F.count_if(F.col("state") == "broken").alias("broken"))
+    return names.join(counts, "link", "left").fillna(0)
 
 
 # --- reference SQL (DuckDB) for testing the job above -----------------------------------

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from aulamart.plans import budget, legacy
+from aulamart.session import cut_lineage
 from tests.oracle import assert_same
 
 
@@ -34,3 +36,32 @@ def test_flatten_sibling_arrays_multiply(spark):
     assert out.columns == ["id", "tags", "cf_id", "cf_field", "cf_value"]
     counts = {r.id: r["count"] for r in out.groupBy("id").count().collect()}
     assert counts == {1: 6, 2: 1, 3: 1}
+
+
+def test_sales_labels_keep_their_keys(spark, sf001):
+    """Labels of ERP sales are stored first; those of the legacy CRM come later and get the next numbers."""
+    sales = cut_lineage(legacy.unified_sales(spark, sf001), "test-sales")
+    stored = cut_lineage(legacy.sales_label_keys(sales.filter("source = 'erp'")), "test-labels")
+    known = {(r.dimension, r.member): r.member_key for r in stored.collect()}
+    fact = legacy.legacy_sales_fact(spark, sf001, stored)
+    labels = {(r.sale_id, r.source): r for r in sales.select("sale_id", *legacy.SALES_LABELS).collect()}
+    seen = {}
+    for row in fact.collect():
+        for name in legacy.SALES_LABELS:
+            label, key = labels[row.sale_id, row.source][name], row[f"{name}_key"]
+            assert key == -1 if label is None else seen.setdefault((name, label), key) == key
+    assert {label: key for label, key in seen.items() if label in known}.items() <= known.items()
+    new = [key for (name, label), key in seen.items() if name == "source" and (name, label) not in known]
+    assert sorted(new) == list(range(2, 2 + len(new))) and new
+    for name in legacy.SALES_LABELS:
+        keys = [key for (dimension, _), key in seen.items() if dimension == name]
+        assert len(set(keys)) == len(keys)
+
+
+def test_legacy_sales_amounts(spark, sf001):
+    fact = legacy.legacy_sales_fact(spark, sf001)
+    part = lambda name: F.abs(F.coalesce(name, F.lit(0)))
+    right = ((F.col("net_sale") == F.coalesce("amount", F.lit(0)) - part("discount") - part("enrollment_discount"))
+             & (F.col("net_fee") == F.coalesce("enrollment_fee", F.lit(0)) - part("enrollment_discount")))
+    assert fact.filter(~right | right.isNull()).isEmpty() and not fact.filter("enrollment_fee > 0 and discount is not null").isEmpty()
+    assert fact.count() == legacy.unified_sales(spark, sf001).count()
