@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +18,40 @@ from aulamart.sources.tables import read_raw
 PHONE_DIGITS = 9
 
 
-def contact_values(email: Column, phone: Column) -> Column:
-    """What may tie two records together: the e-mail in lower case and the last digits of the phone."""
+def email_value(email: Column) -> Column:
+    """An e-mail address in lower case; NULL if it isn't one."""
     email = F.lower(F.trim(email))
+    return F.when(F.contains(email, F.lit("@")), email)
+
+
+def phone_value(phone: Column) -> Column:
+    """The last digits of a phone number; NULL if it has too few."""
     digits = F.regexp_replace(phone, "[^0-9]", "")
-    return F.array_compact(F.array(F.when(F.contains(email, F.lit("@")), email),
-                                   F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS)))))
+    return F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS)))
+
+
+@dataclass(frozen=True)
+class PersonalTable:
+    """A raw table with one person per row: what its records are called, their key and their contact details."""
+
+    source: str
+    key: str
+    email: str
+    phone: str
+
+    def record(self) -> Column:
+        return F.concat(F.lit(f"{self.source}:"), F.expr(self.key))
+
+    def contact_values(self) -> Column:
+        """What may tie two records together: the e-mail and the phone."""
+        return F.array_compact(F.array(email_value(F.col(self.email)), phone_value(F.col(self.phone))))
+
+
+PERSONAL_TABLES = {
+    "crm_leads": PersonalTable("lead", "id", "email", "mobile"),
+    "crm_contacts": PersonalTable("contact", "id", "email", "phone"),
+    "sis_students": PersonalTable("student", "tenant || cast(student_id as string)", "student_email", "student_phone"),
+}
 
 
 def link_records(records: DataFrame) -> DataFrame:
@@ -41,13 +72,9 @@ def link_records(records: DataFrame) -> DataFrame:
 
 def link_people(spark: SparkSession, root: str) -> DataFrame:
     """Each CRM lead, CRM contact and student with the person it belongs to and that person's number of records."""
-    def shaped(table: str, source: str, key: Column, email: str, phone: str) -> DataFrame:
-        return (read_raw(spark, root, table).filter(key.isNotNull())
-                .select(F.concat(F.lit(source + ":"), key).alias("record"), contact_values(F.col(email), F.col(phone)).alias("values")))
-
-    records = (shaped("crm_leads", "lead", F.col("id"), "email", "mobile")
-               .unionByName(shaped("crm_contacts", "contact", F.col("id"), "email", "phone"))
-               .unionByName(shaped("sis_students", "student", F.concat("tenant", F.col("student_id").cast("string")), "student_email", "student_phone")))
+    records = reduce(DataFrame.unionByName, [
+        read_raw(spark, root, name).select(table.record().alias("record"), table.contact_values().alias("values")).filter("record is not null")
+        for name, table in PERSONAL_TABLES.items()])
     return link_records(records).select(F.substring_index("record", ":", 1).alias("source"),
                                         F.expr("substring(record, instr(record, ':') + 1)").alias("record_id"), "person_id", "records")
 
