@@ -280,17 +280,19 @@ def lead_deal_wide(leads: DataFrame, deals: DataFrame) -> DataFrame:
 
 
 def pair_values(pairs: DataFrame, leads: DataFrame, deals: DataFrame, versions: bool = False) -> DataFrame:
-    """Surviving attributes of lead/deal pairs.
+    """Surviving attributes of lead/deal pairs; all UTM values survive if the deals carry them.
 
     With ``versions``, leads and deals come in several versions, told apart by ``valid_from``, and the
     pairs name theirs in ``lead_from`` and ``deal_from``.
     """
-    lsel = leads.select(F.col("id").alias("lead_id"), *[F.col(v[1]).alias(f"l_{k}") for k, v in SHARED_FIELDS.items()],
+    utm = {f"utm_{u}": (f"utm_{u}", f"utm_{u}") for u in UTM_FIELDS if f"utm_{u}" in deals.columns}
+    shared = SHARED_FIELDS | utm
+    lsel = leads.select(F.col("id").alias("lead_id"), *[F.col(v[1]).alias(f"l_{k}") for k, v in shared.items()],
                         F.col("created_time").alias("lead_created"), F.col("modified_time").alias("l_mod"),
                         F.col("last_name").alias("lead_last_name"), F.col("residence").alias("lead_residence"),
                         F.col("email").alias("lead_email"), F.col("mobile").alias("lead_mobile"),
                         F.col("lead_scoring").alias("lead_scoring"), *([F.col("valid_from").alias("_lead_from")] if versions else []))
-    dsel = deals.select(F.col("id").alias("deal_id"), *[F.col(v[0]).alias(f"d_{k}") for k, v in SHARED_FIELDS.items()],
+    dsel = deals.select(F.col("id").alias("deal_id"), *[F.col(v[0]).alias(f"d_{k}") for k, v in shared.items()],
                         F.col("amount").alias("d_amount"), F.col("discount").alias("d_discount"),
                         F.col("exchange_rate").alias("d_rate"), F.col("probability").alias("d_probability"),
                         F.col("created_time").alias("deal_created"), F.col("modified_time").alias("d_mod"),
@@ -309,7 +311,7 @@ def pair_values(pairs: DataFrame, leads: DataFrame, deals: DataFrame, versions:
               .when(has_deal & stage_d.isin(WON_STAGES), "GANADA").otherwise("ABIERTA"))
     return j.select(
         "tenant", "lead_id", "deal_id", "record_type",
-        *[F.when(has_deal, F.col(f"d_{k}")).otherwise(F.col(f"l_{k}")).alias(k) for k in SHARED_FIELDS],
+        *[F.when(has_deal, F.col(f"d_{k}")).otherwise(F.col(f"l_{k}")).alias(k) for k in shared],
         status.alias("status"),
         F.when(has_deal, F.col("d_amount")).alias("amount"),
         F.when(has_deal, F.col("d_discount")).alias("discount"),
