@@ -12,8 +12,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aulamart.operators.dimensions import UNKNOWN
 from aulamart.operators.merge import drop_superseded
-from aulamart.plans import calls, catalog, crm, finance, reference
+from aulamart.plans import budget, calls, catalog, crm, finance, reference
 from aulamart.session import cut_lineage
 from aulamart.sources import sinks
 from aulamart.sources.tables import read_raw
@@ -38,6 +39,15 @@ DIMENSIONS: list[tuple[str, Callable[[SparkSession, str], DataFrame], list[str],
     ("dim_nacionalidad", reference.nationality_dim, ["id"], "update"),
 ]
 
+# Each fact with its serving table and key.
+FACTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], list[str]]] = {
+    "fct_matricula": (finance.enrollment_fact, ["enrollment_code"]),
+    "fct_recibos": (finance.receipt_fact, ["receipt_code"]),
+    "fct_llamada": (calls.call_fact, ["call_id"]),
+    "fct_budget": (budget.budget_fact, ["budget_date", "scenario", "product_code"]),
+}
+NO_DATE = "1900-01-01"
+
 FUNNEL_KEYS = ["tenant", "lead_id", "deal_id"]
 
 
@@ -62,6 +72,22 @@ def send_dimensions(spark: SparkSession, root: str, connect: sinks.Connect, plac
             sinks.publish_upsert(df, table, keys, connect, placeholder=placeholder)
 
 
+def fact_rows(fact: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of a fact as they are sent: a missing part of the key becomes 'n/a', or 1900-01-01 in a date.
+
+    A database takes two nulls for different keys, and would insert such a row again on every run.
+    """
+    missing = {"string": F.lit(UNKNOWN), "date": F.lit(NO_DATE).cast("date")}
+    types = dict(fact.dtypes)
+    return fact.withColumns({k: F.coalesce(k, missing[types[k]]) for k in keys if types[k] in missing})
+
+
+def send_facts(spark: SparkSession, root: str, connect: sinks.Connect, placeholder: str = "?") -> None:
+    """Publish enrollments, receipts, calls and budgets, each by its key; a repeated run changes nothing."""
+    for table, (build, keys) in FACTS.items():
+        sinks.publish_upsert(fact_rows(build(spark, root), keys), table, keys, connect, placeholder=placeholder)
+
+
 def publish_accruals(spark: SparkSession, root: str) -> DataFrame:
     """The daily accrual rows an accrual publish sends (appended, or replacing the table)."""
     return finance.daily_accrual(spark, root)

@@ -96,3 +96,33 @@ def test_funnel_plan_deletes_only_superseded_rows(spark, sf0001):
     leads, deals = {(t, lead) for t, lead, deal in current if lead and deal}, {(t, deal) for t, lead, deal in current if lead and deal}
     assert len(gone) == len(set(gone)) and not current & set(gone)
     assert all((t, lead) in leads or (t, deal) in deals for t, lead, deal in gone)
+
+
+def test_facts_published_twice_are_in_the_database_once(spark, sf0001, db):
+    from aulamart.plans import publish
+    con = sqlite3.connect(db)
+    facts = {table: build(spark, sf0001) for table, (build, _) in publish.FACTS.items()}
+    for table, fact in facts.items():
+        con.execute(f"CREATE TABLE {table} ({', '.join(fact.columns)}, PRIMARY KEY ({', '.join(publish.FACTS[table][1])}))")
+    con.commit()
+    con.close()
+    connect = functools.partial(sqlite3.connect, db, timeout=60)
+    for _ in range(2):
+        publish.send_facts(spark, sf0001, connect)
+        for table, fact in facts.items():
+            assert _rows(db, f"SELECT count(*) FROM {table}") == [(fact.count(),)]
+    most = facts["fct_matricula"].agg({"net_amount": "sum"}).first()[0]
+    assert abs(_rows(db, "SELECT sum(net_amount) FROM fct_matricula")[0][0] - float(most)) < 0.01
+
+
+def test_facts_without_a_part_of_their_key_are_not_doubled(spark, db):
+    from aulamart.plans import publish
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE budget (budget_date, scenario, product_code, leads, PRIMARY KEY (budget_date, scenario, product_code))")
+    con.commit()
+    con.close()
+    keys = publish.FACTS["fct_budget"][1]
+    for leads in (5, 6):
+        rows = spark.sql(f"select * from values (date'2025-01-01', 'Base', null, {leads}), (null, 'Base', 'P1', {leads}) as t(budget_date, scenario, product_code, leads)")
+        sinks.publish_upsert(publish.fact_rows(rows, keys), "budget", keys, functools.partial(sqlite3.connect, db, timeout=60))
+    assert sorted(_rows(db, "SELECT * FROM budget")) == [("1900-01-01", "Base", "P1", 6), ("2025-01-01", "Base", "n/a", 6)]
