@@ -27,7 +27,7 @@ def _same(got, want):
 
 
 def _files(base):
-    return {str(path): path.stat().st_mtime_ns for path in pathlib.Path(base).rglob("*.parquet")}
+    return {str(path): path.stat().st_mtime_ns for path in pathlib.Path(base.removeprefix("file:")).rglob("*.parquet")}
 
 
 def test_runs_end_in_the_tables_of_a_whole_load(spark, sf0001):
