@@ -3,7 +3,8 @@
 Vectors of length 1 are close in angle when they are close in space. Each block of vectors
 gets a cover tree: a node's children lie within half its radius of their own centres. Two trees
 are walked together, and a pair of nodes is left as soon as their centres are further apart than
-both radii and the distance searched for.
+both radii and the distance searched for. Vectors that don't gather anywhere stay together in one
+node, and two such nodes are compared by matrix products.
 
 Blocks come from the top level of one tree for each large label: vectors gather around pivots,
 and visit only those other blocks that their distance to the pivot does not rule out.
@@ -20,16 +21,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aulamart.llm import text
-from aulamart.llm.links import BLOCK_ROWS, link_blocks
+from aulamart.llm.links import Compare, link_blocks
 from aulamart.operators.graph import connected_components
 from aulamart.session import cut_lineage
 from aulamart.sources.tables import table_path
 
 SIMILAR = 0.98
+#: Vectors of a block, on average. Each block travels to half of those it may match, so larger ones move less.
+BLOCK_ROWS = 4096
+#: Vectors handled at once.
+SLICE = 1024
 #: Pivots of all labels together, which every task holds.
 PIVOTS = 4096
 #: A node with this few vectors has no children.
-LEAF = 8
+LEAF = 64
+#: Children after which a node whose children hold few vectors gets no more of them.
+TRIED = 16
 #: Added to each bound so that rounding never rules out a pair.
 SLACK = 1e-7
 
@@ -63,6 +70,10 @@ def cover_tree(points: np.ndarray, members: np.ndarray, near: float) -> Node:
         return Node(centre, radius, [], members)
     rest = members[np.argsort(away, kind="stable")]
     while len(rest):
+        if len(children) >= TRIED and len(members) - len(rest) < LEAF * len(children):     # they lie too far apart to rule anything out
+            far = _apart(points[rest], points[rest[:1]])[:, 0]
+            children.append(Node(int(rest[0]), float(far.max()), [], rest))
+            break
         inside = _apart(points[rest], points[rest[:1]])[:, 0] <= radius / 2
         inside[0] = True
         children.append(cover_tree(points, rest[inside], near))
@@ -70,16 +81,33 @@ def cover_tree(points: np.ndarray, members: np.ndarray, near: float) -> Node:
     return Node(centre, radius, children, members[:0])
 
 
-def close_pairs(a: np.ndarray, b: np.ndarray | None, similar: float) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all pairs with a cosine of at least ``similar``, within ``a`` if ``b`` is None."""
+def _products(a: np.ndarray, b: np.ndarray, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs of rows with a product of at least ``similar``.
+
+    Single precision finds the rows that may have any, with room for its rounding; double precision decides.
+    """
+    least = np.float32(similar - (a.shape[1] + 4) * 2.0 ** -23)
+    small, found = b.astype(np.float32).T, [np.zeros((2, 0), np.int64)]
+    for start in range(0, len(a), SLICE):
+        part = a[start:start + SLICE]
+        maybe = part.astype(np.float32) @ small >= least
+        rows = np.flatnonzero(maybe.any(axis=1))
+        if len(rows):
+            columns = np.flatnonzero(maybe[rows].any(axis=0))
+            i, j = np.nonzero(part[rows] @ b[columns].T >= similar)
+            found.append(np.stack([rows[i] + start, columns[j]]))
+    return tuple(np.concatenate(found, axis=1))
+
+
+def close_pairs(a: np.ndarray, one: Node, b: np.ndarray | None, similar: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs with a cosine of at least ``similar``, within ``a`` if ``b`` is None; ``one`` is the tree of ``a``."""
     near, same = float(np.sqrt(2 - 2 * similar)), b is None
     b = a if same else b
-    one = cover_tree(a, np.arange(len(a)), near)
     found, stack = [np.zeros((2, 0), np.int64)], [(one, one if same else cover_tree(b, np.arange(len(b)), near))]
     while stack:
         left, right = stack.pop()
         if not left.children and not right.children:
-            i, j = np.nonzero(a[left.vectors] @ b[right.vectors].T >= similar)
+            i, j = _products(a[left.vectors], b[right.vectors], similar)
             i, j = left.vectors[i], right.vectors[j]
             found.append(np.stack([i, j])[:, i < j] if left is right and same else np.stack([i, j]))
             continue
@@ -92,6 +120,20 @@ def close_pairs(a: np.ndarray, b: np.ndarray | None, similar: float) -> tuple[np
     return tuple(np.concatenate(found, axis=1))
 
 
+def comparison(similar: float) -> Compare:
+    """Compares blocks by :func:`close_pairs` and keeps the tree of a block while its guests pass by."""
+    block, points, tree = None, None, None
+
+    def compare(home: pa.RecordBatch, guests: pa.RecordBatch | None) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal block, points, tree
+        if home is not block:
+            block, points = home, unit(home.column("embedding"))
+            tree = cover_tree(points, np.arange(len(points)), float(np.sqrt(2 - 2 * similar)))
+        return close_pairs(points, tree, guests and unit(guests.column("embedding")), similar)
+
+    return compare
+
+
 class Cells(NamedTuple):
     """Pivots of one label, the largest distance of a vector from each, and the blocks of each cell."""
 
@@ -119,7 +161,7 @@ def _cells(shared, cell_of: bool):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells, near = shared.value
-        for batch in (whole.slice(i, BLOCK_ROWS) for whole in batches for i in range(0, whole.num_rows, BLOCK_ROWS)):
+        for batch in (whole.slice(i, SLICE) for whole in batches for i in range(0, whole.num_rows, SLICE)):
             labels, points = batch.column("label").to_numpy(), unit(batch.column("embedding"))
             own, away = np.zeros(len(labels), np.int64), np.full(len(labels), 2.0)
             visits = []
@@ -134,10 +176,15 @@ def _cells(shared, cell_of: bool):
                     continue
                 blocks = cells[label].blocks
                 home = (text.mix(batch.column("node").to_numpy()[rows]) % blocks[own[rows]].astype(np.uint64)).astype(np.int64)
-                i, cell = np.nonzero((apart <= cells[label].radii + near + SLACK) & (np.arange(len(blocks)) <= own[rows][:, None]))
-                last = np.where(cell == own[rows][i], home[i] + 1, blocks[cell])       # each pair of blocks meets once
-                block = np.arange(last.sum()) - np.repeat(np.cumsum(last) - last, last)
-                i, cell = np.repeat(i, last), np.repeat(cell, last)
+                i, cell = np.nonzero(apart <= cells[label].radii + near + SLACK)
+                n = blocks[cell]
+                block = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                i, cell = np.repeat(i, n), np.repeat(cell, n)
+                first = np.cumsum(blocks) - blocks
+                ahead = (first[own[rows]] + home)[i] - (first[cell] + block)          # blocks in a circle: each visits the half behind it
+                around = 2 * (ahead % blocks.sum())
+                meets = (around < blocks.sum()) | ((around == blocks.sum()) & (ahead > 0))         # so each pair of blocks meets once
+                i, cell, block = i[meets], cell[meets], block[meets]
                 visits.append(np.stack([rows[i], cell, block, (cell != own[rows][i]) | (block != home[i])]))
             if cell_of:
                 yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(own), pa.array(away)], ["label", "cell", "away"])
@@ -180,8 +227,7 @@ def link_vectors(embeddings: DataFrame, similar: float = SIMILAR) -> DataFrame:
                 cells[cell.label].blocks[cell.cell] = -(-cell.n // BLOCK_ROWS)
         shared = spark.sparkContext.broadcast((cells, near))
         visits = part.mapInArrow(_cells(shared, False), "node bigint, weight bigint, label int, embedding array<float>, cell bigint, block bigint, guest boolean")
-        links = link_blocks(visits, ["label", "cell", "block"],
-                            lambda home, guests: close_pairs(unit(home.column("embedding")), guests and unit(guests.column("embedding")), similar))
+        links = link_blocks(visits, ["label", "cell", "block"], comparison(similar))
         found = links if found is None else found.unionByName(links)
     if found is None:
         return own.select("vec_id", F.lit(0).cast("bigint").alias("n_links"), F.col("vec_id").alias("component_id"))

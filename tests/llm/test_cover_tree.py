@@ -50,3 +50,13 @@ def test_table(spark, data_dir):
 
 def test_no_rows(spark):
     assert cover_tree.link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+def test_vectors_that_lie_apart_stay_in_one_node():
+    x = np.random.default_rng(3).normal(size=(3000, 64))
+    x[2990:] = x[:10]
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    tree = cover_tree.cover_tree(x, np.arange(len(x)), 0.2)
+    assert len(tree.children) <= cover_tree.TRIED + 1
+    found = cover_tree.close_pairs(x, tree, None, 0.98)
+    assert sorted(zip(*map(list, found))) == [(i, 2990 + i) for i in range(10)]
