@@ -29,8 +29,12 @@ def similar_texts(left: DataFrame, right: DataFrame, left_text: str, right_text:
     texts with a shortened form in common are compared, and none is missed. Each side's texts
     have to be distinct; NULL is close to nothing. The distance counts characters inserted,
     deleted or replaced.
+
+    A text has about a hundred forms, which the size of its table doesn't show. So the texts are dealt
+    over all tasks before they are shortened, and neither side's forms are ever broadcast.
     """
-    sides = [df.select(name).filter(F.col(name).isNotNull()).select(name, F.explode(shortened(F.col(name), most)).alias("_form"))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sides = [df.select(name).filter(F.col(name).isNotNull()).repartition(tasks).select(name, F.explode(shortened(F.col(name), most)).alias("_form"))
              for df, name in ((left, left_text), (right, right_text))]
-    candidates = sides[0].join(sides[1], "_form").select(left_text, right_text).distinct()
+    candidates = sides[0].join(sides[1].hint("merge"), "_form").select(left_text, right_text).distinct()
     return candidates.withColumn("distance", F.levenshtein(left_text, right_text, most)).filter(F.col("distance") >= 0)

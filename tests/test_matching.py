@@ -38,3 +38,9 @@ def test_names_of_students(spark, sf0001):
     want = {(name[1:] + "X", other): (_distance(name[1:] + "X", other), known[other]) for name in typed for other in known}
     assert {(r.typed_name, r.name): (r.distance, r.students) for r in rows} == {pair: found for pair, found in want.items() if found[0] <= 2}
     assert len(rows) >= len(typed)
+
+
+def test_forms_are_not_broadcast(spark):
+    typed, known = (spark.createDataFrame([("ana",), ("eva",)], f"{name} string") for name in ("typed", "known"))
+    plan = similar_texts(typed, known, "typed", "known")._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
