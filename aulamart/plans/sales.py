@@ -86,6 +86,11 @@ def product_labels(spark: SparkSession, root: str, codes: DataFrame) -> DataFram
     return lookup(k, organisations.filter("dimension = 'legal_entity'"), F.upper(F.trim("legal_entity")), F.upper("member"), {"institution": "parent"})
 
 
+def contact_key() -> Column:
+    """By what a pair finds its contact. Most pairs have none; they match nothing, and are spread by their own ids."""
+    return F.coalesce("contact_id", F.concat(F.lit("lead "), "lead_id"), F.concat(F.lit("deal "), "deal_id"))
+
+
 def sales_fact_table(wide: DataFrame, contacts: DataFrame, agents: DataFrame, products: DataFrame, countries: DataFrame,
                      names: DataFrame) -> DataFrame:
     """Sales fact from the lead/deal pairs and their lookups.
@@ -99,7 +104,7 @@ def sales_fact_table(wide: DataFrame, contacts: DataFrame, agents: DataFrame, pr
     business line counts.
     """
     k = with_kpis(wide)
-    k = lookup(k, contacts, "contact_id", "contact_id", {"contact_email": "email", "contact_phone": "phone"})
+    k = lookup(k, contacts, contact_key(), "contact_id", {"contact_email": "email", "contact_phone": "phone"})
     k = lookup(k, agents, "owner_id", "id", {"agent_id": "id"}, {"agent_id": "-1"})
     k = lookup(k, countries, "lead_residence", "nombre", {"country_id": "id"}, {"country_id": -1}, prefer=["id"])
     k = with_keys(k, names, PAIR_KEYS | {"line_institution_key": ("org_institution", "business_line")})

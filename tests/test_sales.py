@@ -62,3 +62,9 @@ def test_one_row_per_pair_and_stored_keys_stay(spark, sf0001):
     keys = {r.stage: r.stage_key for r in fact if r.stage}
     others = sorted(s for s in keys if s != "Perdido")
     assert keys.pop("Perdido") == 900 and sorted(keys, key=keys.get) == others and min(keys.values()) > 900
+
+
+def test_pairs_without_a_contact_are_spread(spark):
+    pairs = spark.createDataFrame([(None, "1", None), (None, "2", None), (None, None, "3"), ("7", "4", "5")], "contact_id string, lead_id string, deal_id string")
+    keys = [row[0] for row in pairs.select(sales.contact_key()).collect()]
+    assert None not in keys and len(set(keys)) == 4 and keys[3] == "7"
