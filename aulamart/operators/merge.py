@@ -17,6 +17,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aulamart.operators.windows import pick_per_key
+
 Condition = Callable[[Callable[[str], Column], Callable[[str], Column]], Column]
 
 
@@ -113,22 +115,34 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *,
 
 
 def stamp_changes(new: DataFrame, old: DataFrame | None, keys: Sequence[str], as_of: Column,
+                  newest: Sequence[str] = (), carried: Sequence[str] = (),
+                  place: Callable[[DataFrame], DataFrame] = lambda rows: rows, placed_by: Sequence[str] = (),
                   created_col: str = "created_stamp", updated_col: str = "updated_stamp") -> DataFrame:
-    """A rebuilt table with the day on which each row came and the day of its last real change.
+    """Rows with the day on which each came and the day of its last real change.
+
+    ``old`` is the stamped state before. With ``newest``, new and old rows are versions, and of each key
+    the one with the greatest ``newest`` columns stays. Without, ``new`` is the whole table, and old rows
+    that it lacks are gone. NULL equals NULL, and the ``carried`` columns don't count as changes.
 
-    ``old`` is the stamped state before; its rows that ``new`` lacks are gone. NULL equals NULL.
+    ``place`` deals the rows out by the columns ``placed_by``, which it adds and which follow from the
+    keys. Versions are then picked and compared where they lie, so no row moves more than once.
     """
     if old is None:
-        return new.withColumn(created_col, as_of).withColumn(updated_col, as_of)
-    values = [c for c in new.columns if c not in keys]
-    was = old.select(*[F.col(k).alias(f"was__{k}") for k in keys], F.struct(*values).alias("_was"), created_col, updated_col)
-    same_key = F.lit(True)
-    for k in keys:
-        same_key = same_key & F.col(k).eqNullSafe(F.col(f"was__{k}"))
-    kept = F.struct(*values).eqNullSafe(F.col("_was"))
-    return new.join(was, same_key, "left").select(
-        *new.columns, F.coalesce(created_col, as_of).alias(created_col),
-        F.when(kept, F.col(updated_col)).otherwise(as_of).alias(updated_col))
+        rows = place(new)
+        rows = pick_per_key(rows, [*placed_by, *keys], newest) if newest else rows
+        return rows.withColumn(created_col, as_of).withColumn(updated_col, as_of)
+    unknown = F.lit(None).cast("date")
+    rows = place(new.withColumns({created_col: unknown, updated_col: unknown, "_stored": F.lit(False)})
+                 .unionByName(old.withColumn("_stored", F.lit(True))))
+    of_key = Window.partitionBy(*placed_by, *keys).orderBy(*([F.col(c).desc() for c in newest] or ["_stored"]))
+    values = F.struct(*[c for c in new.columns if c not in keys and c not in carried])
+    was = F.first(F.when(F.col("_stored"), F.struct(values.alias("values"), created_col, updated_col)), ignorenulls=True)
+    rows = rows.withColumns({"_was": was.over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+                             "_place": F.row_number().over(of_key)})
+    kept = values.eqNullSafe(F.col("_was.values"))
+    return rows.filter("_place = 1" if newest else "not _stored").withColumns({
+        created_col: F.coalesce(f"_was.{created_col}", as_of),
+        updated_col: F.coalesce(F.when(kept, F.col(f"_was.{updated_col}")), as_of)}).drop("_stored", "_was", "_place")
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

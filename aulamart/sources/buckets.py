@@ -19,6 +19,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 #: Rows that a bucket should hold at most when a table is first stored.
 BUCKET_ROWS = 1_000_000
 BUCKET = "key_bucket"
+#: A bucket's rows are dealt out in so many parts, which can go to different tasks.
+SLICES = 8
+SLICE = "key_slice"
+#: Rows that one task places, about.
+TASK_ROWS = 100_000
+#: Parts a folder into the rows of a table and those that it leaves out.
+LISTED = "listed"
 #: How a state is stored as a column.
 STATE = "STRUCT<schema: STRING, shift: INT, buckets: ARRAY<STRUCT<bucket: BIGINT, folder: STRING, rows: BIGINT>>>"
 
@@ -75,10 +82,42 @@ class BucketedTable:
                    if rows and (only is None or bucket in only)]
         return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
-    def replace(self, df: DataFrame, key: str | Column, touched: Collection[int], folder: str) -> BucketedTable:
-        """The table with the rows of the buckets ``touched`` replaced by ``df``, written to the new ``folder``."""
-        placed = df.withColumn(BUCKET, F.shiftright(key_number(df, key), self.shift))
-        placed.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        written = df.sparkSession.read.schema(StructType([StructField(BUCKET, LongType())])).parquet(folder)
-        rows = {row[0]: row[1] for row in written.groupBy(BUCKET).count().collect()}
+    def rows_in(self, only: Collection[int]) -> int:
+        """How many rows some buckets have."""
+        return sum(rows for bucket, (_, rows) in self.buckets.items() if bucket in only)
+
+    def place(self, df: DataFrame, key: str | Column, rows: int) -> DataFrame:
+        """``df``, which has about so many ``rows``, dealt out by bucket and slice; these follow as columns."""
+        number = key_number(df, key)
+        placed = df.withColumns({BUCKET: F.shiftright(number, self.shift), SLICE: F.pmod(F.xxhash64(number), F.lit(SLICES))})
+        return placed.repartition(max(1, -(-rows // TASK_ROWS)), BUCKET, SLICE)
+
+    def replace(self, placed: DataFrame, touched: Collection[int], folder: str) -> BucketedTable:
+        """The table with the rows of the buckets ``touched`` replaced by ``placed`` rows, written to the new ``folder``."""
+        _write(placed, folder, BUCKET)
+        return self._moved(placed.drop(BUCKET, SLICE), touched, folder, _count(placed.sparkSession, folder))
+
+    def _moved(self, df: DataFrame, touched: Collection[int], folder: str, rows: dict[int, int]) -> BucketedTable:
         return BucketedTable(df.schema.json(), self.shift, self.buckets | {bucket: (folder, rows.get(bucket, 0)) for bucket in touched})
+
+
+def replace_both(table: BucketedTable, left_out: BucketedTable, placed: DataFrame, listed: Column, touched: Collection[int],
+                 folder: str) -> tuple[BucketedTable, BucketedTable]:
+    """Replace buckets of a table by the ``listed`` of the ``placed`` rows, and those of a second one by the others, in one write."""
+    _write(placed.withColumn(LISTED, F.coalesce(listed, F.lit(False))), folder, LISTED, BUCKET)
+    rows = placed.drop(BUCKET, SLICE)
+    parts = {part: f"{folder}/{LISTED}={part}" for part in ("true", "false")}
+    found = _count(placed.sparkSession, folder, LISTED)
+    return tuple(state._moved(rows, touched, parts[part], {bucket: n for (of, bucket), n in found.items() if of == part})
+                 for state, part in ((table, "true"), (left_out, "false")))
+
+
+def _write(placed: DataFrame, folder: str, *by: str) -> None:
+    placed.drop(SLICE).write.partitionBy(*by).option("compression", "zstd").parquet(folder)
+
+
+def _count(spark: SparkSession, folder: str, *by: str) -> dict:
+    """Written rows by bucket, or by the columns ``by`` and the bucket."""
+    schema = StructType([*(StructField(name, StringType()) for name in by), StructField(BUCKET, LongType())])
+    found = spark.read.schema(schema).parquet(folder).groupBy(*by, BUCKET).count().collect()
+    return {tuple(row[:-1]) if by else row[0]: row[-1] for row in found}
