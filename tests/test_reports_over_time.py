@@ -41,9 +41,9 @@ def test_callers_are_within_the_stated_error(spark, sf001):
 def test_a_later_extract_changes_only_the_summaries_of_its_days(spark, sf001):
     path = f"{scratch_path(spark, 'test-reach')}/days"
     reach.store_summaries(spark, Extracts(sf001, until="2025-08-20"), path)
-    files = {str(file) for file in pathlib.Path(path).rglob("*.parquet")}
+    files = {str(file) for file in pathlib.Path(path.removeprefix("file:")).rglob("*.parquet")}
     reach.store_summaries(spark, sf001, path, after="2025-08-20")
-    kept = files & {str(file) for file in pathlib.Path(path).rglob("*.parquet")}
+    kept = files & {str(file) for file in pathlib.Path(path.removeprefix("file:")).rglob("*.parquet")}
     assert len(files) * 0.8 < len(kept) < len(files)
     _near(reach.count_callers(spark.read.parquet(path), reach.SPANS).collect(), sf001)
 
