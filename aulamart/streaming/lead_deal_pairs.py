@@ -29,7 +29,9 @@ def _arrivals(df: DataFrame, day: str, **ids: Column) -> DataFrame:
 
 def completed_pairs(leads: DataFrame, deals: DataFrame) -> DataFrame:
     """Rows of leads, deals and links that belong together; works on streams and on tables alike."""
-    by_leads = leads.filter(F.col("tenant") == LINKED_BY_LEADS).select("tenant", F.col("id").alias("lead_id"), F.col("deal_link.id").alias("deal_id"), "extract_date")
+    # A filter on the tenant would, in a batch without deals, also keep other tenants' leads out of the joins' state.
+    link = F.when(F.col("tenant") == LINKED_BY_LEADS, F.col("deal_link.id"))
+    by_leads = leads.select("tenant", F.col("id").alias("lead_id"), link.alias("deal_id"), "extract_date")
     by_deals = deals.select("tenant", F.col("id_lead").alias("lead_id"), F.col("id").alias("deal_id"), "extract_date")
     links = _arrivals(by_leads.unionByName(by_deals), "link_on", lead_id=F.col("lead_id"), deal_id=F.col("deal_id"))
     found = links.join(_arrivals(leads, "lead_on", lead_id=F.col("id")), ["tenant", "lead_id"])
